@@ -1,0 +1,23 @@
+"""Vector expressions over ``array<double>`` columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def l2_distance(a: Column, b: Column, dim: int | None = None) -> Column:
+    """Euclidean distance between two arrays.
+
+    With a known dimension the sum of squares is spelled out element by element, which
+    stays inside generated code; otherwise a higher-order ``aggregate`` handles any
+    length. Both add the squared differences in index order.
+    """
+    if dim is not None:
+        terms = [(a[i] - b[i]) * (a[i] - b[i]) for i in range(dim)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return F.sqrt(total)
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))

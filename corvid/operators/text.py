@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.session import cut_lineage
+
 from corvid.functions.text import adjacent_pairs, normalized_words, split_words
 
 
@@ -219,12 +221,8 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str = "positi
     ``monotonically_increasing_id``.
     """
     spark = df.sparkSession
-    from corvid.session import checkpoint_root
-
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .checkpoint(eager=True))
+    ranged = cut_lineage(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols))
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(
             F.spark_partition_id().cast("bigint"), 33))

@@ -277,26 +277,3 @@ GREATEST_TOKENS_SQL = f"""
 SELECT row_number() OVER (ORDER BY word DESC)::INT AS rank, word
 FROM (SELECT unnest({_NORM_TOKENS}) AS word FROM book_lines)
 ORDER BY word DESC LIMIT 5"""
-
-TOP_WORDS_WITH_SUMMARY_SQL = f"""
-WITH c AS ({RAW_WORD_COUNTS_SQL})
-SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY n DESC, word DESC)::INT AS rank, word, n FROM c
-  ORDER BY n DESC, word DESC LIMIT 10),
- (SELECT count(*) AS n_unique, sum(n)::BIGINT AS n_total, count(*) FILTER (WHERE n = 1) AS n_singletons FROM c)"""
-
-TOP_BIGRAMS_WITH_SUMMARY_SQL = f"""
-WITH c AS ({BIGRAM_COUNTS_SQL})
-SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY n DESC, left_word DESC, right_word DESC)::INT AS rank,
-         left_word, right_word, n FROM c
-  ORDER BY n DESC, left_word DESC, right_word DESC LIMIT 10),
- (SELECT count(*) AS n_unique, sum(n)::BIGINT AS n_total, count(*) FILTER (WHERE n = 1) AS n_singletons FROM c)"""
-
-FOLLOWERS_REPORT_SQL = f"""
-WITH r AS ({FREQUENCY_REPORT_SQL})
-SELECT 0 AS rank, left_word, right_word, value FROM r WHERE left_word = 'the' AND right_word = ''
-UNION ALL
-SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY value DESC, right_word DESC)::INT AS rank, left_word, right_word, value
-  FROM r WHERE left_word = 'the' AND right_word <> '' ORDER BY value DESC, right_word DESC LIMIT 10)"""

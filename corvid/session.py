@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,20 +38,29 @@ def build_session(app_name: str = "corvid", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when none is set: job outputs and lineage cuts must land on storage every
-    executor can reach, never on a machine-local folder.
+    On a cluster it must be set: job outputs and lineage cuts have to land on storage
+    every executor can reach. Only a local-mode session without one gets a fresh
+    temporary folder of its own.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        if not path:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+            path = tempfile.mkdtemp(prefix="corvid-checkpoints-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the checkpoint root for a job's output tables."""
     return os.path.join(checkpoint_root(spark), "corvid-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
