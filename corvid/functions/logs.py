@@ -12,7 +12,7 @@ common path evaluates the pattern twice per line, not once per field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month abbreviations, in calendar order.
@@ -29,13 +29,7 @@ _SEP = "\u0000"
 STRICT_REQUEST_PATTERN = r"^\S+ \S+(\s+\S+)?$"
 
 
-def log_fields(line: Column) -> dict[str, Column]:
-    """Raw string fields of a matching line (meaningless for non-matching lines)."""
-    template = _SEP.join(f"${i}" for i in range(1, len(FIELD_NAMES) + 1))
-    parts = F.split(F.regexp_replace(line, LOG_LINE_PATTERN + ".*", template), _SEP, -1)
-    clean = F.size(parts) == len(FIELD_NAMES)
-    return {name: F.when(clean, parts[i]).otherwise(F.regexp_extract(line, LOG_LINE_PATTERN, i + 1))
-            for i, name in enumerate(FIELD_NAMES)}
+_TEMPLATE = _SEP.join(f"${i}" for i in range(1, len(FIELD_NAMES) + 1))
 
 
 def month_number(abbrev: Column) -> Column:
@@ -59,37 +53,55 @@ def content_size(size: Column) -> Column:
         size.rlike(r"^[0-9]+$"), size.try_cast("bigint"))
 
 
-def parse_log(line: Column, strict: bool = False) -> Column:
-    """Parse a log line into a struct of ``is_valid`` and the nine typed fields.
+PARSED_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
+                 "protocol", "response_code", "content_size"]
 
-    Invalid lines have ``is_valid = false`` and NULL fields.
+
+def parse_log_columns(df: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
+    """Append ``is_valid`` and the nine typed fields (NULL when invalid) to ``df``.
+
+    The work is staged over several projections - match and split once, then derive the
+    fields from the pieces, then check validity - so the optimizer keeps each regular
+    expression evaluated once per line instead of inlining it into every field.
     """
-    f = log_fields(line)
-    tokens = F.regexp_extract_all(f["request"], F.lit(r"\S+"), 0)
-    n_tok = F.size(tokens)
-    last = F.try_element_at(tokens, F.lit(-1))
-    protocol = F.when((n_tok >= 3) & last.startswith("HTTP/"), last).otherwise(F.lit(""))
-    date_time = log_timestamp(f)
-    size = content_size(f["size"])
-    valid = line.rlike(LOG_LINE_PATTERN) & (n_tok >= 2) & date_time.isNotNull() & size.isNotNull()
+    keep = df.columns
+    line = F.col(line_col)
+    staged = df.select(*keep, line.rlike(LOG_LINE_PATTERN).alias("_ok"),
+                       F.split(F.regexp_replace(line, LOG_LINE_PATTERN + ".*", _TEMPLATE), _SEP, -1)
+                       .alias("_parts"))
+    clean = F.size("_parts") == len(FIELD_NAMES)
+    staged = staged.select(*keep, "_ok", *[
+        F.when(F.col("_ok"), F.when(clean, F.col("_parts")[i]).otherwise(
+            F.regexp_extract(line, LOG_LINE_PATTERN, i + 1))).alias(f"_{name}")
+        for i, name in enumerate(FIELD_NAMES)])
+    f = {name: F.col(f"_{name}") for name in FIELD_NAMES}
+    staged = staged.select(*keep, "_ok", *[f[n] for n in ("host", "client_identd", "user_id", "status")],
+                           F.col("_request").alias("_request"),
+                           log_timestamp(f).alias("_date_time"),
+                           content_size(f["size"]).alias("_content_size"),
+                           F.regexp_extract_all(f["request"], F.lit(r"\S+"), 0).alias("_tokens"))
+    n_tok = F.size("_tokens")
+    last = F.try_element_at("_tokens", F.lit(-1))
+    valid = (F.col("_ok") & (n_tok >= 2) & F.col("_date_time").isNotNull()
+             & F.col("_content_size").isNotNull())
     if strict:
-        valid = valid & f["request"].rlike(STRICT_REQUEST_PATTERN)
-    valid = F.coalesce(valid, F.lit(False))
-
-    def keep(c: Column) -> Column:
-        return F.when(valid, c)
-
-    return F.struct(
-        valid.alias("is_valid"),
-        keep(f["host"]).alias("host"),
-        keep(f["client_identd"]).alias("client_identd"),
-        keep(f["user_id"]).alias("user_id"),
-        keep(date_time).alias("date_time"),
-        keep(F.try_element_at(tokens, F.lit(1))).alias("method"),
-        keep(F.try_element_at(tokens, F.lit(2))).alias("endpoint"),
-        keep(protocol).alias("protocol"),
-        keep(f["status"].cast("int")).alias("response_code"),
-        keep(size).alias("content_size"),
+        valid = valid & F.col("_request").rlike(STRICT_REQUEST_PATTERN)
+    staged = staged.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+
+    def kept(c: Column, name: str) -> Column:
+        return F.when(F.col("is_valid"), c).alias(name)
+
+    return staged.select(
+        *keep, "is_valid",
+        kept(F.col("_host"), "host"),
+        kept(F.col("_client_identd"), "client_identd"),
+        kept(F.col("_user_id"), "user_id"),
+        kept(F.col("_date_time"), "date_time"),
+        kept(F.try_element_at("_tokens", F.lit(1)), "method"),
+        kept(F.try_element_at("_tokens", F.lit(2)), "endpoint"),
+        kept(F.when((n_tok >= 3) & last.startswith("HTTP/"), last).otherwise(F.lit("")), "protocol"),
+        kept(F.col("_status").cast("int"), "response_code"),
+        kept(F.col("_content_size"), "content_size"),
     )
 
 

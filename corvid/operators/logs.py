@@ -1,7 +1,7 @@
 """Access-log ingest and traffic reports.
 
-``parse_lines`` keeps one row per line id (re-shipped copies are merged by a single
-hash aggregate on ``line_id``) and parses every line with JVM-side regular expressions.
+``parse_lines`` parses every line with JVM-side regular expressions and keeps one row
+per line id (re-shipped copies are merged by a single hash aggregate on ``line_id``).
 Reports are plain aggregates over the valid rows; distinct counts are exact unless the
 ``approx_*`` variant is asked for.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.logs import hour_of_day, parse_log
+from corvid.functions.logs import hour_of_day, parse_log_columns
 
 PARSED_COLUMNS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
                   "protocol", "response_code", "content_size"]
@@ -23,10 +23,21 @@ def distinct_lines(raw: DataFrame, id_col: str = "line_id", line_col: str = "lin
 
 
 def parse_lines(lines: DataFrame, strict: bool = False, id_col: str = "line_id",
-                line_col: str = "line") -> DataFrame:
-    """``line_id, line, is_valid`` and the nine parsed fields (NULL when invalid)."""
-    parsed = lines.select(id_col, line_col, parse_log(F.col(line_col), strict).alias("p"))
-    return parsed.select(id_col, line_col, "p.*")
+                line_col: str = "line", merge_copies: bool = True) -> DataFrame:
+    """``line_id, line, is_valid`` and the nine parsed fields (NULL when invalid).
+
+    With ``merge_copies`` the rows of one line id become one row: the lines are
+    hash-partitioned on the id (the only shuffle), parsed in parallel in those
+    partitions, and merged by an aggregate that needs no further exchange. Filters on
+    the parsed columns cannot be pushed below that aggregate, so every line is parsed
+    exactly once however many reports read the result.
+    """
+    if not merge_copies:
+        return parse_log_columns(lines.select(id_col, line_col), line_col, strict)
+    spread = lines.select(id_col, line_col).repartition(id_col)
+    parsed = parse_log_columns(spread, line_col, strict)
+    cols = [c for c in parsed.columns if c != id_col]
+    return parsed.groupBy(id_col).agg(*[F.first(c).alias(c) for c in cols])
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One parsed row per distinct line id."""
-    return ops.parse_lines(ops.distinct_lines(access_lines(spark, data_dir)), strict)
+    return ops.parse_lines(access_lines(spark, data_dir), strict)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def ingest(spark: SparkSession, raw: DataFrame, parsed_path: str, quarantine_pat
     written files, so nothing is parsed twice and a lost executor only recomputes its
     own tasks.
     """
-    parsed = ops.parse_lines(ops.distinct_lines(raw))
+    parsed = ops.parse_lines(raw)
     staged = parsed_path.rstrip("/") + "-staged"
     parsed.write.mode("overwrite").parquet(staged)
     stage = spark.read.parquet(staged)

@@ -18,7 +18,7 @@ from corvid.operators.logs import parse_lines, quarantine, valid_requests
 
 def ingest_streams(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid request rows, rejected lines), each de-duplicated on ``line_id``."""
-    parsed = parse_lines(lines.select("line_id", "line"))
+    parsed = parse_lines(lines.select("line_id", "line"), merge_copies=False)
     return (valid_requests(parsed).dropDuplicates(["line_id"]),
             quarantine(parsed).dropDuplicates(["line_id"]))
 
