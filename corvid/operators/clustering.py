@@ -51,8 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
         # Converged when every component is a star around its lowest id: no centre is
         # also a leaf and every leaf hangs off exactly one centre.
         shared = e.select(F.col("a").alias("x")).join(e.select(F.col("b").alias("x")), "x", "left_semi")
-        multi = e.groupBy("b").count().where(F.col("count") > 1)
-        if shared.isEmpty() and multi.isEmpty():
+        multi = e.groupBy(F.col("b").alias("x")).count().where(F.col("count") > 1).select("x")
+        if shared.unionByName(multi).isEmpty():
             labels = e.select(F.col("b").alias("id"), F.col("a").alias("component")).unionByName(
                 e.select(F.col("a").alias("id"), F.col("a").alias("component"))).distinct()
             return (nodes.select("id").distinct().join(labels, "id", "left")

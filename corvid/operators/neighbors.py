@@ -1,6 +1,7 @@
 """Exact k nearest neighbours, core distances and reachability edges.
 
-``knn_join`` is exact and never forms all pairs. Points are hashed into grid cells of
+``knn_join`` is exact and never forms all pairs. Points sharing coordinates are
+collapsed into one location first. Locations are hashed into grid cells of
 width ``w`` and each unsettled point is joined with the points of its own and adjacent
 cells (3^d cells). A point whose k-th candidate distance is at most ``w`` is settled:
 every point closer than that lies in those cells. The others retry with a wider grid;
@@ -14,7 +15,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.session import cut_lineage
@@ -28,11 +29,51 @@ def _dimension(points: DataFrame, vec: str = "vec") -> int:
 
 
 def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str = "vec",
-             growth: float = 4.0, max_grid_dim: int = 3) -> DataFrame:
+             growth: float = 4.0, start_scale: float = 1.0, max_grid_dim: int = 3) -> DataFrame:
     """``src, dst, dist, rank``: for every point its k nearest points (itself included),
-    ranked by (distance, dst != src, dst id)."""
-    spark = points.sparkSession
+    ranked by (distance, dst != src, dst id).
+
+    Points that share coordinates are collapsed first, so a location holding a large
+    share of all points costs one grid entry instead of a quadratic cell join:
+
+    * per location, its k smallest ids (a group limit, applied partially before the
+      shuffle, so a hot location never gathers all of its ids);
+    * the grid search runs over distinct locations;
+    * per location, the k - 1 nearest points of other locations, by (distance, id);
+    * per point: itself, then the other ids at its location (distance 0) and the
+      points of other locations, merged by (distance, id) and cut at k.
+    """
     pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
+    by_loc = Window.partitionBy("vec").orderBy("id")
+    few = pts.withColumn("_r", F.row_number().over(by_loc)).where(F.col("_r") <= k)
+    locs = few.groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("own")).withColumn(
+        "loc", F.col("own")[0])
+    locs = cut_lineage(locs)
+    near = _grid_knn(locs.select(F.col("loc").alias("id"), "vec"), k, growth, start_scale, max_grid_dim)
+    # Points of the nearest other locations, k - 1 per location at most.
+    others = (near.where(F.col("src") != F.col("dst"))
+              .join(locs.select(F.col("loc").alias("dst"), "own"), "dst")
+              .select("src", "dist", F.explode("own").alias("id")))
+    by_src = Window.partitionBy("src").orderBy("dist", "id")
+    others = (others.withColumn("_r", F.row_number().over(by_src)).where(F.col("_r") < k)
+              .groupBy("src").agg(F.array_sort(F.collect_list(F.struct("dist", "id"))).alias("ext")))
+    per_loc = locs.join(others.withColumnRenamed("src", "loc"), "loc", "left")
+    empty = F.array().cast("array<struct<dist:double,id:bigint>>")
+    own_others = F.transform(F.filter("own", lambda x: x != F.col("id")),
+                             lambda x: F.struct(F.lit(0.0).alias("dist"), x.alias("id")))
+    merged = F.slice(F.array_sort(F.concat(own_others, F.coalesce("ext", empty))), 1, k - 1)
+    lists = pts.join(per_loc.select("vec", "own", "ext"), "vec").select(
+        "id", F.concat(F.array(F.struct(F.lit(0.0).alias("dist"), F.col("id").alias("id"))), merged)
+        .alias("nbrs"))
+    return lists.select(F.col("id").alias("src"), F.posexplode("nbrs").alias("pos", "n")).select(
+        "src", F.col("n.id").alias("dst"), F.col("n.dist").alias("dist"),
+        (F.col("pos") + 1).cast("int").alias("rank"))
+
+
+def _grid_knn(pts: DataFrame, k: int, growth: float, start_scale: float,
+              max_grid_dim: int) -> DataFrame:
+    """Grid search over points with distinct coordinates (``id, vec``)."""
+    spark = pts.sparkSession
     d = _dimension(pts)
     if d == 0:
         return spark.createDataFrame([], "src bigint, dst bigint, dist double, rank int")
@@ -47,46 +88,48 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
     lo = [float(stats[f"lo{i}"]) for i in range(d)]
     extent = max(float(stats[f"hi{i}"]) - lo[i] for i in range(d)) or 1.0
 
-    def cells(width: float):
-        return [F.floor((F.col("vec")[i] - F.lit(lo[i])) / F.lit(width)).cast("long")
-                for i in range(d)]
+    def cells(width: float) -> Column:
+        return F.array(*[F.floor((F.col("vec")[i] - F.lit(lo[i])) / F.lit(width)).cast("long")
+                         for i in range(d)])
 
     # Width for uniform density, then shrink so the densest cell holds about k points.
     uniform = extent / max(1.0, (n / k) ** (1.0 / d))
-    densest = (pts.groupBy(*[c.alias(f"c{i}") for i, c in enumerate(cells(uniform))])
-               .count().agg(F.max("count")).first()[0])
-    width = uniform * min(1.0, (k / max(densest, 1)) ** (1.0 / d))
+    densest = (pts.groupBy(cells(uniform).alias("c")).count()
+               .agg(F.max("count")).first()[0])
+    width = start_scale * uniform * min(1.0, (k / max(densest, 1)) ** (1.0 / d))
 
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
     offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
-    rank_window = Window.partitionBy("src").orderBy("dist", (F.col("dst") != F.col("src")), "dst")
+    by_src = Window.partitionBy("src").orderBy("dist", (F.col("dst") != F.col("src")), "dst")
+    whole = by_src.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     unsettled = pts
     done = []
     while True:
         final = width >= extent
-        cell = F.array(*cells(width))
         probes = unsettled.select(F.col("id").alias("src"), F.col("vec").alias("src_vec"),
-                                  cell.alias("cell"))
+                                  cells(width).alias("cell"))
         targets = pts.select(F.col("id").alias("dst"), F.col("vec").alias("dst_vec"),
                              F.explode(F.transform(offset_arr, lambda o: F.zip_with(
-                                 cell, o, lambda c, x: c + x))).alias("cell"))
+                                 cells(width), o, lambda c, x: c + x))).alias("cell"))
         pairs = probes.join(targets, "cell").select(
-            "src", "dst", l2_distance(F.col("src_vec"), F.col("dst_vec"), d).alias("dist"))
-        top = pairs.withColumn("rank", F.row_number().over(rank_window)).where(F.col("rank") <= k)
-        top = top.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("src"))).withColumn(
-            "_kth", F.max("dist").over(Window.partitionBy("src")))
+            "src", "src_vec", "dst", l2_distance(F.col("src_vec"), F.col("dst_vec"), d).alias("dist"))
+        # One ordered window gives the rank, the candidate count and the k-th distance.
+        ranked = pairs.select("*", F.row_number().over(by_src).alias("rank"),
+                              F.count(F.lit(1)).over(whole).alias("_cnt"),
+                              F.nth_value("dist", k).over(whole).alias("_kth"))
         # A small margin keeps rounding at cell borders from settling a point too early.
         ok = F.lit(True) if final else ((F.col("_cnt") >= k) & (F.col("_kth") < width * (1 - 1e-9)))
-        settled = cut_lineage(top.where(ok).select("src", "dst", "dist", F.col("rank").cast("int")))
-        done.append(settled)
+        this_round = cut_lineage(ranked.where(F.col("rank") <= k).select(
+            "src", "src_vec", "dst", "dist", F.col("rank").cast("int").alias("rank"), ok.alias("_ok")))
+        done.append(this_round.where("_ok").select("src", "dst", "dist", "rank"))
         if final:
             break
-        unsettled = cut_lineage(unsettled.join(settled.select(F.col("src").alias("id")).distinct(),
-                                               "id", "left_anti"))
+        unsettled = this_round.where(~F.col("_ok")).select(
+            F.col("src").alias("id"), F.col("src_vec").alias("vec")).dropDuplicates(["id"])
         if unsettled.isEmpty():
             break
-        width = min(width * growth, extent) if width * growth < extent else extent
+        width = min(width * growth, extent)
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

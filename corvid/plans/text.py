@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from corvid.functions.text import format_pair, normalize_text
 from corvid.operators import text as ops
 from corvid.session import work_path
-from corvid.sources.files import read_counts, read_frequencies, read_table, write_results
+from corvid.sources.files import (read_counts, read_frequencies, read_table, spread_small_input,
+                                  write_results)
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_lines")
+    return spread_small_input(read_table(spark, data_dir, "book_lines"))
 
 
 # ----------------------------------------------------------------------------- publishing jobs

@@ -120,3 +120,12 @@ def test_cluster_order_matches_definition(spark, sf_tiny):
     for c in labels.values():
         sizes[c] = sizes.get(c, 0) + 1
     assert all(n >= 15 for c, n in sizes.items() if c != -1)
+
+
+def test_knn_with_a_hot_location(spark):
+    rng = random.Random(3)
+    pts = [(i, (rng.uniform(0, 50), rng.uniform(0, 50))) for i in range(80)]
+    pts += [(1000 + i, (25.0, 25.0)) for i in range(40)]  # a third of all points on one spot
+    got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in nb.knn_join(pts_df(spark, pts), 15).collect())
+    want = [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 15)]
+    assert got == want
