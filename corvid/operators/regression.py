@@ -27,11 +27,17 @@ LABEL = "PE"
 SENSOR_SCHEMA = T.StructType([T.StructField(c, T.DoubleType(), True) for c in [*FEATURES, LABEL]])
 
 
+def merge_copies(df: DataFrame, key: str = "reading_id",
+                 cols: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
+    """One row per reading id. Copies of a reading hold the same measurement, but a
+    copy may miss a field; each field takes a value present in any copy."""
+    return df.groupBy(key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
 def complete_readings(df: DataFrame, key: str = "reading_id",
                       cols: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
     """One row per reading id, keeping only readings with every column present."""
-    one = df.groupBy(key).agg(*[F.first(c).alias(c) for c in cols])
-    return one.dropna(subset=list(cols))
+    return merge_copies(df, key, cols).dropna(subset=list(cols))
 
 
 def hash_unit(seed: str, key: Column) -> Column:

@@ -88,15 +88,12 @@ def plant_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per sensor column."""
-    one = raw_readings(spark, data_dir).groupBy("reading_id").agg(
-        *[F.first(c).alias(c) for c in [*ops.FEATURES, ops.LABEL]])
+    one = ops.merge_copies(raw_readings(spark, data_dir))
     return ops.describe_columns(one, [*ops.FEATURES, ops.LABEL])
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    one = raw_readings(spark, data_dir).groupBy("reading_id").agg(
-        *[F.first(c).alias(c) for c in [*ops.FEATURES, ops.LABEL]])
-    return ops.label_correlations(one)
+    return ops.label_correlations(ops.merge_copies(raw_readings(spark, data_dir)))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +226,9 @@ SELECT reading_id, any_value("AT") AS "AT", any_value(V) AS V, any_value(AP) AS
        any_value(RH) AS RH, any_value(PE) AS PE,
        ('x' || substr(md5('1900009193:' || reading_id::VARCHAR), 1, 8))::BIT::BIGINT / 4294967296.0 < 0.15 AS is_test
 FROM plant_readings
-WHERE "AT" IS NOT NULL AND V IS NOT NULL AND AP IS NOT NULL AND RH IS NOT NULL AND PE IS NOT NULL
-GROUP BY reading_id"""
+GROUP BY reading_id
+HAVING any_value("AT") IS NOT NULL AND any_value(V) IS NOT NULL AND any_value(AP) IS NOT NULL
+   AND any_value(RH) IS NOT NULL AND any_value(PE) IS NOT NULL"""
 
 TRAIN_TEST_SPLIT_SQL = f"SELECT reading_id, is_test FROM ({READINGS_SQL})"
 
