@@ -193,6 +193,16 @@ def top_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_successors(freq, 10)
 
 
+def word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary size, raw-token total and words seen once, straight from the books."""
+    return ops.word_summary(ops.word_count(book_lines(spark, data_dir)))
+
+
+def bigram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bigrams, bigram total and bigrams seen once, straight from the books."""
+    return ops.word_summary(ops.bigram_count(book_lines(spark, data_dir)))
+
+
 def greatest_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five greatest normalised tokens, repeats kept."""
     return ops.greatest_tokens(ops.normalized_tokens(book_lines(spark, data_dir)), 5)
@@ -278,3 +288,11 @@ GREATEST_TOKENS_SQL = f"""
 SELECT row_number() OVER (ORDER BY word DESC)::INT AS rank, word
 FROM (SELECT unnest({_NORM_TOKENS}) AS word FROM book_lines)
 ORDER BY word DESC LIMIT 5"""
+
+WORD_SUMMARY_SQL = f"""
+SELECT count(*) AS n_unique, coalesce(sum(n), 0)::BIGINT AS n_total, count(*) FILTER (WHERE n = 1) AS n_singletons
+FROM ({RAW_WORD_COUNTS_SQL})"""
+
+BIGRAM_SUMMARY_SQL = f"""
+SELECT count(*) AS n_unique, coalesce(sum(n), 0)::BIGINT AS n_total, count(*) FILTER (WHERE n = 1) AS n_singletons
+FROM ({BIGRAM_COUNTS_SQL})"""
