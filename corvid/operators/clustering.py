@@ -39,8 +39,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
         sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
         low = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        large = _canonical(sym.where(F.col("v") > F.col("u")).join(low, "u")
-                           .select(F.col("v").alias("x"), F.col("m").alias("y")), "x", "y")
+        # m <= u < v, so (m, v) is already ordered; repeats are removed by the small star.
+        large = sym.where(F.col("v") > F.col("u")).join(low, "u").select(
+            F.col("m").alias("a"), F.col("v").alias("b"))
         # Small star: attach a node and its smaller neighbours to the smallest of them.
         low2 = large.groupBy("b").agg(F.min("a").alias("m"))
         joined = large.join(low2, "b")

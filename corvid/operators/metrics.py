@@ -1,8 +1,8 @@
 """Windowed rates of cumulative counters (request counts and time spent).
 
-A series is identified by its label columns. For every series and window the samples
-are gathered into one small array (its size is the scrapes in one window), repeats
-are removed, the array is sorted by (ts, sample id) and the increase is summed over
+A series is identified by its label columns. For every series and window the distinct
+samples are gathered into one small array (its size is the scrapes in one window),
+the array is sorted by (ts, sample id) and the increase is summed over
 consecutive pairs, a drop counting as a restart from zero. The same expression serves
 batch and streaming inputs, so the streaming report equals the batch one on closed
 windows.
@@ -52,11 +52,13 @@ def window_samples(samples: DataFrame, window: str, values: Sequence[str],
     t = F.col(ts) if is_ts else event_time(ts)
     entry = F.struct(_micros(t).alias("t"), F.col(id_col).alias("id"),
                      *[F.col(v).alias(v) for v in values])
+    # collect_set drops repeated samples while aggregating (also in the partial,
+    # map-side step), so re-shipped copies never pile up in a group.
     grouped = samples.groupBy(*labels, F.window(t, window).alias("w")).agg(
-        F.collect_list(entry).alias("samples"))
+        F.collect_set(entry).alias("samples"))
     return grouped.select(*labels, F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"),
-                          F.array_sort(F.array_distinct("samples")).alias("samples"))
+                          F.array_sort("samples").alias("samples"))
 
 
 def counter_rate(samples: DataFrame, window: str = "2 minutes", col: str = "latency_count",
