@@ -34,7 +34,9 @@ def normalized_tokens(lines: DataFrame, line_col: str = "line",
 
 def bigrams(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per adjacent raw-token pair within a line: ``left_word, right_word``."""
-    pairs = lines.select(*keep, F.explode(adjacent_pairs(split_words(line_col))).alias("p"))
+    # Tokens are projected once; the pair expression then slices that array twice.
+    tokens = lines.select(*keep, split_words(line_col).alias("_tokens"))
+    pairs = tokens.select(*keep, F.explode(adjacent_pairs(F.col("_tokens"))).alias("p"))
     return pairs.select(*keep, "p.left_word", "p.right_word")
 
 
