@@ -106,22 +106,30 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
                          "reach": pd.array(out_reach, dtype="Float64")})
 
 
-def cluster_order(edges: DataFrame, max_component_edges: int = 20_000_000) -> DataFrame:
+def cluster_order(edges: DataFrame, max_component_edges: int = 20_000_000,
+                  single_group_edges: int = 1_000_000) -> DataFrame:
     """``id, root_id, step, reach``: the density-based cluster ordering.
 
     The lowest unvisited id starts a walk; the walk repeatedly visits the candidate with
-    the least reachability (NULL last, ties to the lower id). Walks are independent
-    across weakly connected components, which are processed in parallel.
+    the least reachability (NULL last, ties to the lower id). Walks never leave a weakly
+    connected component, so components are walked in parallel, one group each. A graph
+    of at most ``single_group_edges`` edges is walked as one group without computing
+    components; beyond that, a component above ``max_component_edges`` is refused.
     """
     nodes = edges.select(F.col("src").alias("id")).unionByName(
         edges.select(F.col("dst").alias("id"))).distinct()
-    comp = connected_components(nodes, edges)
+    if edges.count() <= single_group_edges:
+        comp = nodes.withColumn("component", F.lit(0).cast("bigint"))
+    else:
+        comp = connected_components(nodes, edges)
+        largest = (edges.join(comp.select(F.col("id").alias("src"), "component"), "src")
+                   .groupBy("component").count().agg(F.max("count")).first()[0] or 0)
+        if largest > max_component_edges:
+            raise ValueError(
+                f"a connected component has {largest} edges, above the limit of "
+                f"{max_component_edges} for the sequential ordering; use density_clusters "
+                "for inputs of this shape")
     tagged = edges.join(comp.select(F.col("id").alias("src"), "component"), "src")
-    largest = tagged.groupBy("component").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_component_edges:
-        raise ValueError(
-            f"a connected component has {largest} edges, above the limit of {max_component_edges} "
-            "for the sequential ordering; use density_clusters for inputs of this shape")
     # Points without out-edges still need their own row: add a self row.
     selfs = comp.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                         F.lit(None).cast("double").alias("reach"), "component")

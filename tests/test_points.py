@@ -129,3 +129,10 @@ def test_knn_with_a_hot_location(spark):
     got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in nb.knn_join(pts_df(spark, pts), 15).collect())
     want = [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 15)]
     assert got == want
+
+
+def test_cluster_order_same_with_components(spark, sf_tiny):
+    edges = plans.reachability_edges(spark, sf_tiny)
+    one = spark_rows(clu.cluster_order(edges))
+    split = spark_rows(clu.cluster_order(edges, single_group_edges=0))
+    assert one == split
