@@ -199,10 +199,11 @@ def followers(lines: DataFrame, word: str = "the", k: int = 10,
     that word's pairs are aggregated."""
     pairs = bigrams(lines, line_col).where(F.col("left_word") == word)
     counts = pairs.groupBy("right_word").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").cast("bigint").alias("left_total"))
     top = _ranked(counts, [F.desc("n"), F.desc("right_word")], k)
-    return top.crossJoin(F.broadcast(total)).select(
-        "rank", "right_word", "n", "left_total", (F.col("n") / F.col("left_total")).alias("freq"))
+    # One scalar: the number of pairs starting with ``word`` (over all its successors).
+    total = F.lit(counts.agg(F.sum("n")).first()[0]).cast("bigint")
+    return top.select("rank", "right_word", "n", total.alias("left_total"),
+                      (F.col("n") / total).alias("freq"))
 
 
 def greatest_tokens(tokens: DataFrame, k: int = 5) -> DataFrame:

@@ -126,9 +126,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = predict_linear(spark, data_dir)
-    rmse = ops.regression_metrics(scored).select("rmse")
-    return ops.residuals(scored.crossJoin(F.broadcast(rmse)), F.col("rmse")).select(
+    model, test = _linear(spark, data_dir)
+    scored = ops.predict(model, test)
+    rmse = ops.regression_metrics(scored).first()["rmse"]
+    return ops.residuals(scored, rmse if rmse is not None else 0.0).select(
         "reading_id", ops.LABEL, "prediction", "residual", "scaled")
 
 

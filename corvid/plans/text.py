@@ -61,18 +61,23 @@ def publish_bigram_frequencies_via_stripes(lines: DataFrame, path: str,
 
 # ----------------------------------------------------------------------------- analyzers
 
+def _with_summary(top: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach the one-row summary to every top-k row as literal columns. Computing the
+    summary reads (and checks the width of) every reloaded line."""
+    row = summary.first()
+    return top.select("*", *[F.lit(row[c]).cast("bigint").alias(c) for c in summary.columns]).orderBy("rank")
+
+
 def analyze_word_counts(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     """Top-k words of a published word-count folder with the folder's summary."""
     counts = read_counts(spark, path, ["word"])
-    summary = ops.word_summary(counts)
-    return ops.top_words(counts, k).crossJoin(F.broadcast(summary)).orderBy("rank")
+    return _with_summary(ops.top_words(counts, k), ops.word_summary(counts))
 
 
 def analyze_bigram_counts(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     """Top-k bigrams of a published bigram-count folder with the folder's summary."""
     counts = read_counts(spark, path, ["left_word", "right_word"])
-    summary = ops.word_summary(counts)
-    return ops.top_bigrams(counts, k).crossJoin(F.broadcast(summary)).orderBy("rank")
+    return _with_summary(ops.top_bigrams(counts, k), ops.word_summary(counts))
 
 
 def analyze_bigram_frequencies(spark: SparkSession, path: str, word: str = "the",
