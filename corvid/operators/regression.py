@@ -47,8 +47,14 @@ def hash_unit(seed: str, key: Column) -> Column:
 
 
 def train_test_split(df: DataFrame, test: float = 0.15, seed: int = 1900009193,
-                     key: str = "reading_id") -> DataFrame:
-    """Adds ``is_test``: u(seed, key) < test."""
+                     key: str | None = "reading_id") -> DataFrame:
+    """Adds ``is_test``: u(seed, key) < test.
+
+    Without a key the split falls back to Spark's seeded ``rand``, which is repeatable
+    only for the same data layout.
+    """
+    if key is None:
+        return df.withColumn("is_test", F.rand(seed) < test)
     return df.withColumn("is_test", hash_unit(str(seed), F.col(key)) < test)
 
 

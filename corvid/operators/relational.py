@@ -25,3 +25,11 @@ def totals(df: DataFrame, col: str, predicate: Column | None = None) -> DataFram
     match = predicate if predicate is not None else F.lit(True)
     return df.agg(F.count(F.lit(1)).alias("n"), F.sum(col).alias("total"),
                   F.coalesce(F.sum(F.when(match, F.col(col))), F.lit(0)).alias("matching_total"))
+
+
+def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` (replacing an older one) and run
+    ``query`` against it, or read the view back when no query is given."""
+    df.createOrReplaceTempView(name)
+    spark = df.sparkSession
+    return spark.sql(query) if query else spark.table(name)
