@@ -65,9 +65,11 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
     lists = pts.join(per_loc.select("vec", "own", "ext"), "vec").select(
         "id", F.concat(F.array(F.struct(F.lit(0.0).alias("dist"), F.col("id").alias("id"))), merged)
         .alias("nbrs"))
-    return lists.select(F.col("id").alias("src"), F.posexplode("nbrs").alias("pos", "n")).select(
+    # The neighbour table feeds core distances, reachability and links several times
+    # over; it is written once so those reads never redo the search.
+    return cut_lineage(lists.select(F.col("id").alias("src"), F.posexplode("nbrs").alias("pos", "n")).select(
         "src", F.col("n.id").alias("dst"), F.col("n.dist").alias("dist"),
-        (F.col("pos") + 1).cast("int").alias("rank"))
+        (F.col("pos") + 1).cast("int").alias("rank")))
 
 
 def _grid_knn(pts: DataFrame, k: int, growth: float, start_scale: float,
