@@ -45,7 +45,7 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    df = readings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    df = readings(spark, data_dir)
     return df.where(~F.col("is_test")), df.where(F.col("is_test"))
 
 
