@@ -34,12 +34,12 @@ def ingest(spark: SparkSession, raw: DataFrame, parsed_path: str, quarantine_pat
     """Parse raw lines once; replace the parsed table (keyed by ``line_id``, one row per
     shipped line) and the quarantine table; return ``n_read, n_parsed, n_failed``.
 
-    The parse result is written once and both tables and the report are read from the
-    written files, so nothing is parsed twice and a lost executor only recomputes its
-    own tasks.
+    The parse result is written once (to a staging folder in the shared work area) and
+    both tables and the report are read from it, so nothing is parsed twice and a lost
+    executor only recomputes its own tasks.
     """
     parsed = ops.parse_lines(raw)
-    staged = parsed_path.rstrip("/") + "-staged"
+    staged = work_path(spark, "log-parse-stage")
     parsed.write.mode("overwrite").parquet(staged)
     stage = spark.read.parquet(staged)
     ops.valid_requests(stage).write.mode("overwrite").parquet(parsed_path)
