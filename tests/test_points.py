@@ -1,4 +1,5 @@
 import math
+import re
 import random
 
 import numpy as np
@@ -136,3 +137,19 @@ def test_cluster_order_same_with_components(spark, sf_tiny):
     one = spark_rows(clu.cluster_order(edges))
     split = spark_rows(clu.cluster_order(edges, single_group_edges=0))
     assert one == split
+
+
+def test_read_points_from_file_numbers_lines(spark, tmp_path):
+    from corvid.sources.files import read_points
+
+    # made-up point file with blank, malformed and scientific-notation lines
+    body = ["1 2", "", "  3.5\t4 ", "x y", "5e0 6.0"] * 300
+    path = tmp_path / "points.txt"
+    path.write_text("\n".join(body) + "\n")
+    got = {r.id: list(r.vec) for r in read_points(spark, str(path)).collect()}
+    want = {}
+    for i, line in enumerate(body):
+        toks = line.split()
+        if len(toks) == 2 and all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t) for t in toks):
+            want[i] = [float(t) for t in toks]
+    assert got == want
