@@ -17,12 +17,13 @@ from corvid.operators.metrics import (SERIES, event_time, labelled_samples,
                                       latency_from_windows, window_samples)
 
 
-
-
-
 def mean_latency_updates(stream: DataFrame, window: str = "5 minutes",
                          lateness: str = "10 minutes", target: float = 0.1) -> DataFrame:
-    """The streaming plan: watermark on sample time, drop late samples, window, rate."""
+    """The streaming plan: watermark on sample time, drop late samples, window, rate.
+
+    The lateness filter sits above the watermark, so every sample - late ones too -
+    advances event time, while only samples that are not late reach the windows.
+    """
     timed = stream.withColumn("ts", event_time("ts")).withWatermark("ts", lateness)
     on_time = timed.where(F.col("received_at").cast("timestamp")
                           <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))

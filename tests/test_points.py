@@ -2,8 +2,6 @@ import math
 import re
 import random
 
-import numpy as np
-import pytest
 
 from conftest import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import clustering as clu

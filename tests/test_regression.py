@@ -1,8 +1,6 @@
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import regression as ops
