@@ -1,7 +1,6 @@
 import math
-import re
 import random
-
+import re
 
 from conftest import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import clustering as clu
