@@ -2,8 +2,8 @@
 
 ``knn_join`` is exact and never forms all pairs. Points sharing coordinates are
 collapsed into one location first. Locations are hashed into grid cells of
-width ``w`` and each unsettled point is joined with the points of its own and adjacent
-cells (3^d cells). A point whose k-th candidate distance is at most ``w`` is settled:
+width ``w`` (over at most three coordinates) and each unsettled point is joined with the
+points of its own and adjacent cells (3^g cells). A point whose k-th candidate distance is at most ``w`` is settled:
 every point closer than that lies in those cells. The others retry with a wider grid;
 once ``w`` spans the whole extent every point is a candidate, so the loop ends with all
 points settled. The first width is chosen so that the densest cell holds about k points,
@@ -79,28 +79,30 @@ def _grid_knn(pts: DataFrame, k: int, growth: float, start_scale: float,
     d = _dimension(pts)
     if d == 0:
         return spark.createDataFrame([], "src bigint, dst bigint, dist double, rank int")
-    if d > max_grid_dim:
-        raise ValueError(f"grid search supports up to {max_grid_dim} dimensions, got {d}")
+    # Cells use at most ``max_grid_dim`` coordinates. The pruning stays exact: a point
+    # within distance w differs by at most w in every coordinate, so it lies in an
+    # adjacent cell of the projected grid too; distances always use every coordinate.
+    g = min(d, max_grid_dim)
     pts = cut_lineage(pts)
-    coords = [F.col("vec")[i] for i in range(d)]
+    coords = [F.col("vec")[i] for i in range(g)]
     stats = pts.agg(F.count(F.lit(1)).alias("n"),
                     *[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)]).first()
     n = int(stats["n"])
-    lo = [float(stats[f"lo{i}"]) for i in range(d)]
-    extent = max(float(stats[f"hi{i}"]) - lo[i] for i in range(d)) or 1.0
+    lo = [float(stats[f"lo{i}"]) for i in range(g)]
+    extent = max(float(stats[f"hi{i}"]) - lo[i] for i in range(g)) or 1.0
 
     def cells(width: float) -> Column:
         return F.array(*[F.floor((F.col("vec")[i] - F.lit(lo[i])) / F.lit(width)).cast("long")
-                         for i in range(d)])
+                         for i in range(g)])
 
     # Width for uniform density, then shrink so the densest cell holds about k points.
-    uniform = extent / max(1.0, (n / k) ** (1.0 / d))
+    uniform = extent / max(1.0, (n / k) ** (1.0 / g))
     densest = (pts.groupBy(cells(uniform).alias("c")).count()
                .agg(F.max("count")).first()[0])
-    width = start_scale * uniform * min(1.0, (k / max(densest, 1)) ** (1.0 / d))
+    width = start_scale * uniform * min(1.0, (k / max(densest, 1)) ** (1.0 / g))
 
-    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
+    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=g)]
     offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
     by_src = Window.partitionBy("src").orderBy("dist", (F.col("dst") != F.col("src")), "dst")
     whole = by_src.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

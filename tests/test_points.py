@@ -150,3 +150,10 @@ def test_read_points_from_file_numbers_lines(spark, tmp_path):
         if len(toks) == 2 and all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t) for t in toks):
             want[i] = [float(t) for t in toks]
     assert got == want
+
+
+def test_knn_in_five_dimensions(spark):
+    rng = random.Random(11)
+    pts = [(i, tuple(rng.gauss(0, 3) + (20 if i % 2 else 0) for _ in range(5))) for i in range(90)]
+    got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in nb.knn_join(pts_df(spark, pts), 7).collect())
+    assert got == [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 7)]
