@@ -34,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
     Raises instead of returning partial labels when ``max_rounds`` is reached.
     """
     e = cut_lineage(_canonical(edges, src, dst))
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         # Large star: attach every larger neighbour to the smallest id around a node.
         sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -50,7 +50,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
                 joined.select(F.col("b").alias("x"), F.col("m").alias("y"))), "x", "y")
         e = cut_lineage(small)
         # Converged when every component is a star around its lowest id: no centre is
-        # also a leaf and every leaf hangs off exactly one centre.
+        # also a leaf and every leaf hangs off exactly one centre. Stars are left as they
+        # are by further rounds, so the check starts with the second round.
+        if round_no == 0:
+            continue
         shared = e.select(F.col("a").alias("x")).join(e.select(F.col("b").alias("x")), "x", "left_semi")
         multi = e.groupBy(F.col("b").alias("x")).count().where(F.col("count") > 1).select("x")
         if shared.unionByName(multi).isEmpty():
