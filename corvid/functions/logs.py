@@ -57,13 +57,8 @@ PARSED_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "end
                  "protocol", "response_code", "content_size"]
 
 
-def parse_log_columns(df: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
-    """Append ``is_valid`` and the nine typed fields (NULL when invalid) to ``df``.
-
-    The work is staged over several projections - match and split once, then derive the
-    fields from the pieces, then check validity - so the optimizer keeps each regular
-    expression evaluated once per line instead of inlining it into every field.
-    """
+def _parse_stage(df: DataFrame, line_col: str) -> DataFrame:
+    """Staged raw fields: match flag, string fields, typed time and size, request tokens."""
     keep = df.columns
     line = F.col(line_col)
     staged = df.select(*keep, line.rlike(LOG_LINE_PATTERN).alias("_ok"),
@@ -75,11 +70,22 @@ def parse_log_columns(df: DataFrame, line_col: str = "line", strict: bool = Fals
             F.regexp_extract(line, LOG_LINE_PATTERN, i + 1))).alias(f"_{name}")
         for i, name in enumerate(FIELD_NAMES)])
     f = {name: F.col(f"_{name}") for name in FIELD_NAMES}
-    staged = staged.select(*keep, "_ok", *[f[n] for n in ("host", "client_identd", "user_id", "status")],
-                           F.col("_request").alias("_request"),
-                           log_timestamp(f).alias("_date_time"),
-                           content_size(f["size"]).alias("_content_size"),
-                           F.regexp_extract_all(f["request"], F.lit(r"\S+"), 0).alias("_tokens"))
+    return staged.select(*keep, "_ok", *[f[n] for n in ("host", "client_identd", "user_id", "status")],
+                         F.col("_request").alias("_request"),
+                         log_timestamp(f).alias("_date_time"),
+                         content_size(f["size"]).alias("_content_size"),
+                         F.regexp_extract_all(f["request"], F.lit(r"\S+"), 0).alias("_tokens"))
+
+
+def parse_log_columns(df: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
+    """Append ``is_valid`` and the nine typed fields (NULL when invalid) to ``df``.
+
+    The work is staged over several projections - match and split once, then derive the
+    fields from the pieces, then check validity - so the optimizer keeps each regular
+    expression evaluated once per line instead of inlining it into every field.
+    """
+    keep = df.columns
+    staged = _parse_stage(df, line_col)
     n_tok = F.size("_tokens")
     last = F.try_element_at("_tokens", F.lit(-1))
     valid = (F.col("_ok") & (n_tok >= 2) & F.col("_date_time").isNotNull()
@@ -105,6 +111,25 @@ def parse_log_columns(df: DataFrame, line_col: str = "line", strict: bool = Fals
     )
 
 
+def rejection_reason(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Append ``reason``: the first rule a line breaks, or NULL for a valid line.
+
+    Reasons: ``empty`` (nothing but white space), ``shape`` (not host, identd, user,
+    bracketed time, quoted request, three-digit status and size), ``date`` (impossible
+    date or time), ``size`` (size neither '-' nor a decimal integer), ``request``
+    (fewer than a method and an endpoint).
+    """
+    keep = df.columns
+    staged = _parse_stage(df, line_col)
+    line = F.col(line_col)
+    reason = (F.when(line.isNull() | (F.trim(line, F.lit(" \t\n\x0B\f\r")) == ""), F.lit("empty"))
+              .when(~F.col("_ok"), F.lit("shape"))
+              .when(F.col("_date_time").isNull(), F.lit("date"))
+              .when(F.col("_content_size").isNull(), F.lit("size"))
+              .when(F.size("_tokens") < 2, F.lit("request")))
+    return staged.select(*keep, reason.alias("reason"))
+
+
 def hour_of_day(ts: Column) -> Column:
     """Hour 0-23 of a timestamp as written."""
     return F.hour(ts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.logs import hour_of_day, parse_log_columns
+from corvid.functions.logs import hour_of_day, parse_log_columns, rejection_reason
 
 PARSED_COLUMNS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
                   "protocol", "response_code", "content_size"]
@@ -50,6 +50,15 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select("line_id", "line")
 
 
+def quarantine_reasons(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
+    """``reason, n, example_line_id``: rejected lines (one per line id) by the first rule
+    they break, with the lowest line id of each reason as an example to inspect."""
+    one = distinct_lines(lines, id_col, line_col)
+    rejected = rejection_reason(one, line_col).where(F.col("reason").isNotNull())
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"),
+                                          F.min(id_col).alias("example_line_id"))
+
+
 def parse_report(parsed: DataFrame) -> DataFrame:
     """``n_read, n_parsed, n_failed`` over one row per line id."""
     return parsed.agg(F.count(F.lit(1)).alias("n_read"),

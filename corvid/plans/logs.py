@@ -66,6 +66,11 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quarantine(parsed_lines(spark, data_dir))
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines counted by the first rule they break."""
+    return ops.quarantine_reasons(access_lines(spark, data_dir))
+
+
 def parse_log_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_lines(spark, data_dir, strict=True).drop("line")
 

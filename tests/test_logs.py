@@ -98,3 +98,16 @@ def test_ingest_is_idempotent(spark, sf_tiny, tmp_path):
     second = plans.ingest(spark, raw, p, q).first()
     assert first == second and a == spark_rows(spark.read.parquet(p))
     assert first.n_parsed == len(a) and first.n_failed == spark.read.parquet(q).count()
+
+
+def test_quarantine_reasons(spark, sf_small):
+    # made-up broken lines, one per rule
+    rows = [(1, "   "), (2, "no log line at all"), (3, "h - - [32/Aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 1"),
+            (4, "h - - [01/Aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 abc"),
+            (5, "h - - [01/Aug/1995:00:00:01 -0400] \"GET\" 200 1"),
+            (6, "h - - [01/Aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 1"), (2, "no log line at all")]
+    df = spark.createDataFrame(rows, "line_id bigint, line string")
+    got = {r.reason: (r.n, r.example_line_id) for r in ops.quarantine_reasons(df).collect()}
+    assert got == {"empty": (1, 1), "shape": (1, 2), "date": (1, 3), "size": (1, 4), "request": (1, 5)}
+    total = sum(r.n for r in plans.quarantine_reasons(spark, sf_small).collect())
+    assert total == plans.parse_report(spark, sf_small).first().n_failed
