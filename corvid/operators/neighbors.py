@@ -74,7 +74,8 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
 
 def _grid_knn(pts: DataFrame, k: int, growth: float, start_scale: float,
               max_grid_dim: int) -> DataFrame:
-    """Grid search over points with distinct coordinates (``id, vec``)."""
+    """Grid search over points with distinct coordinates (``id, vec``); the input is
+    expected to be materialised already (it is read once per round)."""
     spark = pts.sparkSession
     d = _dimension(pts)
     if d == 0:
@@ -83,7 +84,6 @@ def _grid_knn(pts: DataFrame, k: int, growth: float, start_scale: float,
     # within distance w differs by at most w in every coordinate, so it lies in an
     # adjacent cell of the projected grid too; distances always use every coordinate.
     g = min(d, max_grid_dim)
-    pts = cut_lineage(pts)
     coords = [F.col("vec")[i] for i in range(g)]
     stats = pts.agg(F.count(F.lit(1)).alias("n"),
                     *[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
