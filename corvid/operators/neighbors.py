@@ -29,7 +29,8 @@ def _dimension(points: DataFrame, vec: str = "vec") -> int:
 
 
 def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str = "vec",
-             growth: float = 4.0, start_scale: float = 1.0, max_grid_dim: int = 3) -> DataFrame:
+             growth: float = 4.0, start_scale: float = 1.0, max_grid_dim: int = 3,
+             collapse_above: int = 256) -> DataFrame:
     """``src, dst, dist, rank``: for every point its k nearest points (itself included),
     ranked by (distance, dst != src, dst id).
 
@@ -42,8 +43,15 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
     * per location, the k - 1 nearest points of other locations, by (distance, id);
     * per point: itself, then the other ids at its location (distance 0) and the
       points of other locations, merged by (distance, id) and cut at k.
+
+    One aggregate finds the largest location first; when none holds more than
+    ``collapse_above`` points the grid runs on the points directly (repeats there cost
+    at most that many squared pairs), which is the same result with less work.
     """
     pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
+    largest = pts.groupBy("vec").count().agg(F.max("count")).first()[0] or 0
+    if largest <= collapse_above:
+        return _grid_knn(cut_lineage(pts), k, growth, start_scale, max_grid_dim)
     by_loc = Window.partitionBy("vec").orderBy("id")
     few = pts.withColumn("_r", F.row_number().over(by_loc)).where(F.col("_r") <= k)
     locs = few.groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("own")).withColumn(

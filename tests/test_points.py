@@ -45,9 +45,10 @@ def test_knn_matches_brute_force_with_duplicates(spark):
     pts = [(i, (rng.gauss(0, 5) + (100 if i % 3 == 0 else 0), rng.gauss(0, 5))) for i in range(120)]
     pts += [(200 + i, pts[i][1]) for i in range(10)]  # exact repeats under other ids
     pts += [(300, (1e4, 1e4)), (301, (-1e4, 5.0))]    # far, sparse points
-    got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in nb.knn_join(pts_df(spark, pts), 15).collect())
     want = [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 15)]
-    assert got == want
+    for bound in (0, 256):  # with and without collapsing shared coordinates
+        knn = nb.knn_join(pts_df(spark, pts), 15, collapse_above=bound)
+        assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
 
 
 def test_fewer_points_than_min_pts(spark):
@@ -124,9 +125,10 @@ def test_knn_with_a_hot_location(spark):
     rng = random.Random(3)
     pts = [(i, (rng.uniform(0, 50), rng.uniform(0, 50))) for i in range(80)]
     pts += [(1000 + i, (25.0, 25.0)) for i in range(40)]  # a third of all points on one spot
-    got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in nb.knn_join(pts_df(spark, pts), 15).collect())
     want = [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 15)]
-    assert got == want
+    for bound in (0, 256):  # with and without collapsing shared coordinates
+        knn = nb.knn_join(pts_df(spark, pts), 15, collapse_above=bound)
+        assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
 
 
 def test_cluster_order_same_with_components(spark, sf_tiny):
@@ -155,5 +157,7 @@ def test_read_points_from_file_numbers_lines(spark, tmp_path):
 def test_knn_in_five_dimensions(spark):
     rng = random.Random(11)
     pts = [(i, tuple(rng.gauss(0, 3) + (20 if i % 2 else 0) for _ in range(5))) for i in range(90)]
-    got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in nb.knn_join(pts_df(spark, pts), 7).collect())
-    assert got == [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 7)]
+    for bound in (0, 256):
+        knn = nb.knn_join(pts_df(spark, pts), 7, collapse_above=bound)
+        got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect())
+        assert got == [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 7)]
