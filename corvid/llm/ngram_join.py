@@ -3,8 +3,8 @@
 All n-grams have one global order: frequent ones last, the others by hash. It is cut twice.
 
 * The first part of each document's set is its prefix. Two sets that are similar enough
-  share an n-gram of their prefixes, so documents meet only on those, and frequent n-grams
-  hardly ever stand there.
+  share a tenth of their n-grams within their prefixes, so documents meet only on those,
+  frequent n-grams hardly ever stand there, and a document that shares less drops out.
 * For pairs that met, the whole order is cut into FRAGMENTS ranges. Each range counts its
   part of the overlap on its own, and the parts are summed for each pair.
 
@@ -41,6 +41,8 @@ SKETCH = 16  # 64-bit words
 #: An n-gram is frequent if more than one in so many documents has it. At most this number
 #: times the mean set size can be frequent, which bounds what tasks are sent.
 FREQUENT_ONE_IN = 2000
+#: A set's prefix is as long as it must be for similar sets to share one in so many n-grams.
+SHARED_ONE_IN = 10
 CHUNK = 4_000_000  # n-grams counted at a time
 
 
@@ -117,7 +119,7 @@ def _prefixes(shared, length: int, percent: int):
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, one), len(frequent) - 1)
                     often = np.where(frequent[at] == one, count[at], 0)
-                size = len(one) - -(-percent * len(one) // 100) + 1
+                size = len(one) - -(-percent * len(one) // 100) + max(len(one) // SHARED_ONE_IN, 1)
                 grams.append(one[np.argsort(often, kind="stable")[:size]])
                 sigs.append(np.full(size, sig))
                 weights.append(np.full(size, 1000 * np.count_nonzero(often) // len(one)))
@@ -152,6 +154,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _shared(rows: DataFrame, who: str) -> DataFrame:
+    """Rows whose n-gram more than one ``who`` has."""
+    place = Window.partitionBy("gram")
+    return (rows.withColumns({"lowest": F.min(who).over(place), "highest": F.max(who).over(place)})
+            .where("lowest < highest"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, both: sum of the sizes) that are similar enough."""
     left = sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("ga"))
@@ -180,12 +189,14 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     shared = spark.sparkContext.broadcast((grams[order], often["n"].to_numpy(np.int64)[order]))
 
     met = texts.mapInArrow(_prefixes(shared, length, percent), "gram bigint, sig bigint, weight smallint")
-    place = Window.partitionBy("gram")
-    met = (met.withColumn("lowest", F.min("sig").over(place)).withColumn("highest", F.max("sig").over(place))
-           .where("lowest < highest").select("gram", "sig", "weight").distinct())
+    met = _shared(met, "sig").select("gram", "sig", "weight").distinct()
     classes = (sizes.where("size > 0 and doc_id is not null").groupBy("sig", "size")
                .agg(F.min("doc_id").alias("id"), *(F.first(f"s{i}").alias(f"s{i}") for i in range(SKETCH))))
     met = _write(met.join(classes.select("sig", "size", "id"), "sig").select("gram", "id", "size", "weight"), f"{base}/met")
+    # A partner may be smaller, down to ``percent`` of the size, and then has to share less.
+    least = F.floor(F.floor(F.col("size") * percent / 100) / SHARED_ONE_IN)
+    enough = met.groupBy("id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("id")
+    met = _write(_shared(met.join(enough, "id", "left_semi"), "id").select("gram", "id", "size", "weight"), f"{base}/close")
 
     taking_part = met.select(F.col("id").alias("doc_id")).distinct()
     sets = _write(texts.join(taking_part, "doc_id", "left_semi")
