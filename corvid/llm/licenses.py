@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from corvid.llm.words import BASE, byte_map, hash_words, mix, text_buffer
+from corvid.llm.words import BASE, byte_map, hash_words, mix, parts, text_buffer
 
 #: License names that count wherever their words stand together, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -66,7 +66,8 @@ def pair_hashes(texts: pa.Array) -> pa.ListArray:
 
 @F.arrow_udf(ArrayType(LongType()))
 def word_pairs(texts: pa.Array) -> pa.Array:
-    return pair_hashes(texts)
+    found = [pair_hashes(part) for part in parts(texts)]
+    return pa.concat_arrays(found) if found else pair_hashes(texts)
 
 
 def template_positions(phrases: dict[str, str], notices: dict[str, str]) -> list[tuple]:

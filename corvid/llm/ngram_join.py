@@ -23,13 +23,14 @@ empty set and link with nothing. Rows with a NULL doc_id get no component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.llm.words import LOWER_WORDS, hash_words, mix, shingle, text_buffer
+from corvid.llm.words import LOWER_WORDS, hash_words, mix, parts, shingle, text_buffer
 from corvid.operators.clustering import connected_components
 from corvid.session import work_path
 
@@ -43,14 +44,15 @@ SKETCH = 16  # 64-bit words
 FREQUENT_ONE_IN = 2000
 #: A set's prefix is as long as it must be for similar sets to share one in so many n-grams.
 SHARED_ONE_IN = 10
-CHUNK = 4_000_000  # n-grams counted at a time
+CHUNK = 2_000_000  # n-grams counted at a time
 
 
 def document_sets(texts: pa.Array, length: int = LENGTH) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     words, before = hash_words(*text_buffer(texts), LOWER_WORDS)
-    grams = {n: shingle(words, n) + np.uint64(n) for n in range(1, length + 1)}
-    return [np.unique(grams[min(b - a, length)][a:max(b - length, a) + 1]) if b > a else words[:0]
+    grams = shingle(words, length) + np.uint64(length)
+    whole = lambda a, b: shingle(words[a:b], b - a) + np.uint64(b - a)
+    return [np.unique(grams[a:b - length + 1]) if b - a >= length else whole(a, b) if b > a else words[:0]
             for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
 
 
@@ -67,7 +69,7 @@ def _summaries(length: int):
     """Rows (doc_id, size, sig, s0..) for documents, and (gram, n) for n-grams that recur in a chunk."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_docs = [], 0
+        held, held_docs, held_grams = [], 0, 0
 
         def frequent() -> pa.RecordBatch:
             grams = np.sort(np.concatenate(held)) if held else np.zeros(0, np.uint64)
@@ -76,7 +78,7 @@ def _summaries(length: int):
             many = n >= max(4, held_docs / FREQUENT_ONE_IN)
             return _batch(gram=pa.array(grams[start[many]].view(np.int64)), n=pa.array(n[many]))
 
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             sets = document_sets(batch["text"], length)
             sketches = np.stack([parity_sketch(s) for s in sets]) if sets else np.zeros((0, SKETCH), np.int64)
             yield _batch(doc_id=batch["doc_id"].cast(pa.int64()), size=pa.array([len(s) for s in sets], pa.int64()),
@@ -84,11 +86,10 @@ def _summaries(length: int):
                          **{f"s{i}": pa.array(sketches[:, i]) for i in range(SKETCH)})
             for one in sets:
                 held.append(one)
-                held_docs += 1
-                if sum(map(len, held[-1:])) and held_docs % 1000 == 0 and sum(map(len, held)) > CHUNK:
+                held_docs, held_grams = held_docs + 1, held_grams + len(one)
+                if held_grams > CHUNK:
                     yield frequent()
-                    held.clear()
-                    held_docs = 0
+                    held, held_docs, held_grams = [], 0, 0
         yield frequent()
 
     return summarise
@@ -108,7 +109,7 @@ def _prefixes(shared, length: int, percent: int):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, count = shared.value
         seen = set()
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             grams, sigs, weights = [np.zeros(0, np.uint64)], [], []
             for one in document_sets(batch["text"], length):
                 sig = signature(one)
@@ -134,7 +135,7 @@ def _fragments(length: int):
     """Rows (id, fragment, grams): each set cut at fixed places of the global order."""
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             sets = document_sets(batch["text"], length)
             cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(64 - FRAGMENTS.bit_length() + 1))
             ends = np.array([np.concatenate([np.searchsorted(s, cuts), [len(s)]]) for s in sets]).reshape(-1, FRAGMENTS)

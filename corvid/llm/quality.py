@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from corvid.llm.boosting import Forest, fit
-from corvid.llm.words import BASE, BLANKS, PLAIN_WORDS, byte_map, count_bytes, hash_words, mix, shingle, text_buffer
+from corvid.llm.words import BASE, BLANKS, PLAIN_WORDS, byte_map, count_bytes, hash_words, mix, parts, shingle, text_buffer
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -50,6 +50,11 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
 
 def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """The counts and shares of each text in a batch."""
+    found = [_statistics(part) for part in parts(texts)] or [_statistics(texts)]
+    return {k: np.concatenate([f[k] for f in found]) for k in found[0]}
+
+
+def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     buffer, starts = text_buffer(texts)
     number = np.arange(len(texts))
     words, before = hash_words(buffer, starts, PLAIN_WORDS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -31,6 +32,18 @@ PLAIN_WORDS = byte_map(BLANKS)
 LOWER_WORDS = byte_map(BLANKS, lower=True)
 
 
+def parts(batch, size: int = 1 << 23):
+    """Slices of an array of texts (or of a batch with a column ``text``) of about ``size``
+    bytes, at least one text each, so that a task's arrays stay small."""
+    texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(total):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, one line end after each, and the start of each text
     (one entry more than texts). NULL counts as empty."""
