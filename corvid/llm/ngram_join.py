@@ -17,7 +17,8 @@ hopeless pairs within the join. No link between different components is lost.
 
 Words are runs of anything but ASCII white space, with A-Z lowered. Texts with fewer words
 than an n-gram have one entry, the whole sequence. Texts without words (or NULL) have an
-empty set and link with nothing. Rows with a NULL doc_id get no component.
+empty set and link with nothing. Rows with a NULL doc_id get no component; rows that share a
+doc_id are one document in the links.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ SKETCH = 16  # 64-bit words
 FREQUENT_ONE_IN = 2000
 #: A set's prefix is as long as it must be for similar sets to share one in so many n-grams.
 SHARED_ONE_IN = 10
+SENT_IDS = 1_000_000  # ids (8 MB) that are sent to all tasks instead of moving the texts
 CHUNK = 2_000_000  # n-grams counted at a time
 
 
@@ -167,7 +169,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = sets.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("gb"))
     overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "both", F.size(F.array_intersect("ga", "gb")).alias("part"))
+               .select("a", "b", "both", "fragment", F.size(F.array_intersect("ga", "gb")).alias("part"))
+               .groupBy("a", "b", "both", "fragment").agg(F.max("part").alias("part"))  # rows may repeat an id
                .groupBy("a", "b", "both").agg(F.sum("part").alias("overlap")))
     return overlap.where(100 * F.col("overlap") >= percent * (F.col("both") - F.col("overlap"))).select("a", "b")
 
@@ -199,10 +202,11 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     enough = met.groupBy("id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("id")
     met = _write(_shared(met.join(enough, "id", "left_semi"), "id").select("gram", "id", "size", "weight"), f"{base}/close")
 
-    taking_part = met.select(F.col("id").alias("doc_id")).distinct()
+    taking_part = _write(met.select(F.col("id").alias("doc_id")).distinct(), f"{base}/taking-part")
+    if taking_part.count() <= SENT_IDS:  # else both sides are dealt out by id
+        taking_part = F.broadcast(taking_part)
     sets = _write(texts.join(taking_part, "doc_id", "left_semi")
-                  .mapInArrow(_fragments(length), "id bigint, fragment int, grams array<bigint>")
-                  .dropDuplicates(["id", "fragment"]), f"{base}/sets")
+                  .mapInArrow(_fragments(length), "id bigint, fragment int, grams array<bigint>"), f"{base}/sets")
 
     hubs = met.groupBy("gram").agg(F.max(F.struct("weight", "size", "id")).alias("hub"))
     near = (F.least("size", "other") * 100 >= F.greatest("size", "other") * percent)
