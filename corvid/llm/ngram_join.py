@@ -12,7 +12,7 @@ Documents with equal sets are one class and take part once. Links are wanted for
 not as a list of all pairs, so the classes that meet on an n-gram are first compared with
 one hub, the one with most frequent n-grams (in a family of near copies, the text they come
 from). Only classes that the hub doesn't connect are compared with the others, and a
-1,024-bit parity sketch, whose differing bits never exceed the sets' difference, drops the
+512-bit parity sketch, whose differing bits never exceed the sets' difference, drops the
 hopeless pairs within the join. No link between different components is lost.
 
 Words are runs of anything but ASCII white space, with A-Z lowered. Texts with fewer words
@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corvid.llm.tables import sent_if_small, stored
 from corvid.llm.words import LOWER_WORDS, hash_words, mix, parts, shingle, text_buffer
 from corvid.operators.clustering import connected_components
 from corvid.session import work_path
@@ -38,14 +39,13 @@ from corvid.session import work_path
 LENGTH = 5
 PERCENT = 75
 FRAGMENTS = 8
-SKETCH = 16  # 64-bit words
+SKETCH = 8  # 64-bit words
 
 #: An n-gram is frequent if more than one in so many documents has it. At most this number
 #: times the mean set size can be frequent, which bounds what tasks are sent.
 FREQUENT_ONE_IN = 2000
 #: A set's prefix is as long as it must be for similar sets to share one in so many n-grams.
 SHARED_ONE_IN = 10
-SENT_IDS = 1_000_000  # ids (8 MB) that are sent to all tasks instead of moving the texts
 CHUNK = 2_000_000  # n-grams counted at a time
 
 
@@ -152,11 +152,6 @@ def _fragments(length: int):
     return fragments
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _shared(rows: DataFrame, who: str) -> DataFrame:
     """Rows whose n-gram more than one ``who`` has."""
     place = Window.partitionBy("gram")
@@ -183,7 +178,7 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     base = work_path(spark, "ngram-join")
     texts = docs.select("doc_id", "text")
 
-    summary = _write(texts.mapInArrow(_summaries(length), ", ".join(f"{k} bigint" for k in SUMMARY)), f"{base}/summary")
+    summary = stored(texts.mapInArrow(_summaries(length), ", ".join(f"{k} bigint" for k in SUMMARY)), f"{base}/summary")
     sizes = summary.where("size is not null").drop("gram", "n")
     total = sizes.count()
     often = (summary.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -196,45 +191,43 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     met = _shared(met, "sig").select("gram", "sig", "weight").distinct()
     classes = (sizes.where("size > 0 and doc_id is not null").groupBy("sig", "size")
                .agg(F.min("doc_id").alias("id"), *(F.first(f"s{i}").alias(f"s{i}") for i in range(SKETCH))))
-    met = _write(met.join(classes.select("sig", "size", "id"), "sig").select("gram", "id", "size", "weight"), f"{base}/met")
+    met = stored(met.join(classes.select("sig", "size", "id"), "sig").select("gram", "id", "size", "weight"), f"{base}/met")
     # A partner may be smaller, down to ``percent`` of the size, and then has to share less.
     least = F.floor(F.floor(F.col("size") * percent / 100) / SHARED_ONE_IN)
     enough = met.groupBy("id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("id")
-    met = _write(_shared(met.join(enough, "id", "left_semi"), "id").select("gram", "id", "size", "weight"), f"{base}/close")
+    met = _shared(met.join(sent_if_small(enough, 8), "id", "left_semi"), "id")
+    hub = F.max(F.struct("weight", "size", "id")).over(Window.partitionBy("gram"))
+    met = stored(met.withColumn("hub", hub).select(
+        "gram", "id", "size", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size")), f"{base}/close")
 
-    taking_part = _write(met.select(F.col("id").alias("doc_id")).distinct(), f"{base}/taking-part")
-    if taking_part.count() <= SENT_IDS:  # else both sides are dealt out by id
-        taking_part = F.broadcast(taking_part)
-    sets = _write(texts.join(taking_part, "doc_id", "left_semi")
+    taking_part = stored(met.select(F.col("id").alias("doc_id")).distinct(), f"{base}/taking-part")
+    sets = stored(texts.join(sent_if_small(taking_part, 8), "doc_id", "left_semi")
                   .mapInArrow(_fragments(length), "id bigint, fragment int, grams array<bigint>"), f"{base}/sets")
 
-    hubs = met.groupBy("gram").agg(F.max(F.struct("weight", "size", "id")).alias("hub"))
-    near = (F.least("size", "other") * 100 >= F.greatest("size", "other") * percent)
-    pairs = (met.join(hubs.select("gram", F.col("hub.id").alias("b"), F.col("hub.size").alias("other")), "gram")
-             .where((F.col("id") != F.col("b")) & near)
-             .select(F.col("id").alias("a"), "b", (F.col("size") + F.col("other")).alias("both")).distinct())
-    first = _write(_links(pairs, sets, percent), f"{base}/hub-links")
-    nodes = met.select("id").distinct()
-    groups = _write(connected_components(nodes, first, "a", "b"), f"{base}/groups")
+    alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    pairs = (met.where((F.col("id") != F.col("hub")) & alike("size", "hub_size"))
+             .select(F.col("id").alias("a"), F.col("hub").alias("b"), (F.col("size") + F.col("hub_size")).alias("both")).distinct())
+    first = stored(_links(pairs, sets, percent), f"{base}/hub-links")
+    nodes = taking_part.select(F.col("doc_id").alias("id"))
+    groups = stored(connected_components(nodes, first, "a", "b"), f"{base}/groups")
 
     # What the hubs left apart: classes outside the hub's group, against all others they met.
-    grouped = met.select("gram", "id", "size").join(groups, "id")
-    hub_group = hubs.select("gram", F.col("hub.id").alias("id")).join(groups, "id").select("gram", F.col("component").alias("main"))
-    apart = grouped.join(hub_group, "gram").where("component != main")
-    sketch = classes.select("id", *(f"s{i}" for i in range(SKETCH)))
-    open_grams = apart.select("gram").distinct()
-    right = grouped.join(open_grams, "gram", "left_semi").join(sketch, "id")
-    left = apart.drop("main").join(sketch, "id")
+    known = stored(groups.join(classes.drop("sig", "size"), "id"), f"{base}/sketches")
+    main = groups.select(F.col("id").alias("hub"), F.col("component").alias("main"))
+    grouped = met.select("gram", "id", "size", "hub").join(sent_if_small(known, 8 * (SKETCH + 2)), "id")
+    left = grouped.join(sent_if_small(main, 16), "hub").where("component != main").drop("main", "hub")
+    open_grams = met.select("gram", "id", "hub").join(sent_if_small(groups, 16), "id").join(
+        sent_if_small(main, 16), "hub").where("component != main").select("gram").distinct()
+    right = grouped.drop("hub").join(open_grams, "gram", "left_semi")
     left = left.select("gram", *(F.col(c).alias(f"l_{c}") for c in left.columns if c != "gram"))
     differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"l_s{i}"))) for i in range(SKETCH)), F.lit(0))
     both = F.col("size") + F.col("l_size")
     # At ``percent`` similarity the sets differ in at most this share of their summed sizes.
     hopeful = differing * (100 + percent) <= both * (100 - percent)
-    order_once = (F.col("component") != F.col("l_component")) & (
-        F.least("size", "l_size") * 100 >= F.greatest("size", "l_size") * percent)
-    pairs = (right.join(left, (right["gram"] == left["gram"]) & order_once & hopeful)
+    apart = (F.col("component") != F.col("l_component")) & alike("size", "l_size")
+    pairs = (right.join(left, (right["gram"] == left["gram"]) & apart & hopeful)
              .select(F.least("id", "l_id").alias("a"), F.greatest("id", "l_id").alias("b"), both.alias("both")).distinct())
-    second = _write(_links(pairs, sets, percent), f"{base}/other-links")
+    second = stored(_links(pairs, sets, percent), f"{base}/other-links")
 
     joined = connected_components(nodes, first.unionByName(second), "a", "b")
     named = classes.select("sig", "size", "id").join(joined, "id", "left").select(
