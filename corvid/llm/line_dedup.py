@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvid.llm.tables import sent_if_small, stored
+from corvid.session import work_path
+
 WINDOW = 2
 DIVISOR = 2
 LONG_LINE = 50
@@ -41,28 +44,44 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+def chunk_text(unit: Column) -> Column:
+    """Lines ``unit.first`` to ``unit.last`` of the column ``lines``, as they stand in the text."""
+    return F.array_join(F.slice("lines", unit["first"], unit["last"] - unit["first"] + 1), "\n")
+
+
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) with repeated passages taken out of ``text``; columns
     ``n_lines`` and ``n_removed_lines`` are added (or replaced)."""
+    base = work_path(docs.sparkSession, "line-dedup")
     key = F.xxhash64("doc_id", "text").alias("_key")
     lines = docs.where("text is not null").select("doc_id", key, F.split("text", "\n", -1).alias("lines"))
     units = (lines.select("doc_id", "_key", "lines", F.explode(line_units(F.col("lines"))).alias("u"))
-             .select("doc_id", "_key", "u.first", "u.last",
-                     F.array_join(F.slice("lines", F.col("u.first"), F.col("u.last") - F.col("u.first") + 1), "\n").alias("chunk"))
-             .where((F.col("first") == F.col("last")) | F.col("chunk").rlike(r"\S[^\n]*\n\s*\S"))
-             .withColumn("hash", F.xxhash64("chunk")))
-    repeated = units.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = units.join(repeated, "hash")
-    place = F.struct("doc_id", "_key", "first")
-    kept = suspects.groupBy("hash", "chunk").agg(F.min(place).alias("kept"))
-    copies = suspects.join(kept, ["hash", "chunk"]).where(~place.eqNullSafe(F.col("kept")))
-    gone = (copies.select("_key", F.explode(F.sequence("first", "last")).alias("line"))
-            .groupBy("_key").agg(F.collect_set("line").alias("_gone")))
+             .select("doc_id", "_key", "u", chunk_text(F.col("u")).alias("chunk"))
+             .where((F.col("u.first") == F.col("u.last")) | F.col("chunk").rlike(r"\S[^\n]*\n\s*\S"))
+             .select(F.struct("doc_id", "_key", "u.first", "u.last").alias("place"), F.xxhash64("chunk").alias("hash")))
+    units = stored(units, f"{base}/units")
+    kept = units.groupBy("hash").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = stored(units.join(kept, "hash").where(~F.col("place").eqNullSafe(F.col("kept"))), f"{base}/copies")
+
+    # The bytes of copies and of what they repeat, from the few documents that have them.
+    spans = copies.select("hash", "place").unionByName(copies.select("hash", F.col("kept").alias("place")).distinct())
+    wanted = stored(spans.groupBy(F.col("place._key").alias("_key")).agg(F.collect_set(
+        F.struct("hash", "place.first", "place.last")).alias("spans")), f"{base}/spans")
+    chunks = stored(lines.join(sent_if_small(wanted, 200), "_key").dropDuplicates(["_key"])
+                    .select("_key", "lines", F.explode("spans").alias("u"))
+                    .select("u.hash", "_key", "u.first", chunk_text(F.col("u")).alias("chunk")), f"{base}/chunks")
+    originals = (copies.select("hash", F.col("kept._key").alias("_key"), F.col("kept.first").alias("first")).distinct()
+                 .join(chunks, ["hash", "_key", "first"]).select("hash", F.col("chunk").alias("original")))
+    same = (copies.select("hash", F.col("place._key").alias("_key"), F.col("place.first").alias("first"),
+                          F.col("place.last").alias("last")).join(chunks, ["hash", "_key", "first"])
+            .join(originals, "hash").where("chunk = original"))
+    gone = stored(same.select("_key", F.explode(F.sequence("first", "last")).alias("line"))
+                  .groupBy("_key").agg(F.collect_set("line").alias("_gone")), f"{base}/gone")
 
     split = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(1), F.size(split)), F.col("_gone"))
     shorter = F.array_join(F.transform(left, lambda i: F.element_at(split, i)), "\n")
-    return (docs.withColumn("_key", key).join(gone, "_key", "left")
+    return (docs.withColumn("_key", key).join(sent_if_small(gone, 100), "_key", "left")
             .withColumns({"n_lines": F.when(F.col("text").isNotNull(), F.size(split)).otherwise(0),
                           "n_removed_lines": F.coalesce(F.size("_gone"), F.lit(0)),
                           "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(shorter)})
