@@ -28,7 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.llm.tables import sent_if_small, stored
@@ -159,6 +159,13 @@ def _shared(rows: DataFrame, who: str) -> DataFrame:
             .where("lowest < highest"))
 
 
+def _hopeful(both: Column, percent: int) -> Column:
+    """Whether sets with sketches s0.. and l_s0.. can be similar: at ``percent`` similarity they
+    differ in at most (100 - percent) / (100 + percent) of their summed sizes."""
+    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"l_s{i}"))) for i in range(SKETCH)), F.lit(0))
+    return differing * (100 + percent) <= both * (100 - percent)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, both: sum of the sizes) that are similar enough."""
     left = sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("ga"))
@@ -207,12 +214,18 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     pairs = (met.where((F.col("id") != F.col("hub")) & alike("size", "hub_size"))
              .select(F.col("id").alias("a"), F.col("hub").alias("b"), (F.col("size") + F.col("hub_size")).alias("both")).distinct())
+    sketches = stored(classes.drop("sig", "size").join(sent_if_small(taking_part, 8), F.col("id") == F.col("doc_id"), "left_semi"),
+                      f"{base}/sketches")
+    for side, mark in (("a", "l_"), ("b", "")):
+        named = sketches.select(F.col("id").alias(side), *(F.col(f"s{i}").alias(f"{mark}s{i}") for i in range(SKETCH)))
+        pairs = pairs.join(sent_if_small(named, 8 * (SKETCH + 1)), side)
+    pairs = pairs.where(_hopeful(F.col("both"), percent)).select("a", "b", "both")
     first = stored(_links(pairs, sets, percent), f"{base}/hub-links")
     nodes = taking_part.select(F.col("doc_id").alias("id"))
     groups = stored(connected_components(nodes, first, "a", "b"), f"{base}/groups")
 
     # What the hubs left apart: classes outside the hub's group, against all others they met.
-    known = stored(groups.join(classes.drop("sig", "size"), "id"), f"{base}/sketches")
+    known = stored(groups.join(sketches, "id"), f"{base}/known")
     main = groups.select(F.col("id").alias("hub"), F.col("component").alias("main"))
     grouped = met.select("gram", "id", "size", "hub").join(sent_if_small(known, 8 * (SKETCH + 2)), "id")
     left = grouped.join(sent_if_small(main, 16), "hub").where("component != main").drop("main", "hub")
@@ -220,12 +233,9 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
         sent_if_small(main, 16), "hub").where("component != main").select("gram").distinct()
     right = grouped.drop("hub").join(open_grams, "gram", "left_semi")
     left = left.select("gram", *(F.col(c).alias(f"l_{c}") for c in left.columns if c != "gram"))
-    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"l_s{i}"))) for i in range(SKETCH)), F.lit(0))
     both = F.col("size") + F.col("l_size")
-    # At ``percent`` similarity the sets differ in at most this share of their summed sizes.
-    hopeful = differing * (100 + percent) <= both * (100 - percent)
     apart = (F.col("component") != F.col("l_component")) & alike("size", "l_size")
-    pairs = (right.join(left, (right["gram"] == left["gram"]) & apart & hopeful)
+    pairs = (right.join(left, (right["gram"] == left["gram"]) & apart & _hopeful(both, percent))
              .select(F.least("id", "l_id").alias("a"), F.greatest("id", "l_id").alias("b"), both.alias("both")).distinct())
     second = stored(_links(pairs, sets, percent), f"{base}/other-links")
 
