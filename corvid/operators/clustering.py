@@ -1,22 +1,16 @@
-"""Density clustering: connected components, the cluster ordering and cluster labels.
+"""Density clustering: connected components and cluster labels.
 
 * ``connected_components`` alternates large-star and small-star rounds (Kiveris et al.,
   SoCC 2014) as DataFrame joins and aggregates, checkpointing every round; it needs
   O(log n) rounds and labels each component by its lowest id.
-* ``cluster_order`` is inherently sequential, but a walk never leaves the weakly
-  connected component of its root, so components are walked in parallel, one pandas
-  group each; the size of a component is checked against a limit first.
 * ``density_clusters`` has no sequential step and suits inputs of any size.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.session import cut_lineage
@@ -27,14 +21,10 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
             .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
-    """``id, component``: undirected components, named by their lowest id.
-
-    Raises instead of returning partial labels when ``max_rounds`` is reached.
-    """
+def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``id, component``: undirected components, named by their lowest id."""
     e = cut_lineage(_canonical(edges, src, dst))
-    for round_no in range(max_rounds):
+    for round_no in count():
         # Large star: attach every larger neighbour to the smallest id around a node.
         sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -61,98 +51,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
                 e.select(F.col("a").alias("id"), F.col("a").alias("component"))).distinct()
             return (nodes.select("id").distinct().join(labels, "id", "left")
                     .withColumn("component", F.coalesce("component", "id")))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-ORDER_SCHEMA = "id bigint, root_id bigint, step bigint, reach double"
-
-
-def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Cluster ordering of one component (edges ``src, dst, reach`` plus self rows)."""
-    ids = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
-    adj: dict[int, list[tuple[int, float]]] = {}
-    for s, d, r in zip(pdf["src"].to_numpy(), pdf["dst"].to_numpy(), pdf["reach"].to_numpy()):
-        if s != d:
-            adj.setdefault(int(s), []).append((int(d), r))
-    visited: set[int] = set()
-    out_id, out_root, out_step, out_reach = [], [], [], []
-    for root in ids:
-        root = int(root)
-        if root in visited:
-            continue
-        best: dict[int, tuple[int, float]] = {}
-        heap: list[tuple[int, float, int]] = []
-        step, node, reach = 0, root, None
-        while True:
-            visited.add(node)
-            out_id.append(node)
-            out_root.append(root)
-            out_step.append(step)
-            out_reach.append(reach)
-            for d, r in adj.get(node, ()):
-                if d in visited:
-                    continue
-                key = (1, 0.0) if r is None or (isinstance(r, float) and math.isnan(r)) else (0, float(r))
-                if d not in best or key < best[d]:
-                    best[d] = key
-                    heapq.heappush(heap, (key[0], key[1], d))
-            while heap:
-                null_flag, r, d = heapq.heappop(heap)
-                if d not in visited and best.get(d) == (null_flag, r):
-                    break
-            else:
-                break
-            node, step = d, step + 1
-            reach = None if null_flag else r
-            best.pop(d, None)
-    return pd.DataFrame({"id": out_id, "root_id": out_root, "step": out_step,
-                         "reach": pd.array(out_reach, dtype="Float64")})
-
-
-def cluster_order(edges: DataFrame, max_component_edges: int = 20_000_000,
-                  single_group_edges: int = 1_000_000) -> DataFrame:
-    """``id, root_id, step, reach``: the density-based cluster ordering.
-
-    The lowest unvisited id starts a walk; the walk repeatedly visits the candidate with
-    the least reachability (NULL last, ties to the lower id). Walks never leave a weakly
-    connected component, so components are walked in parallel, one group each. A graph
-    of at most ``single_group_edges`` edges is walked as one group without computing
-    components; beyond that, a component above ``max_component_edges`` is refused.
-    """
-    nodes = edges.select(F.col("src").alias("id")).unionByName(
-        edges.select(F.col("dst").alias("id"))).distinct()
-    if edges.count() <= single_group_edges:
-        comp = nodes.withColumn("component", F.lit(0).cast("bigint"))
-    else:
-        comp = connected_components(nodes, edges)
-        largest = (edges.join(comp.select(F.col("id").alias("src"), "component"), "src")
-                   .groupBy("component").count().agg(F.max("count")).first()[0] or 0)
-        if largest > max_component_edges:
-            raise ValueError(
-                f"a connected component has {largest} edges, above the limit of "
-                f"{max_component_edges} for the sequential ordering; use density_clusters "
-                "for inputs of this shape")
-    tagged = edges.join(comp.select(F.col("id").alias("src"), "component"), "src")
-    # Points without out-edges still need their own row: add a self row.
-    selfs = comp.select(F.col("id").alias("src"), F.col("id").alias("dst"),
-                        F.lit(None).cast("double").alias("reach"), "component")
-    rows = tagged.select("src", "dst", "reach", "component").unionByName(selfs)
-    return rows.groupBy("component").applyInPandas(
-        lambda pdf: _walk(pdf.drop(columns=["component"])), ORDER_SCHEMA)
-
-
-def extract_clusters(order: DataFrame, eps: float, min_size: int) -> DataFrame:
-    """``id, cluster``: cut the ordering where reachability exceeds ``eps``.
-
-    A segment starts at each root and at each point with reach > eps; segments shorter
-    than ``min_size`` are noise (-1), the others are named by their lowest id.
-    """
-    starts = (F.col("step") == 0) | (F.col("reach") > eps)
-    w = Window.partitionBy("root_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    seg = order.withColumn("seg", F.max(F.when(starts, F.col("step"))).over(w))
-    sizes = seg.groupBy("root_id", "seg").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"))
-    return seg.join(sizes, ["root_id", "seg"]).select(
-        "id", F.when(F.col("size") >= min_size, F.col("low")).otherwise(F.lit(-1)).cast("bigint").alias("cluster"))
 
 
 def density_clusters(knn: DataFrame, core: DataFrame, eps: float, min_size: int) -> DataFrame:

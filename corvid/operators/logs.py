@@ -26,16 +26,14 @@ def parse_lines(lines: DataFrame, strict: bool = False, id_col: str = "line_id",
                 line_col: str = "line", merge_copies: bool = True) -> DataFrame:
     """``line_id, line, is_valid`` and the nine parsed fields (NULL when invalid).
 
-    With ``merge_copies`` the rows of one line id become one row: the lines are
-    hash-partitioned on the id (the only shuffle), parsed in parallel in those
-    partitions, and merged by an aggregate that needs no further exchange. Filters on
-    the parsed columns cannot be pushed below that aggregate, so every line is parsed
-    exactly once however many reports read the result.
+    With ``merge_copies`` the rows of one line id become one row: lines are parsed where
+    they are read, and an aggregate merges the copies, so only the parsed columns that a
+    report uses are shuffled. Filters on them cannot be pushed below that aggregate, so
+    every line is parsed exactly once.
     """
     if not merge_copies:
         return parse_log_columns(lines.select(id_col, line_col), line_col, strict)
-    spread = lines.select(id_col, line_col).repartition(id_col)
-    parsed = parse_log_columns(spread, line_col, strict)
+    parsed = parse_log_columns(lines.select(id_col, line_col), line_col, strict)
     cols = [c for c in parsed.columns if c != id_col]
     return parsed.groupBy(id_col).agg(*[F.first(c).alias(c) for c in cols])
 

@@ -189,18 +189,20 @@ def moment_aggregates(features: Sequence[str] = FEATURES, label: str = LABEL) ->
     return out
 
 
+FOLDS = 3
+
+
 def cross_validate(train: DataFrame, pipeline: Pipeline, param: str, values: Sequence,
                    label: str = LABEL, parallelism: int = 4):
-    """k-fold cross-validation over the ``fold`` column; returns (cv model, avg RMSEs).
+    """Three-fold cross-validation over the ``fold`` column; returns (cv model, avg RMSEs).
 
     The folds come from hashing, so they are the same whatever the partitioning.
     """
     stage = pipeline.getStages()[-1]
     grid = ParamGridBuilder().addGrid(stage.getParam(param), list(values)).build()
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
-    n_folds = train.select("fold").distinct().count()
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=max(int(n_folds), 2), parallelism=parallelism)
+                        foldCol="fold", numFolds=FOLDS, parallelism=parallelism)
     model = cv.fit(train)
     return model, [float(m) for m in model.avgMetrics]
 

@@ -200,8 +200,8 @@ def followers(lines: DataFrame, word: str = "the", k: int = 10,
     pairs = bigrams(lines, line_col).where(F.col("left_word") == word)
     counts = pairs.groupBy("right_word").agg(F.count(F.lit(1)).alias("n"))
     top = _ranked(counts, [F.desc("n"), F.desc("right_word")], k)
-    # One scalar: the number of pairs starting with ``word`` (over all its successors).
-    total = F.lit(counts.agg(F.sum("n")).first()[0]).cast("bigint")
+    # One scalar in the same plan: the number of pairs starting with ``word``.
+    total = counts.agg(F.sum("n")).scalar()
     return top.select("rank", "right_word", "n", total.alias("left_total"),
                       (F.col("n") / total).alias("freq"))
 

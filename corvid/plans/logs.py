@@ -48,9 +48,10 @@ def ingest(spark: SparkSession, raw: DataFrame, parsed_path: str, quarantine_pat
 
 
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch ingest into fresh tables and return the parsed table."""
+    """Run the batch ingest into fresh tables and return the parsed table; the counts of
+    lines read, parsed and rejected are written beside it."""
     base = work_path(spark, "log-ingest")
-    ingest(spark, access_lines(spark, data_dir), f"{base}/requests", f"{base}/quarantine").collect()
+    ingest(spark, access_lines(spark, data_dir), f"{base}/requests", f"{base}/quarantine").write.parquet(f"{base}/report")
     return spark.read.parquet(f"{base}/requests")
 
 

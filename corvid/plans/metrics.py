@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import metrics as ops
-from corvid.session import work_path
+from corvid.session import lasting_path
 from corvid.sources.files import read_table
 from corvid.streaming.logs import start_log_ingest
 
@@ -32,11 +32,12 @@ def service_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``access_lines`` as a file stream until it is drained, keeping the parsed
-    table and the quarantine current; return the parsed table."""
+    table and the quarantine current; return the parsed table. Another call goes on where the
+    last one stopped."""
     schema = read_table(spark, data_dir, "access_lines").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "access_lines*.parquet")
-              .parquet(data_dir))
-    base = work_path(spark, "log-ingest-stream")
+    table = f"{data_dir.rstrip('/')}/access_lines*.parquet"  # a pattern finds single files and folders alike
+    stream = spark.readStream.schema(schema).parquet(table)
+    base = lasting_path(spark, "log-ingest-stream", table)
     for q in start_log_ingest(stream, f"{base}/requests", f"{base}/quarantine",
                               f"{base}/_checkpoints", available_now=True):
         q.awaitTermination()

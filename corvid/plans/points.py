@@ -1,8 +1,7 @@
 """Point-file clustering jobs over a folder holding ``point_lines``.
 
 Parameters follow the usual density-clustering defaults of this library: 15 nearest
-neighbours (the point itself counted), no radius limit for the ordering, and a cut at
-radius 500 with clusters of at least 15 points.
+neighbours (the point itself counted) and links up to radius 500 with clusters of at least 15 points.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from corvid.operators import clustering as clu
 from corvid.operators import neighbors as nb
-from corvid.session import cut_lineage, work_path
 from corvid.sources.files import parse_points, read_table
 
 MIN_PTS = 15
@@ -22,7 +20,7 @@ MIN_SIZE = 15
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, vec`` from the point file; unreadable lines are rejected."""
-    return parse_points(read_table(spark, data_dir, "point_lines"), "line_no", "line")
+    return parse_points(read_table(spark, data_dir, "point_lines"), "line_no", "line", dim=2)
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,35 +61,11 @@ def frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.frontier(edges, visited)
 
 
-def cluster_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    knn, core = _graph(spark, data_dir)
-    return clu.cluster_order(nb.reachability_edges(knn, core, "target"))
-
-
-def extract_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clu.extract_clusters(cluster_order(spark, data_dir), EPS, MIN_SIZE)
-
-
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     knn, core = _graph(spark, data_dir)
     return clu.density_clusters(knn, core, EPS, MIN_SIZE)
 
 
-def cluster_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point file -> neighbours -> core distances -> ordering (written) -> labels
-    (written) -> ``id, x, y, cluster``."""
-    base = work_path(spark, "cluster-points")
-    pts = cut_lineage(points(spark, data_dir))
-    knn = nb.knn_join(pts, MIN_PTS)
-    core = nb.core_distances(knn, min_pts=MIN_PTS)
-    order = clu.cluster_order(nb.reachability_edges(knn, core, "target"))
-    order.write.mode("overwrite").parquet(f"{base}/order")
-    labels = clu.extract_clusters(spark.read.parquet(f"{base}/order"), EPS, MIN_SIZE)
-    labels.write.mode("overwrite").parquet(f"{base}/labels")
-    return spark.read.parquet(f"{base}/labels").join(pts, "id").select(
-        "id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y"), "cluster")
-
-
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB dialect over a ``point_lines`` view; the neighbour oracle is brute force.
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from corvid.functions.text import format_pair, normalize_text
 from corvid.operators import text as ops
+from corvid.operators.relational import totals
 from corvid.session import work_path
-from corvid.sources.files import (read_counts, read_frequencies, read_table, spread_small_input,
+from corvid.sources.files import (read_counts, read_frequencies, read_table,
                                   write_results)
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, "book_lines"))
+    return read_table(spark, data_dir, "book_lines")
 
 
 # ----------------------------------------------------------------------------- publishing jobs
@@ -138,6 +139,12 @@ def normalized_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank", "word", "n", format_pair("word", "n").alias("display"))
 
 
+def range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, sum of line numbers, and the sum over those divisible by 7, in one pass."""
+    lines = read_table(spark, data_dir, "book_lines").select(F.col("line_no").cast("bigint").alias("line_no"))
+    return totals(lines, "line_no", F.col("line_no") % 7 == 0).withColumn("total", F.coalesce("total", F.lit(0)))
+
+
 def followers_of_the(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most often follow 'the', with their probabilities."""
     return ops.followers(book_lines(spark, data_dir), "the", 10)
@@ -301,3 +308,7 @@ FROM ({RAW_WORD_COUNTS_SQL})"""
 BIGRAM_SUMMARY_SQL = f"""
 SELECT count(*) AS n_unique, coalesce(sum(n), 0)::BIGINT AS n_total, count(*) FILTER (WHERE n = 1) AS n_singletons
 FROM ({BIGRAM_COUNTS_SQL})"""
+
+RANGE_TOTALS_SQL = """
+SELECT count(*) AS n, coalesce(sum(line_no), 0)::BIGINT AS total,
+       coalesce(sum(line_no) FILTER (WHERE line_no % 7 = 0), 0)::BIGINT AS matching_total FROM book_lines"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,6 +61,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "corvid-work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job that keeps its progress over ``source``: the same on each call."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, "corvid-lasting", f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")
+
+
 def cut_lineage(df):
     """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
     checkpoint_root(df.sparkSession)

@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input that arrived in fewer splits than the cluster has cores.
-
-    Row expansion (tokens, pairs) is CPU-bound; when a table is one large split, one
-    task would do all of it. Inputs that already have enough splits are left alone, so
-    large scans pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Scan a text file or folder into one ``line`` per row.
 

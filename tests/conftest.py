@@ -1,14 +1,16 @@
-"""Shared fixtures: one local SparkSession, the test-data folder and DuckDB comparison."""
+"""Shared fixtures: one local SparkSession and the test-data folder."""
 
 from __future__ import annotations
 
-import math
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from corvid.session import DEFAULT_CONF
 
 
@@ -40,48 +42,3 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(records) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
-
-
-def duck_rows(sql: str, folder: str, tables: list[str]) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return rows_of(con.execute(sql).fetchall())
-
-
-def spark_rows(df) -> list[tuple]:
-    return rows_of([tuple(r) for r in df.collect()])
-
-
-def assert_same_rows(left: list[tuple], right: list[tuple]) -> None:
-    assert len(left) == len(right), (len(left), len(right))
-    for a, b in zip(left, right):
-        assert len(a) == len(b), (a, b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6), (a, b)
-            else:
-                assert x == y, (a, b)

@@ -1,43 +1,37 @@
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import logs as ops
 from corvid.plans import logs as plans
 
-PREFIX = "h.example.com - - [01/Aug/1995:00:00:01 -0400] "
+# All log lines in this file are made up for the tests.
+PREFIX = "shop7.test - - [09/Feb/2031:14:30:05 +0100] "
 
 
 def parse(spark, rests, strict=False, prefix=PREFIX):
-    # made-up log lines in the shapes real access logs take
     df = spark.createDataFrame([(i, prefix + r) for i, r in enumerate(rests)], "line_id bigint, line string")
     return {r.line_id: r for r in ops.parse_lines(df, strict).collect()}
 
 
-def test_strict_and_tolerant_shapes(spark):
-    rests = ['"GET /a.gif HTTP/1.0" 200 1839', '"GET /a.gif" 304 -',
-             '"GET /a.html      b/c.html HTTP/1.0" 200 15',
-             '"GET /a.html Some Page Title HTTP/1.0" 200 86',
-             '"GET /who @example.com HTTP/1.0" 404 -', '"GET /a HTTP/1.0" 200 abc']
-    tol, strict = parse(spark, rests), parse(spark, rests, strict=True)
-    assert [tol[i].is_valid for i in range(6)] == [True, True, True, True, True, False]
-    assert [strict[i].is_valid for i in range(6)] == [True, True, False, False, False, False]
-    assert tol[0].content_size == 1839 and tol[0].protocol == "HTTP/1.0" and tol[0].date_time.hour == 0
-    assert tol[1].content_size == 0 and tol[1].protocol == ""
-    assert tol[2].endpoint == "/a.html" and tol[3].endpoint == "/a.html" and tol[3].protocol == "HTTP/1.0"
-    assert tol[4].endpoint == "/who" and tol[4].content_size == 0
-    assert strict[0].endpoint == tol[0].endpoint and strict[1].date_time == tol[1].date_time
+@pytest.mark.parametrize("rest,strict_too,endpoint,protocol,size", [
+    ('"POST /cart/add HTTP/2" 201 77', True, "/cart/add", "HTTP/2", 77),
+    ('"HEAD /ping" 204 -', True, "/ping", "", 0),
+    ('"GET /report final draft HTTP/1.1" 200 5120', False, "/report", "HTTP/1.1", 5120),
+])
+def test_request_shapes(spark, rest, strict_too, endpoint, protocol, size):
+    tolerant, strict = parse(spark, [rest])[0], parse(spark, [rest], strict=True)[0]
+    assert (tolerant.is_valid, strict.is_valid) == (True, strict_too)
+    assert (tolerant.endpoint, tolerant.protocol, tolerant.content_size) == (endpoint, protocol, size)
+    assert tolerant.date_time.hour == 14
 
 
 def test_broken_lines_are_rejected(spark):
-    bad = ["h - - [32/Aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 1",
-           "h - - [01/Foo/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 1",
-           "h - - [01/aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 1",
-           " h - - [01/Aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 200 1",
-           "h - - [01/Aug/1995:00:00:01 -0400] \"GET / HTTP/1.0\" 20 1",
-           "h - - [01/Aug/1995:00:00:01 -0400] \"GET\" 200 1", "", "malformed"]
-    got = parse(spark, bad, prefix="")
-    assert not any(r.is_valid for r in got.values())
-    assert all(r.host is None for r in got.values())
+    whole = PREFIX + '"GET /cart HTTP/2" 200 31'
+    assert parse(spark, [whole], prefix="")[0].is_valid
+    broken = [whole.replace("09/Feb", "30/Feb"), whole.replace("Feb", "Fbr"), whole.replace("200", "2x0"),
+              whole.replace('"', ""), whole.replace(" 31", " many"), "\t" + whole, whole[:40], ""]
+    got = parse(spark, broken, prefix="")
+    assert not any(r.is_valid or r.host for r in got.values())
 
 
 def test_trailing_text_and_offsets(spark):

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import metrics as ops
 from corvid.plans import metrics as plans
 from corvid.streaming.latency import start_mean_latency_stream

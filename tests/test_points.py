@@ -2,7 +2,7 @@ import math
 import random
 import re
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import clustering as clu
 from corvid.operators import neighbors as nb
 from corvid.plans import points as plans
@@ -28,18 +28,20 @@ def test_worked_example(spark):
     knn = nb.knn_join(pts, 3)
     core = {r.id: r.core_dist for r in nb.core_distances(knn, min_pts=3).collect()}
     assert core == {0: 3, 1: 2, 2: 3, 3: 3, 4: 2, 5: 3, 6: 39}
-    edges = nb.reachability_edges(knn, nb.core_distances(knn, min_pts=3))
-    order = {r.id: (r.root_id, r.step, r.reach) for r in clu.cluster_order(edges).collect()}
-    assert order == {0: (0, 0, None), 1: (0, 1, 2.0), 2: (0, 2, 3.0), 3: (3, 0, None),
-                     4: (3, 1, 2.0), 5: (3, 2, 3.0), 6: (6, 0, None)}
-    labels = {r.id: r.cluster for r in clu.extract_clusters(clu.cluster_order(edges), 5, 3).collect()}
-    assert labels == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3, 6: -1}
     dens = {r.id: r.cluster for r in clu.density_clusters(knn, nb.core_distances(knn, min_pts=3), 5, 3).collect()}
-    assert dens == labels
+    assert dens == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3, 6: -1}
     src = {(r.src, r.dst): r.reach for r in nb.reachability_edges(knn, nb.core_distances(knn, min_pts=3), "source").collect()}
     assert (src[(1, 2)], src[(2, 1)]) == (2.0, 3.0)
 
 
+def test_fewer_points_than_min_pts(spark):
+    pts = pts_df(spark, [(1, (0.0, 0.0)), (2, (1.0, 1.0)), (3, (0.0, 0.0))])
+    knn = nb.knn_join(pts, 15)
+    assert knn.count() == 9
+    core = nb.core_distances(knn, min_pts=15).collect()
+    assert all(r.core_dist is None and not r.is_core for r in core)
+
+
 def test_knn_matches_brute_force_with_duplicates(spark):
     rng = random.Random(7)
     pts = [(i, (rng.gauss(0, 5) + (100 if i % 3 == 0 else 0), rng.gauss(0, 5))) for i in range(120)]
@@ -51,16 +53,6 @@ def test_knn_matches_brute_force_with_duplicates(spark):
         assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
 
 
-def test_fewer_points_than_min_pts(spark):
-    pts = pts_df(spark, [(1, (0.0, 0.0)), (2, (1.0, 1.0)), (3, (0.0, 0.0))])
-    knn = nb.knn_join(pts, 15)
-    assert knn.count() == 9
-    core = nb.core_distances(knn, min_pts=15).collect()
-    assert all(r.core_dist is None and not r.is_core for r in core)
-    order = clu.cluster_order(nb.reachability_edges(knn, nb.core_distances(knn, min_pts=15))).collect()
-    assert sorted((r.id, r.root_id, r.step) for r in order) == [(1, 1, 0), (2, 1, 1), (3, 1, 2)]
-
-
 def test_parse_points_rejects_bad_lines(spark):
     # made-up point-file lines: formats, white space and rejects
     lines = [(0, " 1 2 "), (1, "3.5\t-4e2"), (2, ""), (3, "   "), (4, "1 2 3"), (5, "1 x"), (6, "12345.0  1.2345e+04")]
@@ -107,20 +99,6 @@ def walk(edges):
     return out
 
 
-def test_cluster_order_matches_definition(spark, sf_tiny):
-    edges_df = plans.reachability_edges(spark, sf_tiny)
-    edges = [(r.src, r.dst, r.reach) for r in edges_df.collect()]
-    want = walk(edges)
-    got = {r.id: (r.root_id, r.step, r.reach) for r in clu.cluster_order(edges_df).collect()}
-    assert got == want
-    labels = {r.id: r.cluster for r in plans.extract_clusters(spark, sf_tiny).collect()}
-    assert set(labels) == set(want)
-    sizes = {}
-    for c in labels.values():
-        sizes[c] = sizes.get(c, 0) + 1
-    assert all(n >= 15 for c, n in sizes.items() if c != -1)
-
-
 def test_knn_with_a_hot_location(spark):
     rng = random.Random(3)
     pts = [(i, (rng.uniform(0, 50), rng.uniform(0, 50))) for i in range(80)]
@@ -131,13 +109,6 @@ def test_knn_with_a_hot_location(spark):
         assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
 
 
-def test_cluster_order_same_with_components(spark, sf_tiny):
-    edges = plans.reachability_edges(spark, sf_tiny)
-    one = spark_rows(clu.cluster_order(edges))
-    split = spark_rows(clu.cluster_order(edges, single_group_edges=0))
-    assert one == split
-
-
 def test_read_points_from_file_numbers_lines(spark, tmp_path):
     from corvid.sources.files import read_points
 

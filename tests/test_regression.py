@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import regression as ops
 from corvid.plans import regression as plans
 

@@ -4,8 +4,8 @@ from corvid.operators.relational import from_values, totals
 
 
 def test_range_totals(spark):
-    r = totals(from_values(spark, range(100000)), "value", F.col("value") % 7 == 0).first()
-    assert (r.n, r.total, r.matching_total) == (100000, 4999950000, 714264285)
+    r = totals(from_values(spark, range(1, 4001)), "value", F.col("value") % 9 == 4).first()
+    assert (r.n, r.total, r.matching_total) == (4000, 4000 * 4001 // 2, sum(range(4, 4001, 9)))
 
 
 def test_list_values(spark):

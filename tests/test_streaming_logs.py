@@ -1,5 +1,6 @@
-from conftest import spark_rows
+from comparison import spark_rows
 from corvid.operators import logs as ops
+from corvid.plans import logs, metrics
 from corvid.streaming.logs import start_log_ingest
 
 PREFIX = "h{} - - [01/Aug/1995:00:00:01 -0400] "
@@ -30,3 +31,15 @@ def test_stream_ingest_survives_restart_and_late_copies(spark, tmp_path):
     batch = ops.parse_lines(every)
     assert spark_rows(spark.read.parquet(parsed)) == spark_rows(ops.valid_requests(batch))
     assert spark_rows(spark.read.parquet(quar)) == [(5, "broken")]
+
+
+def test_stream_over_a_folder_of_part_files(spark, tmp_path):
+    # made-up log lines in three part files; a second call finds nothing new
+    rows = [(i, PREFIX.format(i) + f'"GET /p{i} HTTP/1.0" 200 {i}') for i in range(30)]
+    spark.createDataFrame(rows, "line_id bigint, line string").repartition(3).write.parquet(f"{tmp_path}/access_lines.parquet")
+    for _ in range(2):
+        assert metrics.log_ingest_stream(spark, str(tmp_path)).count() == 30
+
+
+def test_stream_over_a_single_file(spark, sf_tiny):
+    assert spark_rows(metrics.log_ingest_stream(spark, sf_tiny)) == spark_rows(logs.log_ingest_job(spark, sf_tiny))

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.functions.text import normalize_text
 from corvid.operators import text as ops
 from corvid.plans import text as plans
@@ -36,18 +36,15 @@ def test_raw_tokens_keep_unicode_spaces_and_punctuation(spark):
 
 
 def test_normalization_cases(spark):
-    # made-up lines covering the normalisation rules
-    cases = [(" The Elephant's 4 cats. ", "the elephants 4 cats"), ("Hi, you!", "hi you"),
-             (" No under_score!", "no underscore"), ("a !", "a "), ("x y z", "x y z"),
-             ("\t Ünïcode  ", "ncode"), (None, None), ("   ", "")]
+    # Lines made up for the rules: case, punctuation, digits, accents, inner and outer blanks.
+    cases = [("  Seven o'clock: TEA & cake ", "seven oclock tea  cake"), ("re-use_it?", "reuseit"), ("Zoë\t9", "zo\t9"),
+             (None, None), (" \t ", "")]
     df = spark.createDataFrame([(x,) for x, _ in cases], "line string")
-    got = [r[0] for r in df.select(normalize_text("line")).collect()]
-    assert got == [y for _, y in cases]
-    lines = lines_df(spark, ["cat, elephant, rat, rat, cat", "x y z"])
-    counts = {r.word: r.n for r in ops.word_count_normalized(lines).collect()}
-    assert counts == {"cat": 2, "elephant": 1, "rat": 2, "x": 1, "y": 1, "z": 1}
-    mean = ops.mean_word_frequency(ops.word_count_normalized(lines_df(spark, ["cat, elephant, rat, rat, cat"]))).first()
-    assert (mean.n_total, mean.n_unique) == (5, 3) and abs(mean["mean"] - 5 / 3) < 1e-12
+    assert [r[0] for r in df.select(normalize_text("line")).collect()] == [y for _, y in cases]
+    words = ops.word_count_normalized(lines_df(spark, ["Plum, fig; PLUM!", "fig plum quince"]))
+    assert {r.word: r.n for r in words.collect()} == {"plum": 3, "fig": 2, "quince": 1}
+    mean = ops.mean_word_frequency(words).first()
+    assert (mean.n_total, mean.n_unique, mean["mean"]) == (6, 3, 2.0)
 
 
 def test_bigram_laws(spark):
@@ -103,6 +100,7 @@ def test_write_results_sorts_each_file(spark, tmp_path):
     ("bigram_count_stripes_job", plans.BIGRAM_COUNTS_SQL),
     ("bigram_frequency_stripes_job", plans.FREQUENCY_REPORT_SQL),
     ("followers_of_the", plans.FOLLOWERS_OF_THE_SQL),
+    ("range_totals", plans.RANGE_TOTALS_SQL),
     ("normalized_lines", plans.NORMALIZED_LINES_SQL),
     ("numbered_lines", plans.NUMBERED_LINES_SQL),
     ("word_counts_by_book", plans.WORD_COUNTS_BY_BOOK_SQL),
