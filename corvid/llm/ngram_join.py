@@ -12,7 +12,7 @@ Documents with equal sets are one class and take part once. Links are wanted for
 not as a list of all pairs, so the classes that meet on an n-gram are first compared with
 one hub, the one with most frequent n-grams (in a family of near copies, the text they come
 from). Only classes that the hub doesn't connect are compared with the others, and a
-512-bit parity sketch, whose differing bits never exceed the sets' difference, drops the
+parity sketch, whose differing bits never exceed the sets' difference, drops the
 hopeless pairs within the join. No link between different components is lost.
 
 Words are runs of anything but ASCII white space, with A-Z lowered. Texts with fewer words
@@ -24,6 +24,7 @@ doc_id are one document in the links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -39,7 +40,8 @@ from corvid.session import work_path
 LENGTH = 5
 PERCENT = 75
 FRAGMENTS = 8
-SKETCH = 8  # 64-bit words
+SKETCH = 32  # 64-bit words
+FOLDED = 8  # of a sketch as it stands beside n-grams
 
 #: An n-gram is frequent if more than one in so many documents has it. At most this number
 #: times the mean set size can be frequent, which bounds what tasks are sent.
@@ -159,18 +161,26 @@ def _shared(rows: DataFrame, who: str) -> DataFrame:
             .where("lowest < highest"))
 
 
-def _hopeful(both: Column, percent: int) -> Column:
+def _hopeful(both: Column, percent: int, words: int = SKETCH) -> Column:
     """Whether sets with sketches s0.. and l_s0.. can be similar: at ``percent`` similarity they
     differ in at most (100 - percent) / (100 + percent) of their summed sizes."""
-    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"l_s{i}"))) for i in range(SKETCH)), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"l_s{i}"))) for i in range(words)), F.lit(0))
     return differing * (100 + percent) <= both * (100 - percent)
 
 
+def _hopeful_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    for side, mark in (("a", "l_"), ("b", "")):
+        named = sketches.select(F.col("id").alias(side), *(F.col(f"s{i}").alias(f"{mark}s{i}") for i in range(SKETCH)))
+        pairs = pairs.join(sent_if_small(named, 8 * (SKETCH + 1)), side)
+    return pairs.where(_hopeful(F.col("both"), percent)).select("a", "b", "both")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, both: sum of the sizes) that are similar enough."""
-    left = sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("ga"))
-    right = sets.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("gb"))
-    overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
+    pairs = sent_if_small(pairs, 24)  # then only the sets of pairs are moved
+    left = sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("ga")).join(pairs, "a")
+    right = sets.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("gb")).join(pairs.drop("both"), "b")
+    overlap = (left.join(right, ["a", "b", "fragment"])
                .select("a", "b", "both", "fragment", F.size(F.array_intersect("ga", "gb")).alias("part"))
                .groupBy("a", "b", "both", "fragment").agg(F.max("part").alias("part"))  # rows may repeat an id
                .groupBy("a", "b", "both").agg(F.sum("part").alias("overlap")))
@@ -216,18 +226,16 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
              .select(F.col("id").alias("a"), F.col("hub").alias("b"), (F.col("size") + F.col("hub_size")).alias("both")).distinct())
     sketches = stored(classes.drop("sig", "size").join(sent_if_small(taking_part, 8), F.col("id") == F.col("doc_id"), "left_semi"),
                       f"{base}/sketches")
-    for side, mark in (("a", "l_"), ("b", "")):
-        named = sketches.select(F.col("id").alias(side), *(F.col(f"s{i}").alias(f"{mark}s{i}") for i in range(SKETCH)))
-        pairs = pairs.join(sent_if_small(named, 8 * (SKETCH + 1)), side)
-    pairs = pairs.where(_hopeful(F.col("both"), percent)).select("a", "b", "both")
+    pairs = stored(_hopeful_pairs(pairs, sketches, percent), f"{base}/hub-pairs")
     first = stored(_links(pairs, sets, percent), f"{base}/hub-links")
     nodes = taking_part.select(F.col("doc_id").alias("id"))
     groups = stored(connected_components(nodes, first, "a", "b"), f"{base}/groups")
 
     # What the hubs left apart: classes outside the hub's group, against all others they met.
-    known = stored(groups.join(sketches, "id"), f"{base}/known")
+    fold = (reduce(Column.bitwiseXOR, (F.col(f"s{j}") for j in range(i, SKETCH, FOLDED))).alias(f"s{i}") for i in range(FOLDED))
+    known = stored(groups.join(sketches.select("id", *fold), "id"), f"{base}/known")
     main = groups.select(F.col("id").alias("hub"), F.col("component").alias("main"))
-    grouped = met.select("gram", "id", "size", "hub").join(sent_if_small(known, 8 * (SKETCH + 2)), "id")
+    grouped = met.select("gram", "id", "size", "hub").join(sent_if_small(known, 8 * (FOLDED + 2)), "id")
     left = grouped.join(sent_if_small(main, 16), "hub").where("component != main").drop("main", "hub")
     open_grams = met.select("gram", "id", "hub").join(sent_if_small(groups, 16), "id").join(
         sent_if_small(main, 16), "hub").where("component != main").select("gram").distinct()
@@ -235,8 +243,9 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     left = left.select("gram", *(F.col(c).alias(f"l_{c}") for c in left.columns if c != "gram"))
     both = F.col("size") + F.col("l_size")
     apart = (F.col("component") != F.col("l_component")) & alike("size", "l_size")
-    pairs = (right.join(left, (right["gram"] == left["gram"]) & apart & _hopeful(both, percent))
+    pairs = (right.join(left, (right["gram"] == left["gram"]) & apart & _hopeful(both, percent, FOLDED))
              .select(F.least("id", "l_id").alias("a"), F.greatest("id", "l_id").alias("b"), both.alias("both")).distinct())
+    pairs = stored(_hopeful_pairs(pairs, sketches, percent), f"{base}/other-pairs")
     second = stored(_links(pairs, sets, percent), f"{base}/other-links")
 
     joined = connected_components(nodes, first.unionByName(second), "a", "b")
