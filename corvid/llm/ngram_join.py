@@ -136,7 +136,7 @@ def _prefixes(shared, length: int, percent: int):
 
 
 def _fragments(length: int):
-    """Rows (id, fragment, grams): each set cut at fixed places of the global order."""
+    """Rows (id, fragment, grams, sketch): each set cut at fixed places of the global order."""
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(parts, batches)):
@@ -145,11 +145,14 @@ def _fragments(length: int):
             ends = np.array([np.concatenate([np.searchsorted(s, cuts), [len(s)]]) for s in sets]).reshape(-1, FRAGMENTS)
             base = np.cumsum([0, *map(len, sets)])[:-1]
             offsets = np.append(0, (ends + base[:, None]).ravel())
-            values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+            flat, bounds = np.concatenate([*sets, np.zeros(0, np.uint64)]), offsets.tolist()
+            sketches = np.concatenate([np.zeros(0, np.int64), *(parity_sketch(flat[a:b]) for a, b in zip(bounds, bounds[1:]))])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), FRAGMENTS).astype(np.int64)),
                  pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sets))),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))], ["id", "fragment", "grams"])
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat.view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(offsets)) * SKETCH, pa.int32()), pa.array(sketches))],
+                ["id", "fragment", "grams", "sketch"])
 
     return fragments
 
@@ -175,14 +178,25 @@ def _hopeful_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataF
     return pairs.where(_hopeful(F.col("both"), percent)).select("a", "b", "both")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _meet(pairs: DataFrame, sets: DataFrame, what: str) -> DataFrame:
+    """``pairs`` by fragment, with the column ``what`` of both documents as ``left`` and ``right``."""
+    pairs = sent_if_small(pairs, 24)  # then only what belongs to pairs is moved
+    left = sets.select(F.col("id").alias("a"), "fragment", F.col(what).alias("left")).join(pairs, "a")
+    right = sets.select(F.col("id").alias("b"), "fragment", F.col(what).alias("right")).join(pairs.drop("both"), "b")
+    return left.join(right, ["a", "b", "fragment"])
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Those of ``pairs`` (a, b, both: sum of the sizes) that are similar enough."""
-    pairs = sent_if_small(pairs, 24)  # then only the sets of pairs are moved
-    left = sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("ga")).join(pairs, "a")
-    right = sets.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("gb")).join(pairs.drop("both"), "b")
-    overlap = (left.join(right, ["a", "b", "fragment"])
-               .select("a", "b", "both", "fragment", F.size(F.array_intersect("ga", "gb")).alias("part"))
-               .groupBy("a", "b", "both", "fragment").agg(F.max("part").alias("part"))  # rows may repeat an id
+    by_part = F.sum("part").alias("total")
+    # Sketches of the parts first: they are much smaller than long documents' sets.
+    apart = _meet(pairs, sets, "sketch").select("a", "b", "both", "fragment", F.aggregate(
+        F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x).alias("part"))
+    apart = apart.groupBy("a", "b", "both", "fragment").agg(F.min("part").alias("part")).groupBy("a", "b", "both").agg(by_part)
+    close = stored(apart.where(F.col("total") * (100 + percent) <= F.col("both") * (100 - percent)).drop("total"), path)
+    overlap = _meet(close, sets, "grams").select(
+        "a", "b", "both", "fragment", F.size(F.array_intersect("left", "right")).alias("part"))
+    overlap = (overlap.groupBy("a", "b", "both", "fragment").agg(F.max("part").alias("part"))  # rows may repeat an id
                .groupBy("a", "b", "both").agg(F.sum("part").alias("overlap")))
     return overlap.where(100 * F.col("overlap") >= percent * (F.col("both") - F.col("overlap"))).select("a", "b")
 
@@ -219,7 +233,7 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
 
     taking_part = stored(met.select(F.col("id").alias("doc_id")).distinct(), f"{base}/taking-part")
     sets = stored(texts.join(sent_if_small(taking_part, 8), "doc_id", "left_semi")
-                  .mapInArrow(_fragments(length), "id bigint, fragment int, grams array<bigint>"), f"{base}/sets")
+                  .mapInArrow(_fragments(length), "id bigint, fragment int, grams array<bigint>, sketch array<bigint>"), f"{base}/sets")
 
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     pairs = (met.where((F.col("id") != F.col("hub")) & alike("size", "hub_size"))
@@ -227,7 +241,7 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     sketches = stored(classes.drop("sig", "size").join(sent_if_small(taking_part, 8), F.col("id") == F.col("doc_id"), "left_semi"),
                       f"{base}/sketches")
     pairs = stored(_hopeful_pairs(pairs, sketches, percent), f"{base}/hub-pairs")
-    first = stored(_links(pairs, sets, percent), f"{base}/hub-links")
+    first = stored(_links(pairs, sets, percent, f"{base}/hub-close"), f"{base}/hub-links")
     nodes = taking_part.select(F.col("doc_id").alias("id"))
     groups = stored(connected_components(nodes, first, "a", "b"), f"{base}/groups")
 
@@ -246,7 +260,7 @@ def similar_components(docs: DataFrame, length: int = LENGTH, percent: int = PER
     pairs = (right.join(left, (right["gram"] == left["gram"]) & apart & _hopeful(both, percent, FOLDED))
              .select(F.least("id", "l_id").alias("a"), F.greatest("id", "l_id").alias("b"), both.alias("both")).distinct())
     pairs = stored(_hopeful_pairs(pairs, sketches, percent), f"{base}/other-pairs")
-    second = stored(_links(pairs, sets, percent), f"{base}/other-links")
+    second = stored(_links(pairs, sets, percent, f"{base}/other-close"), f"{base}/other-links")
 
     joined = connected_components(nodes, first.unionByName(second), "a", "b")
     named = classes.select("sig", "size", "id").join(joined, "id", "left").select(
