@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -112,6 +113,11 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    @cached_property
+    def memo(self) -> PieceMemo:
+        """Kept as long as the Python worker keeps the broadcast vocabulary."""
+        return PieceMemo(self)
+
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         at = self.whole.find(piece)
         return (self.ids[at],) if at is not None else self.merge(piece)
@@ -205,7 +211,7 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT):
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo, split = PieceMemo(shared.value), Splitter(pattern)
+        memo, split = shared.value.memo, Splitter(pattern)
         for texts in batches:
             yield encode_texts(texts.to_pylist(), memo, split)
 
