@@ -1,13 +1,13 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, by pairs of neighbouring lines.
 
-A text's lines are hashed, and a rolling hash over the last WINDOW line hashes decides where
-a chunk ends. Boundaries thus depend on the lines around them and not on positions, so a
-passage is cut alike wherever it stands. Chunks whose hash occurs more than once are compared
-byte for byte; the copy with the lowest doc_id (then the earliest) stays, the others go.
+Every line with text forms a pair with the next line that has text, including the blank lines
+between them. Pairs whose hash occurs more than once are compared byte for byte; the copy with
+the lowest doc_id (then the earliest) stays, and the lines of the others go. The pairs of a
+passage overlap, so a repeated run of two or more lines with text goes from its first line to
+its last, whatever stands around it. Each removed line still stands in an earlier place.
 
-A chunk counts if it has at least two lines with text. A line of LONG_LINE words or more is
-a paragraph, and is compared on its own as well. All steps are Spark SQL functions, joins and
-aggregates.
+A line of LONG_LINE words or more is a paragraph, and is compared on its own as well. All
+steps are Spark SQL functions, joins and aggregates.
 
 NULL texts stay NULL, empty ones empty. Rows equal in doc_id and text are treated alike; a
 NULL doc_id comes first in the order.
@@ -21,22 +21,21 @@ from pyspark.sql import functions as F
 from corvid.llm.tables import sent_if_small, stored
 from corvid.session import work_path
 
-WINDOW = 2
-DIVISOR = 2
 LONG_LINE = 50
 
 
-def line_units(lines: Column, window: int = WINDOW, divisor: int = DIVISOR, long_line: int = LONG_LINE) -> Column:
-    """Array of structs ``first, last`` (lines from 1) to compare: chunks and long lines."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    count = F.size(lines)
-    ends = F.filter(F.sequence(F.lit(1), count), lambda i: (i == count) | (F.pmod(
-        F.aggregate(F.slice(hashes, F.greatest(i - (window - 1), F.lit(1)), F.least(i, F.lit(window))),
-                    F.lit(0).cast("long"), lambda rolled, h: F.xxhash64(rolled, h)), F.lit(divisor)) == 0))
-    starts = F.concat(F.array(F.lit(1)), F.transform(ends, lambda i: i + 1))
-    chunks = F.filter(F.arrays_zip(starts.alias("first"), ends.alias("last")), lambda u: u["last"] > u["first"])
-    wide = F.filter(F.sequence(F.lit(1), count), lambda i: _words(F.element_at(lines, i)) >= long_line)
-    return F.concat(chunks, F.transform(wide, lambda i: F.struct(i.alias("first"), i.alias("last"))))
+def line_units(lines: Column, long_line: int = LONG_LINE) -> Column:
+    """Array of structs ``first, last`` (lines from 1) to compare: pairs and long lines."""
+    numbers = F.sequence(F.lit(1), F.size(lines))
+    wide = F.filter(numbers, lambda i: _words(F.element_at(lines, i)) >= long_line)
+    return F.concat(_pairs(F.filter(numbers, lambda i: F.element_at(lines, i).rlike(r"\S"))),
+                    F.transform(wide, lambda i: F.struct(i.alias("first"), i.alias("last"))))
+
+
+def _pairs(numbers: Column) -> Column:
+    """Each number with the next one, as structs ``first, last``."""
+    count = F.greatest(F.size(numbers) - 1, F.lit(0))
+    return F.arrays_zip(F.slice(numbers, 1, count).alias("first"), F.slice(numbers, 2, count).alias("last"))
 
 
 def _words(line: Column) -> Column:
@@ -55,10 +54,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     base = work_path(docs.sparkSession, "line-dedup")
     key = F.xxhash64("doc_id", "text").alias("_key")
     lines = docs.where("text is not null").select("doc_id", key, F.split("text", "\n", -1).alias("lines"))
-    units = (lines.select("doc_id", "_key", "lines", F.explode(line_units(F.col("lines"))).alias("u"))
-             .select("doc_id", "_key", "u", chunk_text(F.col("u")).alias("chunk"))
-             .where((F.col("u.first") == F.col("u.last")) | F.col("chunk").rlike(r"\S[^\n]*\n\s*\S"))
-             .select(F.struct("doc_id", "_key", "u.first", "u.last").alias("place"), F.xxhash64("chunk").alias("hash")))
+    hashed = F.transform(line_units(F.col("lines")), lambda u: F.struct(
+        u["first"].alias("first"), u["last"].alias("last"), F.xxhash64(chunk_text(u)).alias("hash")))
+    units = (lines.select("doc_id", "_key", F.explode(hashed).alias("u"))
+             .select(F.struct("doc_id", "_key", "u.first", "u.last").alias("place"), "u.hash"))
     units = stored(units, f"{base}/units")
     kept = units.groupBy("hash").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = stored(units.join(kept, "hash").where(~F.col("place").eqNullSafe(F.col("kept"))), f"{base}/copies")
@@ -68,14 +67,18 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     wanted = stored(spans.groupBy(F.col("place._key").alias("_key")).agg(F.collect_set(
         F.struct("hash", "place.first", "place.last")).alias("spans")), f"{base}/spans")
     chunks = stored(lines.join(sent_if_small(wanted, 200), "_key").dropDuplicates(["_key"])
-                    .select("_key", "lines", F.explode("spans").alias("u"))
-                    .select("u.hash", "_key", "u.first", chunk_text(F.col("u")).alias("chunk")), f"{base}/chunks")
+                    .select("_key", F.explode(F.transform("spans", lambda u: F.struct(
+                        u["hash"].alias("hash"), u["first"].alias("first"), chunk_text(u).alias("chunk")))).alias("u"))
+                    .select("u.hash", "_key", "u.first", "u.chunk"), f"{base}/chunks")
     originals = (copies.select("hash", F.col("kept._key").alias("_key"), F.col("kept.first").alias("first")).distinct()
                  .join(chunks, ["hash", "_key", "first"]).select("hash", F.col("chunk").alias("original")))
+    # Of a copy that begins in what it repeats, as in three equal lines, only the rest goes.
+    inside = (F.col("place._key") == F.col("kept._key")) & (F.col("place.first") <= F.col("kept.last"))
+    start = F.when(inside, F.col("kept.last") + 1).otherwise(F.col("place.first"))
     same = (copies.select("hash", F.col("place._key").alias("_key"), F.col("place.first").alias("first"),
-                          F.col("place.last").alias("last")).join(chunks, ["hash", "_key", "first"])
+                          start.alias("start"), F.col("place.last").alias("last")).join(chunks, ["hash", "_key", "first"])
             .join(originals, "hash").where("chunk = original"))
-    gone = stored(same.select("_key", F.explode(F.sequence("first", "last")).alias("line"))
+    gone = stored(same.select("_key", F.explode(F.sequence("start", "last")).alias("line"))
                   .groupBy("_key").agg(F.collect_set("line").alias("_gone")), f"{base}/gone")
 
     split = F.split("text", "\n", -1)

@@ -67,12 +67,21 @@ def test_line_dedup(docs):
         assert got[i].text == before[i] and got[i].n_removed_lines == 0
     for i in range(1, 6):
         kept, own = got[i].text.split("\n"), before[i].split("\n")
-        assert [x for x in own if x in set(kept)] == kept
-        assert set(own) - set(kept) <= set(passage) and got[i].n_removed_lines == len(own) - len(kept) >= 6
+        assert kept == [x for x in own if x not in passage] and got[i].n_removed_lines == 12
     assert got[11].text == before[11].split("\n")[1]
     assert line_dedup.remove_repeated_chunks(docs([])).count() == 0
 
 
+def test_line_dedup_removes_whole_runs_of_short_lines(docs):
+    passages = [[f"passage {n} line {k}" for k in range(n)] for n in (2, 3, 4, 5, 12)]
+    first = [(n, "\n".join(["before", *p, "after"])) for n, p in enumerate(passages)]
+    again = [(10 + n, "\n".join([f"{n} other", *p, f"{n} end"])) for n, p in enumerate(passages)]
+    odd = [(20, "a b\n\nc d\n \ne f\n"), (21, "x\na b\n\nc d\n \ne f\ny"), (22, "z\nz\nz\nz"), (23, "one line"), (24, "one line")]
+    got = {x.doc_id: x.text for x in line_dedup.remove_repeated_chunks(docs([*first, *again, *odd])).collect()}
+    assert got == {**dict(first), **{10 + n: f"{n} other\n{n} end" for n in range(5)}, 20: odd[0][1], 21: "x\ny", 22: "z\nz",
+                   23: "one line", 24: "one line"}
+
+
 def test_exact_search_equals_brute_force(spark):
     r = random.Random(6)
     vectors = {i: [float(r.randint(-9, 9)) for _ in range(6)] for i in range(1500)}
