@@ -2,8 +2,9 @@
 
 A record is a VARIANT value. The nested field paths it has, out of those that any layout
 names, are hashed to a fingerprint, and the fingerprint selects the declarative mapping from
-its fields to turns of role and text; fields of no layout don't matter. Records with an
-unknown fingerprint get no turns.
+its fields to turns of role and text; fields of no layout don't matter. A system text or a
+prompt may stand beside a list of messages: it goes before them, unless the list has that turn.
+Records that no layout can read are not formatted; ``unread_records`` returns them.
 
 The template is ``<|start|>role<|message|>text<|end|>`` for each turn. Control strings inside
 roles and texts (this template's and other common ones) get a backslash behind their first
@@ -28,25 +29,24 @@ TURNS = "array<struct<role:string,text:string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """Field paths that mark the layout, and how to read turns from a record."""
+    """How to read turns from a record: single fields first, then a list of messages."""
 
-    paths: tuple[str, ...]
-    messages: tuple[str, str, str] | None = None  # list, role field, text field
     turns: tuple[tuple[str, str], ...] = ()  # role, path
+    messages: tuple[str, str, str] | None = None  # list, role field, text field
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        """Field paths that mark the layout."""
+        listed = [f"{self.messages[0]}[0].{field}" for field in self.messages[1:]] if self.messages else []
+        return tuple(sorted([*(path for _, path in self.turns), *listed]))
 
 
-LAYOUTS = (
-    Layout(("$.messages[0].role", "$.messages[0].content"), messages=("$.messages", "role", "content")),
-    Layout(("$.messages[0].role", "$.messages[0].text"), messages=("$.messages", "role", "text")),
-    Layout(("$.conversations[0].from", "$.conversations[0].value"), messages=("$.conversations", "from", "value")),
-    Layout(("$.instruction", "$.output"), turns=(("user", "$.instruction"), ("assistant", "$.output"))),
-    Layout(("$.instruction", "$.input", "$.output"),
-           turns=(("user", "$.instruction"), ("user", "$.input"), ("assistant", "$.output"))),
-    Layout(("$.prompt", "$.completion"), turns=(("user", "$.prompt"), ("assistant", "$.completion"))),
-    Layout(("$.prompt", "$.response"), turns=(("user", "$.prompt"), ("assistant", "$.response"))),
-    Layout(("$.system", "$.prompt", "$.response"),
-           turns=(("system", "$.system"), ("user", "$.prompt"), ("assistant", "$.response"))),
-)
+SYSTEM, PROMPT, INSTRUCTION = ("system", "$.system"), ("user", "$.prompt"), ("user", "$.instruction")
+LISTS = (("$.messages", "role", "content"), ("$.messages", "role", "text"), ("$.conversations", "from", "value"))
+SINGLE = ((INSTRUCTION, ("assistant", "$.output")), (INSTRUCTION, ("user", "$.input"), ("assistant", "$.output")),
+          (PROMPT, ("assistant", "$.completion")), (PROMPT, ("assistant", "$.response")))
+LAYOUTS = (*(Layout(before, messages) for before in ((), (SYSTEM,), (PROMPT,), (SYSTEM, PROMPT)) for messages in LISTS),
+           *(Layout((*before, *turns)) for before in ((), (SYSTEM,)) for turns in SINGLE))
 #: Role names of some data sets and their canonical form.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 PATHS = sorted({p for layout in LAYOUTS for p in layout.paths})
@@ -61,18 +61,23 @@ def fingerprint(record: Column) -> Column:
 def canonical_turns(record: Column) -> Column:
     """Turns of a record by the layout that its fingerprint selects."""
     mark, chosen = fingerprint(record), F.lit(None).cast(TURNS)
-    for layout in LAYOUTS:
+    for layout in reversed(LAYOUTS):  # the first ones are tried first
+        turns = F.array(*(_turn(F.lit(role), F.try_variant_get(record, path, "string")) for role, path in layout.turns))
         if layout.messages:
             path, role, text = layout.messages
-            turns = F.transform(F.try_variant_get(record, path, f"array<struct<`{role}`:string,`{text}`:string>>"),
-                                lambda m: _turn(_role(m[role]), m[text]))
-        else:
-            turns = F.array(*(_turn(F.lit(role), F.try_variant_get(record, path, "string")) for role, path in layout.turns))
-        expected = F.xxhash64(F.array(*(F.lit(p) for p in sorted(layout.paths))))
+            listed = F.transform(F.try_variant_get(record, path, f"array<struct<`{role}`:string,`{text}`:string>>"),
+                                 lambda m: _turn(_role(m[role]), m[text]))
+            turns = F.concat(F.filter(turns, lambda t: ~F.array_contains(listed, t)), listed) if layout.turns else listed
+        expected = F.xxhash64(F.array(*(F.lit(p) for p in layout.paths)))
         chosen = F.when(mark == expected, turns).otherwise(chosen)
     return chosen
 
 
+def unread_records(records: DataFrame, record: str = "record") -> DataFrame:
+    """The rows of ``records`` that ``format_records`` leaves out, as no layout can read them."""
+    return records.where(canonical_turns(F.col(record)).isNull())
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
@@ -93,10 +98,11 @@ def unescape(text: Column) -> Column:
 
 
 def format_records(records: DataFrame, record: str = "record") -> DataFrame:
-    """``records`` with ``formatted`` and ``loss_spans`` (array of ``start, length``)."""
+    """``records`` with ``formatted`` and ``loss_spans`` (array of ``start, length``), without
+    those that ``unread_records`` returns."""
     turns = F.transform(canonical_turns(F.col(record)),
                         lambda t: F.struct(escape(t["role"]).alias("role"), escape(t["text"]).alias("text")))
-    records = records.withColumn("_turns", turns)
+    records = records.withColumn("_turns", turns).where("_turns is not null")
     opening = lambda t: F.concat(F.lit(START), t["role"], F.lit(MESSAGE))
     walk = F.aggregate(
         "_turns", F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,length:int>>)").alias("spans")),

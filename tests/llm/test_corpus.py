@@ -143,13 +143,23 @@ def test_chat_turns_are_read_back(spark):
 
 
 def test_chat_layouts(spark):
+    # Invented records.
     records = [
         ('{"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}], "other": 1}', [("user", "q"), ("assistant", "a")]),
         ('{"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": null}]}', [("user", "q"), ("assistant", "")]),
         ('{"instruction": "i", "input": "more", "output": "o"}', [("user", "i"), ("user", "more"), ("assistant", "o")]),
         ('{"prompt": "p", "completion": "c", "meta": {"id": 3}}', [("user", "p"), ("assistant", "c")]),
+        ('{"prompt": "q", "messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]}', [("user", "q"), ("assistant", "a")]),
+        ('{"prompt": "p", "messages": [{"role": "assistant", "content": "a"}]}', [("user", "p"), ("assistant", "a")]),
+        ('{"system": "s", "conversations": [{"from": "human", "value": "q"}]}', [("system", "s"), ("user", "q")]),
+        ('{"system": "s", "instruction": "i", "input": "more", "output": "o"}',
+         [("system", "s"), ("user", "i"), ("user", "more"), ("assistant", "o")]),
         ('{"something": "else"}', None),
     ]
     df = spark.createDataFrame([(i, r) for i, (r, _) in enumerate(records)], "i int, r string").selectExpr("i", "parse_json(r) record")
     got = {x.i: x.t for x in df.select("i", chat_format.canonical_turns(F.col("record")).alias("t")).collect()}
     assert [got[i] and [tuple(t) for t in got[i]] for i in range(len(records))] == [t for _, t in records]
+    unread = {i for i, (_, t) in enumerate(records) if t is None}
+    assert {x.i for x in chat_format.unread_records(df).collect()} == unread
+    formatted = {x.i: x.formatted for x in chat_format.format_records(df).select("i", "formatted").collect()}
+    assert set(formatted) == set(got) - unread and None not in formatted.values()
