@@ -13,11 +13,12 @@ long, without special tokens.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+
+from corvid.llm.pieces import Memo, sequences
 
 #: The split pattern published with the vocabulary. White space is spelt out as the
 #: Unicode property, because the pattern's other engines read \s that way.
@@ -33,8 +36,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 SPREAD, ALL = 0x9E3779B97F4A7C15, (1 << 64) - 1
-MEMO_PIECES = 600_000
-MEMO_BYTES = 64
+DECODED_AT_ONCE = 1 << 20  # token ids
 PLANE = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
 
 
@@ -114,9 +116,11 @@ class Vocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     @cached_property
-    def memo(self) -> PieceMemo:
-        """Kept as long as the Python worker keeps the broadcast vocabulary."""
-        return PieceMemo(self)
+    def encode_words(self) -> Callable[[list[str]], list[bytes]]:
+        """Ids of each word, as 32-bit integers. What it remembers is kept as long as the Python
+        worker keeps the broadcast vocabulary."""
+        split, memo = Splitter().findall, Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
+        return lambda words: [b"".join(map(memo.__getitem__, split(word))) for word in words]
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         at = self.whole.find(piece)
@@ -158,21 +162,10 @@ class Vocabulary:
             at = end
         return tuple(out)
 
-
-class PieceMemo(dict):
-    """Ids by piece; pieces seen for the first time are encoded. Bounded in number and in
-    the length of what it keeps."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.vocabulary.encode_piece(piece.encode())
-        if len(piece) <= MEMO_BYTES:
-            if len(self) >= MEMO_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def decode(self, ids: np.ndarray) -> Iterator[bytes]:
+        """The bytes of ``ids``, in parts. Unknown ids are an error."""
+        for at in range(0, len(ids), DECODED_AT_ONCE):
+            yield b"".join(map(self.tokens.__getitem__, ids[at:at + DECODED_AT_ONCE].tolist()))
 
 
 class Splitter:
@@ -196,24 +189,15 @@ class Splitter:
         return (self.plane if in_plane else self.full).findall(text)
 
 
-def encode_texts(texts: list[str | None], memo: PieceMemo, splitter: Splitter) -> pa.ListArray:
-    ids, ends = [np.zeros(0, np.int32)], [0]
-    for text in texts:
-        found = splitter.findall(text) if text else []
-        ids.append(np.fromiter(chain.from_iterable(map(memo.__getitem__, found)), np.int32))
-        ends.append(ends[-1] + len(ids[-1]))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-
-
-def encoder(spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT):
+def encoder(spark: SparkSession, vocabulary: Vocabulary):
     """A column function text -> array of token ids."""
     shared = spark.sparkContext.broadcast(vocabulary)  # as large as the vocabulary file
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo, split = shared.value.memo, Splitter(pattern)
         for texts in batches:
-            yield encode_texts(texts.to_pylist(), memo, split)
+            for ids, starts in sequences(texts, shared.value.encode_words):
+                yield pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
 
     return encode
 
@@ -225,20 +209,40 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary):
 
     @F.arrow_udf(BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.tokens.__getitem__
         for lists in batches:
-            yield pa.array([None if ids is None else b"".join(map(token, ids)) for ids in lists.to_pylist()],
+            yield pa.array([b"".join(shared.value.decode(ids.values.to_numpy())) if ids.is_valid else None for ids in lists],
                            pa.binary())
 
     return decode
 
 
-@F.arrow_udf(StringType())
-def ids_sha256(lists: pa.Array) -> pa.Array:
-    """Hex digest of each list of ids as little-endian unsigned 32-bit integers."""
-    import hashlib
+CHECKED = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", LongType()),
+                      StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
 
-    return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4").tobytes()).hexdigest() for ids in lists])
+
+def checked_encoder(spark: SparkSession, vocabulary: Vocabulary, with_ids: bool = True):
+    """A column function text -> ids, their number and digest, and the digest of the bytes that
+    they decode to. One pass does it all, and without ``with_ids`` the ids stay in the task."""
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf(CHECKED if with_ids else StructType(CHECKED.fields[1:]))
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids, starts in sequences(texts, shared.value.encode_words):
+                each = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
+                columns = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))] if with_ids else []
+                columns += [pa.array(np.diff(starts)), pa.array([hashlib.sha256(x.astype("<u4")).hexdigest() for x in each]),
+                            pa.array([_digest(shared.value.decode(x)) for x in each])]
+                yield pa.StructArray.from_arrays(columns, CHECKED.names[-len(columns):])
+
+    return check
+
+
+def _digest(parts: Iterator[bytes]) -> str:
+    digest = hashlib.sha256()
+    for part in parts:
+        digest.update(part)
+    return digest.hexdigest()
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
@@ -251,3 +255,11 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary, ids: str | Column
                      to: str = "decoded") -> DataFrame:
     """``docs`` with the bytes of every list of ids in column ``to`` (replaced if it exists)."""
     return docs.withColumn(to, decoder(docs.sparkSession, vocabulary)(ids))
+
+
+def check_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "tokens",
+                    with_ids: bool = True) -> DataFrame:
+    """``docs`` with a struct ``to`` (replaced if it exists): ``token_ids`` (if asked for),
+    ``n_tokens``, ``ids_sha256`` (over little-endian unsigned 32-bit integers) and
+    ``decoded_sha256``, which equals the digest of the text if the ids give it back."""
+    return docs.withColumn(to, checked_encoder(docs.sparkSession, vocabulary, with_ids)(F.col(text)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm import byte_bpe, exact_search, licenses, line_dedup, mixing, ngram_join, quality, token_files, toxicity
+from corvid.llm import token_counts as counting
 from corvid.session import work_path
 from corvid.sources.files import read_table
 
@@ -21,6 +22,8 @@ from corvid.sources.files import read_table
 LANGUAGE_WEIGHTS = {("crawl",): 1.0, ("curated",): 2.0,
                     **{(domain, lang): w for domain in ("crawl", "curated")
                        for lang, w in {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}.items()}}
+#: Tokens that a model reads at once.
+CONTEXT = 2048
 #: The source that holds the web crawl; all others are curated.
 CRAWL = "src0"
 
@@ -47,10 +50,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and what they decode to, as digests."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(documents(spark, data_dir).select("doc_id", "text"), vocabulary).drop("text")
-    return byte_bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), byte_bpe.ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return byte_bpe.check_documents(docs, vocabulary, with_ids=False).select("doc_id", "tokens.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,14 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path)
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds the context of 2,048."""
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
+    return counting.count_tokens(documents(spark, data_dir), definition).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """License names and notices in every document."""
     return licenses.scan_licenses(documents(spark, data_dir))

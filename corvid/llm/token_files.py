@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +22,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from corvid.llm import simple8b
+from corvid.llm.pieces import sequences
 
 END_ID = 2
-MEMO_WORDS = 600_000
-MEMO_LENGTH = 64
+WORDS_AT_ONCE = 10_000
+CODED_AT_ONCE = 1 << 18  # ids, or bytes of coded ones
 
-_memos: dict[int, dict] = {}  # one for each tokenizer, kept while the Python worker lives
 
+def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """Ids of words by the tokenizers library, as 32-bit integers. The tokenizer drops white space
+    and never joins what it separates, so a text's ids are those of its words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+    from tokenizers import Tokenizer
 
-class WordIds:
-    """Ids of texts by the tokenizers library. The tokenizer drops white space and never
-    joins what it separates, so words are encoded once and looked up afterwards."""
+    encode = Tokenizer.from_str(definition).encode_batch_fast
+    return lambda words: [array("i", x.ids).tobytes() for at in range(0, len(words), WORDS_AT_ONCE)
+                          for x in encode(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.memo = _memos.setdefault(zlib.crc32(definition.encode()), {})
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            if len(self.memo) > MEMO_WORDS:
-                self.memo.clear()
-            memo = self.memo
-            fresh = [w for w in set(words) if w not in memo]
-            found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            new = {word: tuple(x.ids) for word, x in zip(fresh, found)}
-            memo.update((w, ids) for w, ids in new.items() if len(w) <= MEMO_LENGTH)
-            look = memo.__getitem__ if all(len(w) <= MEMO_LENGTH for w in fresh) else (memo | new).__getitem__
-            yield np.fromiter(chain(chain.from_iterable(map(look, words)), (END_ID,)), np.uint32)
+def _groups(lists: list) -> Iterator[list]:
+    """``lists`` in groups of about CODED_AT_ONCE entries, which bounds the arrays of the coder."""
+    held, total = [], 0
+    for one in lists:
+        held.append(one)
+        total += len(one)
+        if total >= CODED_AT_ONCE:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
 
 
 def coder(spark: SparkSession, definition: str):
@@ -61,9 +59,11 @@ def coder(spark: SparkSession, definition: str):
 
     @F.arrow_udf(BinaryType())
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = WordIds(shared.value)
+        encode, end = word_encoder(shared.value), np.array([END_ID], np.int32)
         for texts in batches:
-            yield pa.array(simple8b.encode(list(ids.encode(texts.to_pylist()))), pa.binary())
+            for ids, starts in sequences(texts, encode):
+                lists = [np.concatenate([ids[a:b], end]) for a, b in zip(starts[:-1], starts[1:])]
+                yield pa.array([one for group in _groups(lists) for one in simple8b.encode(group)], pa.binary())
 
     return code
 
@@ -77,10 +77,8 @@ def token_ids(coded: pa.Array) -> pa.Array:
 @F.arrow_udf(StructType([StructField("n_tokens", LongType()), StructField("ids_crc32", LongType())]))
 def token_digest(coded: pa.Array) -> pa.Array:
     """Number of ids and crc32 of them as little-endian unsigned 32-bit integers."""
-    ids = [x.astype("<u4") for x in simple8b.decode(coded.to_pylist())]
-    return pa.StructArray.from_arrays([pa.array([len(x) for x in ids], pa.int64()),
-                                       pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
-                                      ["n_tokens", "ids_crc32"])
+    digests = [(len(x), zlib.crc32(x.astype("<u4"))) for group in _groups(coded.to_pylist()) for x in simple8b.decode(group)]
+    return pa.array(digests, pa.struct([("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]))
 
 
 def write_token_files(docs: DataFrame, definition: str, path: str) -> None:

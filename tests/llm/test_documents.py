@@ -1,20 +1,30 @@
 """Operators on single documents, against plain Python on the same rows."""
 
 import hashlib
+import json
 import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corvid.llm import boosting, byte_bpe, jobs, licenses, quality, simple8b, token_files, toxicity
+from corvid.llm import boosting, byte_bpe, jobs, licenses, pieces, quality, simple8b, token_counts, token_files, toxicity
 
 BLANK = "\x20\x09-\x0d"
 
 
+def odd_texts(n):
+    """Made-up strings of letters, marks, white space of many kinds and token-like strings."""
+    r = random.Random(1)
+    pool = [chr(c) for c in (*range(0x250), 0x2028, 0x3000, 0x85, 0xA0, 0x1C, 0x300, 0x3A3, 0x1F600, 0x4E00, 0x2003, 0x205F)]
+    pool += [" ", "\n", "'s", "  ", "<|endoftext|>"] * 50
+    return ["".join(r.choices(pool, k=r.randint(0, 30))) for _ in range(n)]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return byte_bpe.Vocabulary.read(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -39,18 +49,45 @@ def test_byte_bpe_equals_the_public_library(spark, docs, texts, vocabulary):
     for i, text in texts:
         assert got[i].token_ids == public.encode_ordinary(text or "")
         assert bytes(got[i].decoded) == (text or "").encode()
-    r = random.Random(1)
-    pool = [chr(c) for c in (*range(0x250), 0x2028, 0x3000, 0x85, 0x1C, 0x300, 0x1F600, 0x4E00)] + [" ", "\n", "'s", "  "] * 60
-    memo, splitter = byte_bpe.PieceMemo(vocabulary), byte_bpe.Splitter()
-    for _ in range(2000):
-        text = "".join(r.choices(pool, k=r.randint(0, 30)))
-        assert byte_bpe.encode_texts([text], memo, splitter).to_pylist()[0] == public.encode_ordinary(text)
+    for with_ids in (True, False):
+        for r in byte_bpe.check_documents(docs(texts), vocabulary, with_ids=with_ids).select("doc_id", "tokens.*").collect():
+            text = dict(texts)[r.doc_id] or ""
+            ids = public.encode_ordinary(text)
+            assert not with_ids or r.token_ids == ids
+            assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
+            assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    odd = odd_texts(2000)
+    got = [ids[a:b].tolist() for ids, starts in pieces.sequences(pa.array(odd), vocabulary.encode_words)
+           for a, b in zip(starts, starts[1:])]
+    assert got == list(map(public.encode_ordinary, odd))
+
+
+def test_token_counts_equal_the_public_library(docs, texts):
+    from tokenizers import Tokenizer
+
+    path = jobs.tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    rows = [*texts, *enumerate(odd_texts(2000), 1000), (900, "x" * 5000), (901, " <|endoftext|>a<|endoftext|><|endoftext|> ")]
+    with open(path) as f:
+        got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs(rows), f.read()).collect()}
+    assert got == {i: len(tokenizer.encode(text or "", add_special_tokens=False).ids) for i, text in rows}
+
+
+def test_merging_takes_the_lowest_rank_first():
+    vocabulary = {c: i for i, c in enumerate(["a", "b", "b.", "ab", "ab.", "bb.", "a.", "aa", "aa.", "aaa."])}
+    definition = {"model": {"type": "BPE", "vocab": vocabulary, "end_of_word_suffix": ".",
+                            "merges": [["b", "b."], ["a", "b"], ["a", "a"], ["a", "a."]]},
+                  "pre_tokenizer": {"type": "Whitespace"}, "added_tokens": [], "version": "1.0", "normalizer": None,
+                  "post_processor": None, "decoder": None, "truncation": None, "padding": None}
+    counter = token_counts.MergeCounter(json.dumps(definition))
+    assert counter.count(["abb", "aaa", " ab  b", "", "aaaa a"]).tolist() == [2, 2, 3, 0, 3]
 
 
-def test_id_digest(spark):
-    df = spark.createDataFrame([([1, 70000],), ([],)], "ids array<int>").select(byte_bpe.ids_sha256("ids").alias("d"))
-    want = [hashlib.sha256(np.array(x, "<u4").tobytes()).hexdigest() for x in ([1, 70000], [])]
-    assert [r.d for r in df.collect()] == want
+def test_pieces_join_to_the_texts(texts):
+    rows = [*(t for _, t in texts), *odd_texts(500), None, ""]
+    found = pieces.cut(pa.array(rows)[3:])
+    for text, a, b in zip(rows[3:], found.before, found.before[1:]):
+        assert "".join(found.distinct[i] for i in found.which[a:b]) == (text or "")
 
 
 def test_simple8b_round_trip():
