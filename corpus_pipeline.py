@@ -44,10 +44,10 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def token_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of each document, and whether they decode to its text."""
     vocabulary = byte_bpe.Vocabulary.read(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return byte_bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+    encoded = byte_bpe.check_documents(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    return encoded.select(
+        "doc_id", "lang", "source", F.col("tokens.n_tokens").cast("int").alias("n_tokens"), "tokens.token_ids",
+        (F.col("tokens.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)).alias("exact"))
 
 
 STAGES = [("quality rules", quality_stage), ("line dedup", line_stage), ("near duplicates", near_duplicate_stage),
