@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm import byte_bpe, exact_search, licenses, line_dedup, mixing, ngram_join, quality, token_files, toxicity
+from corvid.llm import hard_negatives as negatives
 from corvid.llm import token_counts as counting
 from corvid.session import work_path
 from corvid.sources.files import read_table
@@ -69,6 +70,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search.top_k(vectors, F.col("id") % 20 == 0, 20)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its 5 best fellows of the same label, the 10 best vectors of
+    other labels with 30 to 90 percent of the fellow's score. Every seventh vector carries the next
+    label, as noise that the training has to stand; components are in 256ths."""
+    scaled = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double")).cast("double"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").where(exact_search.usable(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), label.alias("label"), scaled.alias("vector"))
+    return negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token files of all documents, written and read back."""
     path = work_path(spark, "token-files")

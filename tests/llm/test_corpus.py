@@ -6,9 +6,10 @@ import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from corvid.llm import chat_format, exact_search, line_dedup, mixing, ngram_join
+from corvid.llm import chat_format, exact_search, hard_negatives, line_dedup, mixing, ngram_join
 
 
 def components(rows, percent=75):
@@ -163,3 +164,47 @@ def test_chat_layouts(spark):
     assert {x.i for x in chat_format.unread_records(df).collect()} == unread
     formatted = {x.i: x.formatted for x in chat_format.format_records(df).select("i", "formatted").collect()}
     assert set(formatted) == set(got) - unread and None not in formatted.values()
+
+
+def brute_negatives(rows):
+    product = lambda a, b: int(sum(x * y for x, y in itertools.zip_longest(a, b, fillvalue=0)))
+    out = []
+    for anchor, label, query in rows:
+        if anchor % 10:
+            continue
+        scores = sorted((-product(query, v), i, other) for i, other, v in rows if i != anchor)
+        for positive, p, _ in [s for s in scores if s[2] == label][:5]:
+            inside = [s for s in scores if s[2] != label and 30 * -positive <= -100 * s[0] <= 90 * -positive][:10]
+            out += [(anchor, p, rank, n, -positive, -s) for rank, (s, n, _) in enumerate(inside, 1)]
+    return sorted(out)
+
+
+def test_hard_negatives_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 20)
+    r = random.Random(6)
+    centres = [[r.randint(-60, 60) for _ in range(7)] for _ in range(6)]
+    rows = [(i, r.randrange(3), [float(c + r.randint(-9, 9)) for c in r.choice(centres)]) for i in range(500)]
+    rows += [(i, i % 2, [5.0] * 7) for i in range(500, 640)]  # copies of one vector
+    rows += [(700, 1, [1.0, 2.0]), (710, 2, []), (720, 0, [0.0] * 7), (730, 9, [70.0] * 7)]
+    odd = [(800, None, [1.0]), (None, 1, [1.0]), (810, 1, None), (820, 1, [None]), (830, 1, [math.nan]), (700, 1, [1.0, 2.0])]
+    table = spark.createDataFrame(rows + odd, "id bigint, label int, vector array<double>").withColumn("score", F.lit("extra"))
+    mined = hard_negatives.mine_hard_negatives(table, F.col("id") % 10 == 0)
+    want = brute_negatives(rows)
+    assert len(want) > 1000 and sorted(map(tuple, mined.collect())) == want
+    assert hard_negatives.mine_hard_negatives(table.where("id is null"), F.lit(True)).count() == 0
+
+
+def test_cells_that_cannot_matter_are_not_visited():
+    r = np.random.default_rng(1)
+    centres = r.normal(size=(12, 8)) * 50
+    rows = np.round(centres[r.integers(0, 12, 4000)] + r.normal(size=(4000, 8)))
+    index = hard_negatives.CellIndex(rows, [hard_negatives.fit_codebook(rows[:, :4]), hard_negatives.fit_codebook(rows[:, 4:])])
+    seen, previous = 0, np.inf
+    for found, bound in index.visit(rows[0]):
+        scores = rows[found] @ rows[0]
+        assert scores.max() <= previous
+        seen, previous = seen + len(found), bound
+        if bound < np.sort(rows @ rows[0])[-10]:
+            break
+    assert seen < 1500
