@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import byte_bpe, exact_search, licenses, line_dedup, mixing, ngram_join, quality, token_files, toxicity
+from corvid.llm import byte_bpe, collocations, exact_search, licenses, line_dedup, mixing, ngram_join, quality, token_files, toxicity
 from corvid.llm import hard_negatives as negatives
 from corvid.llm import token_counts as counting
 from corvid.session import work_path
@@ -70,6 +70,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search.top_k(vectors, F.col("id") % 20 == 0, 20)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(documents(spark, data_dir))
+
+
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector and its 5 best fellows of the same label, the 10 best vectors of
     other labels with 30 to 90 percent of the fellow's score. Every seventh vector carries the next

@@ -9,7 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from corvid.llm import chat_format, exact_search, hard_negatives, line_dedup, mixing, ngram_join
+from corvid.llm import chat_format, collocations, exact_search, hard_negatives, line_dedup, mixing, ngram_join
 
 
 def components(rows, percent=75):
@@ -208,3 +208,51 @@ def test_cells_that_cannot_matter_are_not_visited():
         if bound < np.sort(rows @ rows[0])[-10]:
             break
     assert seen < 1500
+
+
+def brute_collocations(rows, least, reported):
+    count, totals = {}, {}
+    for lang, text in rows:
+        lang = lang or "und"
+        totals.setdefault(lang, 0)
+        for piece in re.split("[.,;:!?\n\x0b\x0c\r]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall("[^ \t]+", piece)
+            totals[lang] += len(words)
+            for size in (1, 2, 3):
+                for k in range(len(words) - size + 1):
+                    key = lang, tuple(words[k:k + size])
+                    count[key] = count.get(key, 0) + 1
+    frequent = {key: a for key, a in count.items() if len(key[1]) > 1 and a >= least}
+    out = {}
+    for (lang, words), a in frequent.items():
+        if len(words) == 2 and any(100 * b >= 50 * a for (other, w), b in frequent.items()
+                                   if other == lang and len(w) == 3 and words in (w[:2], w[1:])):
+            continue
+        score, _, left, right = min((10**6 * a * a // (count[lang, words[:k]] * count[lang, words[k:]]), k,
+                                     count[lang, words[:k]], count[lang, words[k:]]) for k in range(1, len(words)))
+        out.setdefault(lang, []).append((-score, -a, " ".join(words).encode(), left, right))
+    return sorted((lang, rank, p.decode(), -a, left, right, totals[lang], -score) for lang, found in out.items()
+                  for rank, (score, a, p, left, right) in enumerate(sorted(found)[:reported], 1))
+
+
+def test_collocations_equal_brute_force(spark):
+    r = random.Random(9)
+    terms = ["new york", "out of order", "a b", "\u00e9t\u00e9 \U0001f600", "x x x x", "one two three four five six seven"]
+    line = lambda: " ".join(r.choice(terms) if r.random() < 0.3 else "w%d" % (r.random() ** 3 * 40) for _ in range(r.randint(1, 30)))
+    rows = [(r.choice(["en", "de", None]), "".join(line() + r.choice([". ", ", ", "\n", " \t", "! New\r"]) for _ in range(6)))
+            for _ in range(150)]
+    rows += [("en", None), ("fr", ""), ("fr", " . "), (None, "\x1c \x00 a"), ("en", "New York " * 400)]
+    table = spark.createDataFrame([(i % 120, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, text string")
+    table = table.selectExpr("*", "'extra' as n", "'extra' as gram", "'extra' as phrase")
+    found = collocations.find_collocations(table, least=5, reported=60).collect()
+    want = brute_collocations(rows, 5, 60)
+    assert len(want) > 120 and sorted(tuple(x)[:8] for x in found) == want
+    assert collocations.find_collocations(table.where("lang = 'fr'")).count() == 0
+    assert collocations.find_collocations(table.where("false")).count() == 0
+
+
+def test_passages_end_where_the_text_branches(spark, tmp_path):
+    edges = [(i, i, i + 1) for i in range(100, 140)]  # 41 nodes in a row
+    edges += [(1, 140, 200), (2, 140, 201), (3, 300, 301), (4, 301, 302), (5, 302, 300), (6, 400, 400)]
+    found = collocations.passage_lengths(spark.createDataFrame(edges, "gram bigint, left bigint, right bigint"), str(tmp_path / "p"))
+    assert {x.gram: x.passage_words for x in found.collect()} == {i: 42 for i in range(100, 140)} | {i: 3 for i in range(1, 7)}
