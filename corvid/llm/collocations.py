@@ -35,7 +35,8 @@ from corvid.session import work_path
 LEAST = 10
 COVERED_PERCENT = 50
 REPORTED = 2000
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 23
+ROWS_AT_ONCE = 1 << 16  # sent from a task's Python side to Spark
 
 GROUPS = 256  # of documents, one of which names a phrase
 SLOT_BITS = 27  # of the bitmap: 16 MB
@@ -117,8 +118,10 @@ def _weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, _, graph in _graphs(batches):
         group = part["doc_group"].to_numpy()
         for keys, n, place in weigh(graph):
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32)),
-                                              pa.array(group[graph.doc[place]])], ["gram", "n", "doc_group"])
+            for at in range(0, len(keys), ROWS_AT_ONCE):
+                rows = slice(at, at + ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[rows].view(np.int64)), pa.array(n[rows].astype(np.int32)),
+                                                  pa.array(group[graph.doc[place[rows]]])], ["gram", "n", "doc_group"])
 
 
 def _namer(bitmap):
@@ -200,8 +203,9 @@ def find_collocations(docs: DataFrame, least: int = LEAST, covered_percent: int
     base = work_path(spark, "collocations")
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int").alias("doc_group"))
+    # The group stands beside the hash and the weight, mostly 1, behind it: that packs best for the shuffle.
     frequent = stored(texts.mapInArrow(_weights, "gram bigint, n int, doc_group int").groupBy("gram").agg(
-        F.sum("n").alias("a"), F.min("doc_group").alias("doc_group")).where(F.col("a") >= least), f"{base}/frequent")
+        F.min("doc_group").alias("doc_group"), F.sum("n").alias("a")).where(F.col("a") >= least), f"{base}/frequent")
     bitmap = spark.sparkContext.broadcast(_bitmap(frequent))  # of fixed size
     named = stored(texts.mapInArrow(_namer(bitmap), NAMES), f"{base}/named")
     weight = frequent.select("gram", "a")
