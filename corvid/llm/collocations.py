@@ -35,7 +35,7 @@ from corvid.session import work_path
 LEAST = 10
 COVERED_PERCENT = 50
 REPORTED = 2000
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 20
 ROWS_AT_ONCE = 1 << 16  # sent from a task's Python side to Spark
 
 GROUPS = 256  # of documents, one of which names a phrase
