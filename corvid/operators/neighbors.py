@@ -1,63 +1,61 @@
 """Exact k nearest neighbours, core distances and reachability edges.
 
-``knn_join`` is exact and never forms all pairs. Points sharing coordinates are
-collapsed into one location first. Locations are hashed into grid cells of
-width ``w`` (over at most three coordinates) and each unsettled point is joined with the
-points of its own and adjacent cells (3^g cells). A point whose k-th candidate distance is at most ``w`` is settled:
-every point closer than that lies in those cells. The others retry with a wider grid;
-once ``w`` spans the whole extent every point is a candidate, so the loop ends with all
-points settled. The first width is chosen so that the densest cell holds about k points,
-which keeps the candidate pairs per point near 3^d * k in dense regions.
+``knn_join`` never forms all pairs, however uneven the data. Points sharing coordinates are one
+location. Locations are put in an order that keeps near ones together (by interleaved quantiles
+of the coordinates) and cut into cells of a fixed number of them, so cells are small where
+points are dense and one far point cannot stretch the others' cells. Cells are grouped into a tree
+of bounding boxes. A location's k-th nearest fellow in its own cell bounds its search: the tree
+is descended to the cells that lie within that bound, and only their locations are compared.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.session import cut_lineage
-
 from corvid.functions.vectors import l2_distance
+from corvid.operators.text import number_rows
+from corvid.session import cut_lineage
 
-
-def _dimension(points: DataFrame, vec: str = "vec") -> int:
-    row = points.select(F.max(F.size(vec)).alias("d")).first()
-    return int(row["d"] or 0)
+#: Boxes that have one parent in the tree of cells.
+FAN_OUT = 64
+#: Bits of the order of locations, shared among the coordinates (12 each at most).
+ORDER_BITS = 60
+#: A relative margin that keeps rounding from leaving a cell out.
+MARGIN = 1e-9
 
 
 def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str = "vec",
-             growth: float = 4.0, start_scale: float = 1.0, max_grid_dim: int = 3,
-             collapse_above: int = 256) -> DataFrame:
+             only: DataFrame | None = None) -> DataFrame:
     """``src, dst, dist, rank``: for every point its k nearest points (itself included),
-    ranked by (distance, dst != src, dst id).
-
-    Points that share coordinates are collapsed first, so a location holding a large
-    share of all points costs one grid entry instead of a quadratic cell join:
-
-    * per location, its k smallest ids (a group limit, applied partially before the
-      shuffle, so a hot location never gathers all of its ids);
-    * the grid search runs over distinct locations;
-    * per location, the k - 1 nearest points of other locations, by (distance, id);
-    * per point: itself, then the other ids at its location (distance 0) and the
-      points of other locations, merged by (distance, id) and cut at k.
-
-    One aggregate finds the largest location first; when none holds more than
-    ``collapse_above`` points the grid runs on the points directly (repeats there cost
-    at most that many squared pairs), which is the same result with less work.
+    ranked by (distance, dst != src, dst id). With ``only`` (id), just those points are
+    searched for, among all. Coordinates must be finite and equally many.
+
+    * Per location, its k smallest ids (a group limit, applied partially before the
+      shuffle, so a hot location never gathers all of its ids).
+    * The search runs over distinct locations.
+    * Per point: itself, then the other ids at its location (distance 0) and the points
+      of other locations, merged by (distance, id) and cut at k.
     """
-    pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
-    largest = pts.groupBy("vec").count().agg(F.max("count")).first()[0] or 0
-    if largest <= collapse_above:
-        return _grid_knn(cut_lineage(pts), k, growth, start_scale, max_grid_dim)
+    spark = points.sparkSession
+    pts = cut_lineage(points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec")))
     by_loc = Window.partitionBy("vec").orderBy("id")
     few = pts.withColumn("_r", F.row_number().over(by_loc)).where(F.col("_r") <= k)
-    locs = few.groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("own")).withColumn(
-        "loc", F.col("own")[0])
-    locs = cut_lineage(locs)
-    near = _grid_knn(locs.select(F.col("loc").alias("id"), "vec"), k, growth, start_scale, max_grid_dim)
+    locs = cut_lineage(few.groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("own"))
+                       .withColumn("loc", F.col("own")[0]))
+    dim = locs.select(F.size("vec")).first()
+    if dim is None:
+        return spark.createDataFrame([], "src bigint, dst bigint, dist double, rank int")
+    if only is not None:
+        pts = pts.join(only.select("id").distinct(), "id", "left_semi")
+    asked = locs.join(pts.select("vec").distinct(), "vec", "left_semi") if only is not None else locs
+    near = _nearest_locations(locs.select(F.col("loc").alias("id"), "vec"), asked.select(F.col("loc").alias("id")), k, dim[0])
     # Points of the nearest other locations, k - 1 per location at most.
     others = (near.where(F.col("src") != F.col("dst"))
               .join(locs.select(F.col("loc").alias("dst"), "own"), "dst")
@@ -65,7 +63,7 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
     by_src = Window.partitionBy("src").orderBy("dist", "id")
     others = (others.withColumn("_r", F.row_number().over(by_src)).where(F.col("_r") < k)
               .groupBy("src").agg(F.array_sort(F.collect_list(F.struct("dist", "id"))).alias("ext")))
-    per_loc = locs.join(others.withColumnRenamed("src", "loc"), "loc", "left")
+    per_loc = asked.join(others.withColumnRenamed("src", "loc"), "loc", "left")
     empty = F.array().cast("array<struct<dist:double,id:bigint>>")
     own_others = F.transform(F.filter("own", lambda x: x != F.col("id")),
                              lambda x: F.struct(F.lit(0.0).alias("dist"), x.alias("id")))
@@ -80,72 +78,94 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
         (F.col("pos") + 1).cast("int").alias("rank")))
 
 
-def _grid_knn(pts: DataFrame, k: int, growth: float, start_scale: float,
-              max_grid_dim: int) -> DataFrame:
-    """Grid search over points with distinct coordinates (``id, vec``); the input is
-    expected to be materialised already (it is read once per round)."""
-    spark = pts.sparkSession
-    d = _dimension(pts)
-    if d == 0:
-        return spark.createDataFrame([], "src bigint, dst bigint, dist double, rank int")
-    # Cells use at most ``max_grid_dim`` coordinates. The pruning stays exact: a point
-    # within distance w differs by at most w in every coordinate, so it lies in an
-    # adjacent cell of the projected grid too; distances always use every coordinate.
-    g = min(d, max_grid_dim)
-    coords = [F.col("vec")[i] for i in range(g)]
-    stats = pts.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
-                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)]).first()
-    n = int(stats["n"])
-    lo = [float(stats[f"lo{i}"]) for i in range(g)]
-    extent = max(float(stats[f"hi{i}"]) - lo[i] for i in range(g)) or 1.0
-
-    def cells(width: float) -> Column:
-        return F.array(*[F.floor((F.col("vec")[i] - F.lit(lo[i])) / F.lit(width)).cast("long")
-                         for i in range(g)])
-
-    # Width for uniform density, then shrink so the densest cell holds about k points.
-    uniform = extent / max(1.0, (n / k) ** (1.0 / g))
-    densest = (pts.groupBy(cells(uniform).alias("c")).count()
-               .agg(F.max("count")).first()[0])
-    width = start_scale * uniform * min(1.0, (k / max(densest, 1)) ** (1.0 / g))
-
-    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=g)]
-    offset_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
-    by_src = Window.partitionBy("src").orderBy("dist", (F.col("dst") != F.col("src")), "dst")
-    whole = by_src.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    unsettled = pts
-    done = []
-    while True:
-        final = width >= extent
-        probes = unsettled.select(F.col("id").alias("src"), F.col("vec").alias("src_vec"),
-                                  cells(width).alias("cell"))
-        targets = pts.select(F.col("id").alias("dst"), F.col("vec").alias("dst_vec"),
-                             F.explode(F.transform(offset_arr, lambda o: F.zip_with(
-                                 cells(width), o, lambda c, x: c + x))).alias("cell"))
-        pairs = probes.join(targets, "cell").select(
-            "src", "src_vec", "dst", l2_distance(F.col("src_vec"), F.col("dst_vec"), d).alias("dist"))
-        # One ordered window gives the rank, the candidate count and the k-th distance.
-        ranked = pairs.select("*", F.row_number().over(by_src).alias("rank"),
-                              F.count(F.lit(1)).over(whole).alias("_cnt"),
-                              F.nth_value("dist", k).over(whole).alias("_kth"))
-        # A small margin keeps rounding at cell borders from settling a point too early.
-        ok = F.lit(True) if final else ((F.col("_cnt") >= k) & (F.col("_kth") < width * (1 - 1e-9)))
-        this_round = cut_lineage(ranked.where(F.col("rank") <= k).select(
-            "src", "src_vec", "dst", "dist", F.col("rank").cast("int").alias("rank"), ok.alias("_ok")))
-        done.append(this_round.where("_ok").select("src", "dst", "dist", "rank"))
-        if final:
-            break
-        unsettled = this_round.where(~F.col("_ok")).select(
-            F.col("src").alias("id"), F.col("src_vec").alias("vec")).dropDuplicates(["id"])
-        if unsettled.isEmpty():
-            break
-        width = min(width * growth, extent)
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+def _order_key(locs: DataFrame, dim: int) -> Column:
+    """Interleaved bits of the quantile that each coordinate falls into. Quantiles follow the
+    data's density, so the key separates dense locations and spends nothing on empty space."""
+    bits = max(min(ORDER_BITS // dim, 12), 1)
+    names = [f"x{i}" for i in range(min(dim, ORDER_BITS))]
+    steps = [q / (1 << bits) for q in range(1, 1 << bits)]
+    flat = locs.select(*(F.col("vec")[i].alias(x) for i, x in enumerate(names)))
+    edges = [np.array(e) for e in flat.approxQuantile(names, steps, 0.25 / (1 << bits))]  # at most 4095 for each coordinate
+
+    @F.arrow_udf("bigint")
+    def key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), dim)
+            out = np.zeros(len(vectors), np.int64)
+            places = [np.searchsorted(e, rows[:, i], "right") for i, e in enumerate(edges)]
+            for bit in range(bits - 1, -1, -1):
+                for place in places:
+                    out = out << 1 | place >> bit & 1
+            yield pa.array(out)
+
+    return key("vec")
+
+
+def location_cells(locs: DataFrame, size: int, dim: int) -> DataFrame:
+    """``cell, members, low, high``: ``locs`` (id, vec; distinct vectors) in cells of ``size`` to twice
+    as many neighbouring locations (fewer only if there are fewer in all), with their bounding boxes."""
+    keyed = locs.withColumn("key", _order_key(locs, dim)) if dim else locs.withColumn("key", F.lit(0))
+    numbered = number_rows(keyed, ["key", "vec"])
+    n = numbered.count()
+    cell = F.floor(F.col("position") * max(n // size, 1) / n).cast("bigint")
+    return numbered.groupBy(cell.alias("cell")).agg(F.collect_list(F.struct("id", "vec")).alias("members"), *_box(
+        [F.col("vec")[i] for i in range(dim)], [F.col("vec")[i] for i in range(dim)]))
+
+
+def _box(low: list[Column], high: list[Column]) -> list[Column]:
+    array = lambda columns, name: F.array(*columns).cast("array<double>").alias(name)
+    return [array(map(F.min, low), "low"), array(map(F.max, high), "high")]
+
+
+def _gap(a: str, b: str, dim: int) -> Column:
+    """Distance between two boxes, 0 if they meet."""
+    low_a, high_a, low_b, high_b = (F.col(f"{x}{side}") for x in (a, b) for side in ("low", "high"))
+    apart = (F.greatest(low_b[i] - high_a[i], low_a[i] - high_b[i], F.lit(0.0)) for i in range(dim))
+    return F.sqrt(reduce(Column.__add__, (x * x for x in apart), F.lit(0.0)))
+
+
+def _nearest_locations(locs: DataFrame, asked: DataFrame, k: int, dim: int) -> DataFrame:
+    """``src, dst, dist``: the k nearest of ``locs`` (id, vec) for each of those in ``asked`` (id)."""
+    distance = (lambda a, b: l2_distance(a, b, dim)) if dim else (lambda a, b: F.lit(0.0))
+    cells = cut_lineage(location_cells(locs, 2 * k, dim))
+
+    # A location's k-th nearest fellow in its own cell bounds how far its neighbours can be.
+    fellows = F.transform("members", lambda m: distance(F.col("m.vec"), m["vec"]))
+    seekers = cells.select("cell", "members", F.explode("members").alias("m")).select(
+        "cell", F.col("m.id").alias("src"), F.col("m.vec").alias("src_vec"),
+        F.coalesce(F.get(F.array_sort(fellows), F.lit(k - 1)), F.lit(math.inf)).alias("reach"))
+    seekers = cut_lineage(seekers.join(asked.withColumnRenamed("id", "src"), "src", "left_semi"))
+
+    boxes = cells.select(F.col("cell").alias("node"), "low", "high")
+    levels, count = [boxes], cells.count()
+    while count > FAN_OUT:  # from the cells up to at most FAN_OUT boxes
+        parent = F.floor(F.col("node") / FAN_OUT).alias("node")
+        boxes = boxes.groupBy(parent).agg(*_box([F.col("low")[i] for i in range(dim)], [F.col("high")[i] for i in range(dim)]))
+        levels.append(boxes)
+        count = -(-count // FAN_OUT)
+
+    # Down the tree: which cells may hold neighbours of a cell's seekers?
+    reach = seekers.groupBy("cell").agg(F.max("reach").alias("reach"))
+    open_ = cells.select("cell", F.col("low").alias("own_low"), F.col("high").alias("own_high")).join(reach, "cell")
+    open_ = open_.withColumn("parent", F.lit(0).cast("bigint"))
+    for number, level in enumerate(reversed(levels)):
+        below = level.select("*", F.floor(F.col("node") / FAN_OUT).alias("parent"))
+        below = F.broadcast(below) if number == 0 else below  # at most FAN_OUT rows
+        open_ = (open_.join(below, "parent").where(_gap("own_", "", dim) <= F.col("reach") * (1 + MARGIN))
+                 .select("cell", "own_low", "own_high", "reach", F.col("node").alias("parent"), "low", "high"))
+        if number + 1 < len(levels):
+            open_ = open_.drop("low", "high")
+    # Each seeker looks only into those cells that its own bound reaches.
+    seekers = seekers.select("cell", "src", "src_vec", F.col("reach").alias("own_reach"),
+                             F.col("src_vec").alias("at_low"), F.col("src_vec").alias("at_high"))
+    looks = (seekers.join(open_.select("cell", "parent", "low", "high"), "cell")
+             .where(_gap("at_", "", dim) <= F.col("own_reach") * (1 + MARGIN)).select("src", "src_vec", "own_reach", "parent"))
+    pairs = (looks.join(cells.select(F.col("cell").alias("parent"), "members"), "parent")
+             .select("src", "src_vec", "own_reach", F.explode("members").alias("m"))
+             .select("src", F.col("m.id").alias("dst"), distance(F.col("src_vec"), F.col("m.vec")).alias("dist"), "own_reach")
+             .where(F.col("dist") <= F.col("own_reach")).drop("own_reach"))
+    best = Window.partitionBy("src").orderBy("dist", "dst")
+    return pairs.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")
 
 
 def core_distances(knn: DataFrame, n_points: DataFrame | None = None, min_pts: int = 15,

@@ -22,16 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corvid.operators.neighbors import core_distances, knn_join
+
 FEATURES = ["AT", "V", "AP", "RH"]
 LABEL = "PE"
 SENSOR_SCHEMA = T.StructType([T.StructField(c, T.DoubleType(), True) for c in [*FEATURES, LABEL]])
 
 
 def merge_copies(df: DataFrame, key: str = "reading_id",
-                 cols: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
-    """One row per reading id. Copies of a reading hold the same measurement, but a
-    copy may miss a field; each field takes a value present in any copy."""
-    return df.groupBy(key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+                 cols: Sequence[str] = (*FEATURES, LABEL), sheet: str = "sheet") -> DataFrame:
+    """One row per reading id. Copies of a reading in several sheets can differ; each field
+    has the value of the first sheet, by name, that knows it (the lowest, if a sheet has two)."""
+    known = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col(sheet).alias("sheet"), F.col(c).alias("value")))
+    return df.groupBy(key).agg(*[F.min(known(c)).alias(c) for c in cols]).select(key, *[F.col(c)["value"].alias(c) for c in cols])
 
 
 def complete_readings(df: DataFrame, key: str = "reading_id",
@@ -40,6 +43,16 @@ def complete_readings(df: DataFrame, key: str = "reading_id",
     return merge_copies(df, key, cols).dropna(subset=list(cols))
 
 
+def unusual_readings(df: DataFrame, key: str = "reading_id", cols: Sequence[str] = FEATURES, fellows: int = 15) -> DataFrame:
+    """``key, score``: the distance of each row to its ``fellows``-th nearest one, itself counted as the
+    first, over ``cols`` in units of their population standard deviation. Columns that don't vary are
+    left out; with fewer than ``fellows`` rows every score is NULL."""
+    spread = df.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first().asDict()
+    scaled = [F.col(c) / spread[c] for c in cols if spread[c]]
+    vectors = df.select(F.col(key).alias("id"), F.array(*scaled).cast("array<double>").alias("vec"))
+    return core_distances(knn_join(vectors, fellows), min_pts=fellows).select(F.col("id").alias(key), F.col("core_dist").alias("score"))
+
+
 def hash_unit(seed: str, key: Column) -> Column:
     """u in [0, 1): first eight hex digits of MD5('<seed>:<key>') / 2^32."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))

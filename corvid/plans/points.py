@@ -48,9 +48,10 @@ def reachability_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbors_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour lists of the core points whose id is a multiple of 1000."""
-    knn, core = _graph(spark, data_dir)
-    ids = core.select("id").where(F.col("id") % 1000 == 0)
-    return nb.neighbors_of(knn, core, ids)
+    pts = points(spark, data_dir)
+    ids = pts.select("id").where(F.col("id") % 1000 == 0)
+    knn = nb.knn_join(pts, MIN_PTS, only=ids)
+    return nb.neighbors_of(knn, nb.core_distances(knn, min_pts=MIN_PTS), ids)
 
 
 def frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvid.operators import regression as ops
-from corvid.session import work_path
+from corvid.session import cut_lineage, work_path
 from corvid.sources.files import read_delimited, read_delimited_inferred
 
 READINGS_SCHEMA = T.StructType([
@@ -86,6 +86,13 @@ def plant_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
+def unusual_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reading_id, score``: how far each reading is from its nearest fellows. Sensor faults and
+    rare operating states stand out with high scores."""
+    one = ops.merge_copies(raw_readings(spark, data_dir)).select("reading_id", *ops.FEATURES).dropna()
+    return ops.unusual_readings(cut_lineage(one))
+
+
 def plant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per sensor column."""
     one = ops.merge_copies(raw_readings(spark, data_dir))
@@ -222,26 +229,24 @@ def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB dialect over a ``plant_readings`` view.
 
-READINGS_SQL = """
-SELECT reading_id, any_value("AT") AS "AT", any_value(V) AS V, any_value(AP) AS AP,
-       any_value(RH) AS RH, any_value(PE) AS PE,
-       ('x' || substr(md5('1900009193:' || reading_id::VARCHAR), 1, 8))::BIT::BIGINT / 4294967296.0 < 0.15 AS is_test
-FROM plant_readings
-GROUP BY reading_id
-HAVING any_value("AT") IS NOT NULL AND any_value(V) IS NOT NULL AND any_value(AP) IS NOT NULL
-   AND any_value(RH) IS NOT NULL AND any_value(PE) IS NOT NULL"""
+# Each field of a reading is that of the first sheet that knows it.
+ONE_PER_READING_SQL = "SELECT reading_id, " + ", ".join(
+    f'min({{\'s\': sheet, \'v\': "{c}"}}) FILTER (WHERE "{c}" IS NOT NULL).v AS "{c}"' for c in [*ops.FEATURES, ops.LABEL]
+) + " FROM plant_readings GROUP BY reading_id"
+
+READINGS_SQL = f"""
+SELECT *, ('x' || substr(md5('1900009193:' || reading_id::VARCHAR), 1, 8))::BIT::BIGINT / 4294967296.0 < 0.15 AS is_test
+FROM ({ONE_PER_READING_SQL})
+WHERE "AT" IS NOT NULL AND V IS NOT NULL AND AP IS NOT NULL AND RH IS NOT NULL AND PE IS NOT NULL"""
 
 TRAIN_TEST_SPLIT_SQL = f"SELECT reading_id, is_test FROM ({READINGS_SQL})"
 
 ASSEMBLE_FEATURES_SQL = f"""
 SELECT reading_id, ["AT", V, AP, RH] AS features, PE AS label FROM ({READINGS_SQL})"""
 
-_ONE_PER_READING = """(SELECT reading_id, any_value("AT") AS "AT", any_value(V) AS V, any_value(AP) AS AP,
-       any_value(RH) AS RH, any_value(PE) AS PE FROM plant_readings GROUP BY reading_id)"""
-
 PLANT_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS name, count("{c}") AS n, avg("{c}") AS mean, stddev_samp("{c}") AS stddev,
-       min("{c}") AS min, max("{c}") AS max FROM {_ONE_PER_READING}""" for c in [*ops.FEATURES, ops.LABEL])
+       min("{c}") AS min, max("{c}") AS max FROM ({ONE_PER_READING_SQL})""" for c in [*ops.FEATURES, ops.LABEL])
 
 LABEL_CORRELATIONS_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS feature, count(*) FILTER (WHERE "{c}" IS NOT NULL AND PE IS NOT NULL) AS n,
@@ -249,4 +254,12 @@ LABEL_CORRELATIONS_SQL = " UNION ALL ".join(
              AND var_pop(CASE WHEN PE IS NOT NULL THEN "{c}" END) > 0
              AND var_pop(CASE WHEN "{c}" IS NOT NULL THEN PE END) > 0
             THEN corr("{c}", PE) END AS corr
-       FROM {_ONE_PER_READING}""" for c in ops.FEATURES)
+       FROM ({ONE_PER_READING_SQL})""" for c in ops.FEATURES)
+
+UNUSUAL_READINGS_SQL = f"""
+WITH r AS (SELECT * FROM ({ONE_PER_READING_SQL}) WHERE "AT" IS NOT NULL AND V IS NOT NULL AND AP IS NOT NULL AND RH IS NOT NULL),
+s AS (SELECT stddev_pop("AT") AS a, stddev_pop(V) AS v, stddev_pop(AP) AS p, stddev_pop(RH) AS h, count(*) AS n FROM r),
+x AS (SELECT reading_id, coalesce("AT" / nullif(s.a, 0), 0) AS a, coalesce(r.V / nullif(s.v, 0), 0) AS v,
+             coalesce(AP / nullif(s.p, 0), 0) AS p, coalesce(RH / nullif(s.h, 0), 0) AS h FROM r, s),
+d AS (SELECT q.reading_id, sqrt((q.a - o.a) ** 2 + (q.v - o.v) ** 2 + (q.p - o.p) ** 2 + (q.h - o.h) ** 2) AS dist FROM x q, x o)
+SELECT reading_id, CASE WHEN count(*) >= 15 THEN list_sort(min(dist, 15))[15] END AS score FROM d GROUP BY reading_id"""

@@ -2,6 +2,8 @@ import math
 import random
 import re
 
+import pytest
+
 from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import clustering as clu
 from corvid.operators import neighbors as nb
@@ -48,9 +50,8 @@ def test_knn_matches_brute_force_with_duplicates(spark):
     pts += [(200 + i, pts[i][1]) for i in range(10)]  # exact repeats under other ids
     pts += [(300, (1e4, 1e4)), (301, (-1e4, 5.0))]    # far, sparse points
     want = [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 15)]
-    for bound in (0, 256):  # with and without collapsing shared coordinates
-        knn = nb.knn_join(pts_df(spark, pts), 15, collapse_above=bound)
-        assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
+    knn = nb.knn_join(pts_df(spark, pts), 15)
+    assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
 
 
 def test_parse_points_rejects_bad_lines(spark):
@@ -76,27 +77,21 @@ def test_point_queries_match_sql(spark, data_root):
             assert_same_rows(got, duck_rows(getattr(plans, name.upper() + "_SQL"), folder, ["point_lines"]))
 
 
-def walk(edges):
-    """Brute-force cluster ordering straight from its definition."""
-    ids = sorted({s for s, _, _ in edges} | {d for _, d, _ in edges})
-    out, seen = {}, set()
-    key = lambda r: (r is None, r if r is not None else 0)
-    for root in ids:
-        if root in seen:
-            continue
-        step, node, reach, cand = 0, root, None, {}
-        while True:
-            seen.add(node)
-            out[node] = (root, step, reach)
-            for s, d, r in edges:
-                if s == node and d not in seen and (d not in cand or key(r) < key(cand[d])):
-                    cand[d] = r
-            cand = {d: r for d, r in cand.items() if d not in seen}
-            if not cand:
-                break
-            node = min(cand, key=lambda d: (key(cand[d]), d))
-            reach, step = cand.pop(node), step + 1
-    return out
+@pytest.mark.parametrize("dim", [2, 4])
+def test_knn_stands_uneven_data(spark, dim):
+    rng = random.Random(dim)
+    pts = [(i, tuple(rng.gauss(0, 10 ** rng.randint(-3, 4)) for _ in range(dim))) for i in range(900)]
+    pts += [(1000 + i, tuple(float(rng.randint(0, 3)) for _ in range(dim))) for i in range(100)]  # many ties
+    pts.append((2000, (1e12,) * dim))
+    df = pts_df(spark, pts)
+    got = sorted((r.src, r.dst, r.dist, r.rank) for r in nb.knn_join(df, 6).collect())
+    for a, b in zip(got, brute_knn(pts, 6), strict=True):
+        assert (a[0], a[1], a[3]) == (b[0], b[1], b[3]) and math.isclose(a[2], b[2], rel_tol=1e-12)
+    some = nb.knn_join(df, 6, only=spark.createDataFrame([(3,), (1001,), (2000,), (9999,)], "id bigint"))
+    assert sorted((r.src, r.dst, r.dist, r.rank) for r in some.collect()) == [r for r in got if r[0] in (3, 1001, 2000)]
+    distinct = df.dropDuplicates(["vec"])
+    sizes = [len(r.members) for r in nb.location_cells(distinct, 12, dim).collect()]
+    assert sum(sizes) == distinct.count() and min(sizes) >= 12 and max(sizes) <= 24
 
 
 def test_knn_with_a_hot_location(spark):
@@ -104,9 +99,8 @@ def test_knn_with_a_hot_location(spark):
     pts = [(i, (rng.uniform(0, 50), rng.uniform(0, 50))) for i in range(80)]
     pts += [(1000 + i, (25.0, 25.0)) for i in range(40)]  # a third of all points on one spot
     want = [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 15)]
-    for bound in (0, 256):  # with and without collapsing shared coordinates
-        knn = nb.knn_join(pts_df(spark, pts), 15, collapse_above=bound)
-        assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
+    knn = nb.knn_join(pts_df(spark, pts), 15)
+    assert sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect()) == want
 
 
 def test_read_points_from_file_numbers_lines(spark, tmp_path):
@@ -128,7 +122,6 @@ def test_read_points_from_file_numbers_lines(spark, tmp_path):
 def test_knn_in_five_dimensions(spark):
     rng = random.Random(11)
     pts = [(i, tuple(rng.gauss(0, 3) + (20 if i % 2 else 0) for _ in range(5))) for i in range(90)]
-    for bound in (0, 256):
-        knn = nb.knn_join(pts_df(spark, pts), 7, collapse_above=bound)
-        got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect())
-        assert got == [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 7)]
+    knn = nb.knn_join(pts_df(spark, pts), 7)
+    got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect())
+    assert got == [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 7)]

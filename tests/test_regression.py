@@ -76,3 +76,22 @@ def test_tune_linear_chooses_lowest_cv(spark, sf_small):
     assert len(rows) == 10 and sum(r.chosen for r in rows) == 1
     best = min(rows, key=lambda r: (r.cv_rmse, r.penalty))
     assert best.chosen and best.test_rmse is not None
+
+
+def test_fields_come_from_the_first_sheet_that_knows_them(spark):
+    rows = [(1, "b", 2.0, 5.0), (1, "a", None, 6.0), (1, "c", 3.0, 7.0), (2, "b", None, 1.0), (2, "a", None, None)]
+    one = ops.merge_copies(spark.createDataFrame(rows, "reading_id bigint, sheet string, AT double, V double"), cols=["AT", "V"])
+    assert sorted(map(tuple, one.collect())) == [(1, 2.0, 6.0), (2, None, 1.0)]
+
+
+def test_unusual_readings(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        folder = f"{data_root}/{sf}"
+        assert_same_rows(spark_rows(plans.unusual_readings_job(spark, folder)),
+                         duck_rows(plans.UNUSUAL_READINGS_SQL, folder, ["plant_readings"]))
+    rows = [(i, float(i % 5), 1.0, 1.0, 1.0) for i in range(20)] + [(99, 1e12, 1.0, 1.0, 1.0)]
+    found = {r.reading_id: r.score for r in ops.unusual_readings(
+        spark.createDataFrame(rows, "reading_id bigint, AT double, V double, AP double, RH double")).collect()}
+    assert max(found, key=found.get) == 99 and len(found) == 21
+    few = ops.unusual_readings(spark.createDataFrame(rows[:14], "reading_id bigint, AT double, V double, AP double, RH double"))
+    assert [r.score for r in few.collect()] == [None] * 14
