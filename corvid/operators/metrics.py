@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES = ["namespace", "service", "instance"]
@@ -107,3 +107,74 @@ def service_latency(series_latency: DataFrame, target: float = 0.1,
     mean = F.when((F.col("n_series") > 0) & (F.col("_c") != 0), F.col("_s") / F.col("_c"))
     return agg.select(*group, "window_start", "window_end", "n_series",
                       mean.alias("mean_latency"), (mean > target).alias("above_target"))
+
+
+def minute_states(samples: DataFrame, labels: Sequence[str] = SERIES) -> DataFrame:
+    """``labels, at, state``: what each series' samples of one minute contribute to any longer
+    window: their first and last sample, their number and the increase of both counters. ``at``
+    lies within the minute and carries its event time, so a stream can window it again."""
+    entry = F.struct(_micros(event_time()).alias("t"), F.col("sample_id").alias("id"), "latency_sum", "latency_count")
+    # A cast would drop the watermark that a stream's time column carries.
+    time = F.col("ts") if samples.schema["ts"].dataType.typeName() == "timestamp" else event_time()
+    minutes = labelled_samples(samples).groupBy(*labels, F.window(time, "1 minute").alias("w")).agg(
+        F.array_sort(F.collect_set(entry)).alias("samples"))
+    s = F.col("samples")
+    state = F.struct(F.element_at(s, 1).alias("first"), F.element_at(s, -1).alias("last"), F.size(s).alias("n"),
+                     _increase(s, "latency_sum").alias("latency_sum"), _increase(s, "latency_count").alias("latency_count"))
+    return minutes.select(*labels, F.window_time("w").alias("at"), state.alias("state"))
+
+
+def _merged_rate(states: Column, field: str) -> Column:
+    """Rate over consecutive states: their own increases and those between one's last sample and the
+    next one's first, a drop counting as a restart from zero."""
+    n = F.size(states)
+    between = F.zip_with(F.slice(states, F.lit(1), n - 1), F.slice(states, F.lit(2), n - 1), lambda a, b: F.when(
+        b["first"][field] >= a["last"][field], b["first"][field] - a["last"][field]).otherwise(b["first"][field]))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+    elapsed = (F.element_at(states, -1)["last"]["t"] - F.element_at(states, 1)["first"]["t"]) / 1e6
+    increase = total(F.transform(states, lambda s: s[field])) + F.when(n >= 2, total(between)).otherwise(0.0)
+    # One guard keeps the lookups away from empty arrays.
+    return F.when(n >= 1, F.when((total(F.transform(states, lambda s: s["n"])) >= 2) & (elapsed > 0), increase / elapsed))
+
+
+def moving_rates(samples: DataFrame, labels: Sequence[str] = SERIES) -> DataFrame:
+    """``labels, at``, and for the last two and the last five minutes before each whole minute ``at``
+    the rates of both counters: ``sum_rate_2m``, ``count_rate_2m``, ``sum_rate_5m``, ``count_rate_5m``.
+
+    Samples are reduced to one state for each minute; only these small states are put into the
+    overlapping windows and merged there. Works on tables and on streams."""
+    window = F.window("at", "5 minutes", "1 minute").alias("w")
+    merged = minute_states(samples, labels).groupBy(*labels, window).agg(F.array_sort(F.collect_list(F.struct(
+        F.col("state.first.t").alias("t"), "state"))).alias("states"))
+    recent = F.unix_micros("w.end") - 120_000_000
+    merged = merged.select(*labels, F.col("w.end").alias("at"), F.transform("states", lambda s: s["state"]).alias("all"),
+                           F.transform(F.filter("states", lambda s: s["t"] >= recent), lambda s: s["state"]).alias("late"))
+    return merged.select(*labels, "at", *[_merged_rate(F.col(states), f"latency_{field}").alias(f"{field}_rate_{name}")
+                                          for states, name in (("late", "2m"), ("all", "5m")) for field in ("sum", "count")])
+
+
+def moving_latency(samples: DataFrame, target: float = 0.1, labels: Sequence[str] = SERIES) -> DataFrame:
+    """Every minute, each series' request rate and mean latency over the last two and five minutes,
+    flagged if the latter is above ``target`` seconds."""
+    def mean(name: str) -> Column:
+        return F.when(F.col(f"count_rate_{name}") != 0, F.col(f"sum_rate_{name}") / F.col(f"count_rate_{name}"))
+
+    columns = [c for name in ("2m", "5m") for c in (F.col(f"count_rate_{name}").alias(f"request_rate_{name}"),
+                                                    mean(name).alias(f"mean_latency_{name}"))]
+    return moving_rates(samples, labels).select(*labels, "at", *columns, (mean("5m") > target).alias("above_target"))
+
+
+def latency_breaches(samples: DataFrame, target: float = 0.1, group: Sequence[str] = ("namespace", "service")) -> DataFrame:
+    """``group, started_at, ended_at, n_minutes, peak_latency``: each longest run of whole minutes at
+    which a service's mean latency over the last five minutes is above ``target``. A minute
+    without a mean ends a run, like one at or below the target."""
+    known = F.col("sum_rate_5m").isNotNull() & F.col("count_rate_5m").isNotNull()
+    means = moving_rates(samples).where(known).groupBy(*group, "at").agg(
+        F.sum("sum_rate_5m").alias("s"), F.sum("count_rate_5m").alias("c"))
+    slow = means.select(*group, "at", F.when(F.col("c") != 0, F.col("s") / F.col("c")).alias("mean")).where(F.col("mean") > target)
+    # Within a run, minutes and their numbers grow alike. A service has one row a minute here.
+    number = F.row_number().over(Window.partitionBy(*group).orderBy("at"))
+    run = F.floor(F.unix_micros("at") / 60_000_000) - number
+    return slow.withColumn("run", run).groupBy(*group, "run").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count("*").alias("n_minutes"),
+        F.max("mean").alias("peak_latency")).drop("run")

@@ -30,6 +30,16 @@ def service_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.service_latency(mean_latency(spark, data_dir), 0.1)
 
 
+def moving_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' request rate and mean latency over the last minutes, every minute."""
+    return ops.moving_latency(latency_samples(spark, data_dir), 0.1)
+
+
+def latency_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, how long and how badly each service was slower than its scaling target."""
+    return ops.latency_breaches(latency_samples(spark, data_dir), 0.1)
+
+
 def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``access_lines`` as a file stream until it is drained, keeping the parsed
     table and the quarantine current; return the parsed table. Another call goes on where the
@@ -85,3 +95,31 @@ SELECT namespace, service, window_start, window_end,
             THEN sum(sum_rate) FILTER (WHERE sum_rate IS NOT NULL AND count_rate IS NOT NULL)
                  / sum(count_rate) FILTER (WHERE sum_rate IS NOT NULL AND count_rate IS NOT NULL) END > 0.1 AS above_target
 FROM ({MEAN_LATENCY_SQL}) GROUP BY ALL"""
+
+
+def _moving_rates_sql(minutes: int) -> str:
+    """Rates over the samples of ``minutes`` before each whole minute, every sample counted anew."""
+    rate = lambda value: f"""CASE WHEN count(*) >= 2 AND max(t) > min(t) THEN sum(CASE WHEN prev.{value} IS NULL THEN 0
+        WHEN o.{value} >= prev.{value} THEN o.{value} - prev.{value} ELSE o.{value} END)::DOUBLE / ((max(t) - min(t)) / 1e6) END"""
+    return f"""
+SELECT namespace, service, instance, minute_end, {rate('latency_sum')} AS s, {rate('latency_count')} AS c
+FROM (SELECT *, lag({{'latency_sum': latency_sum, 'latency_count': latency_count}}) OVER (
+        PARTITION BY namespace, service, instance, minute_end ORDER BY t, sample_id) AS prev
+      FROM (SELECT x.*, (t // 60000000 + k) * 60000000 AS minute_end
+            FROM (SELECT DISTINCT sample_id, namespace, service, instance, epoch_us(ts) AS t, latency_sum, latency_count
+                  FROM latency_samples WHERE {_LABELLED}) x, range(1, {minutes + 1}) r(k))) o
+GROUP BY ALL"""
+
+
+MOVING_LATENCY_SQL = f"""
+SELECT namespace, service, instance, make_timestamp(minute_end) AS "at", two.c AS request_rate_2m, CASE WHEN two.c <> 0 THEN two.s / two.c END AS mean_latency_2m,
+       five.c AS request_rate_5m, CASE WHEN five.c <> 0 THEN five.s / five.c END AS mean_latency_5m,
+       CASE WHEN five.c <> 0 THEN five.s / five.c END > 0.1 AS above_target
+FROM ({_moving_rates_sql(5)}) five LEFT JOIN ({_moving_rates_sql(2)}) two USING (namespace, service, instance, minute_end)"""
+
+LATENCY_BREACHES_SQL = f"""
+WITH m AS (SELECT namespace, service, minute_end, CASE WHEN sum(c) <> 0 THEN sum(s) / sum(c) END AS mean
+           FROM ({_moving_rates_sql(5)}) WHERE s IS NOT NULL AND c IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, minute_end // 60000000 - row_number() OVER (PARTITION BY namespace, service ORDER BY minute_end) AS run FROM m WHERE mean > 0.1)
+SELECT namespace, service, make_timestamp(min(minute_end)) AS started_at, make_timestamp(max(minute_end)) AS ended_at,
+       count(*) AS n_minutes, max(mean) AS peak_latency FROM r GROUP BY namespace, service, run"""

@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
+
 from comparison import assert_same_rows, duck_rows, spark_rows
 from corvid.operators import metrics as ops
 from corvid.plans import metrics as plans
-from corvid.streaming.latency import start_mean_latency_stream
+from corvid.streaming.latency import start_mean_latency_stream, start_moving_latency_stream
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 SCHEMA = ("sample_id bigint, namespace string, service string, instance string, ts timestamp_ntz, "
@@ -38,12 +40,32 @@ def test_single_sample_and_empty_labels(spark):
 def test_metric_queries_match_sql(spark, data_root):
     for sf in ("sf0.01", "odd"):
         folder = f"{data_root}/{sf}"
-        for name in ("counter_rate", "mean_latency", "service_latency_report"):
+        for name in ("counter_rate", "mean_latency", "service_latency_report", "moving_latency", "latency_breaches_job"):
             got = spark_rows(getattr(plans, name)(spark, folder))
-            assert_same_rows(got, duck_rows(getattr(plans, name.upper() + "_SQL"), folder, ["latency_samples"]))
+            sql = getattr(plans, name.upper().removesuffix("_JOB") + "_SQL")
+            assert_same_rows(got, duck_rows(sql, folder, ["latency_samples"]))
+
+
+def test_moving_latency_equals_mean_latency_at_whole_windows(spark, sf_small):
+    columns = ["namespace", "service", "instance"]
+    moving = plans.moving_latency(spark, sf_small).where("minute(at) % 5 = 0").select(*columns, "at", "request_rate_5m", "mean_latency_5m")
+    whole = plans.mean_latency(spark, sf_small).select(*columns, "window_end", "count_rate", "mean_latency")
+    assert_same_rows(spark_rows(moving), spark_rows(whole))
+
+
+def test_breaches_end_at_minutes_without_a_mean(spark):
+    # Two samples a minute, 0.5 s a request; the series is silent from minute 10 to 19.
+    rows = [(2 * m + i, "ns", "svc", "a", T0 + dt.timedelta(minutes=m, seconds=20 * i), 5.0 * (2 * m + i), 10 * (2 * m + i), T0)
+            for m in [*range(10), *range(20, 23)] for i in range(2)]
+    found = ops.latency_breaches(samples(spark, rows)).orderBy("started_at").collect()
+    minute = lambda m: T0 + dt.timedelta(minutes=m)
+    assert [(r.started_at, r.ended_at, r.n_minutes) for r in found] == [(minute(1), minute(14), 14), (minute(21), minute(27), 7)]
+    assert all(abs(r.peak_latency - 0.5) < 1e-9 for r in found)
 
 
-def test_stream_equals_batch_across_restart(spark, tmp_path):
+@pytest.mark.parametrize("start,of_table", [(start_mean_latency_stream, ops.mean_latency),
+                                            (start_moving_latency_stream, ops.moving_latency)])
+def test_stream_equals_batch_across_restart(spark, tmp_path, start, of_table):
     src, out, ck = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ck")
     rows = []
     for i in range(80):  # samples every 15 s over 20 minutes, two series
@@ -59,7 +81,7 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     def run():
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", True).parquet(str(src)))
-        start_mean_latency_stream(stream, out, ck, available_now=True).awaitTermination()
+        start(stream, out, ck, available_now=True).awaitTermination()
 
     samples(spark, chunks[0]).coalesce(1).write.parquet(str(src / "c0"))
     run()
@@ -68,6 +90,6 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
         samples(spark, c).coalesce(1).write.parquet(str(src / f"c{i}"))
     run()
     got = spark_rows(spark.read.parquet(out))
-    batch = ops.mean_latency(samples(spark, rows))
+    batch = of_table(samples(spark, rows))
     assert 0 < first < len(got)
     assert_same_rows(got, spark_rows(batch))
