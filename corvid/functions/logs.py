@@ -53,6 +53,13 @@ def content_size(size: Column) -> Column:
         size.rlike(r"^[0-9]+$"), size.try_cast("bigint"))
 
 
+def utc_time(date_time: Column, line: Column) -> Column:
+    """The time of a valid line in UTC: as written, minus the offset behind it (±hhmm)."""
+    offset = F.regexp_extract(line, r"^\S+ \S+ \S+ \[\S+\s([+-]\d{4})\]", 1)
+    part = lambda at: F.concat(F.substring(offset, 1, 1), F.substring(offset, at, 2)).cast("int")
+    return date_time - F.make_dt_interval(F.lit(0), part(2), part(4))
+
+
 PARSED_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
                  "protocol", "response_code", "content_size"]
 

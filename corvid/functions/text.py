@@ -51,6 +51,13 @@ def normalized_words(line: Column | str) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(NORMALIZED_TOKEN_PATTERN), 0)
 
 
+def script_words(text: Column | str) -> Column:
+    """Text in any script -> array of lower-case words of letters, combining marks and decimal
+    digits; other characters are deleted, white space separates. NULL gives NULL."""
+    kept = F.regexp_replace(F.lower(_col(text)), r"(?U)[^\p{L}\p{M}\p{Nd}\s]", "")
+    return F.regexp_extract_all(kept, F.lit(r"(?U)\S+"), 0)
+
+
 def adjacent_pairs(tokens: Column) -> Column:
     """Array of tokens -> array of struct(left_word, right_word) for adjacent tokens.
 

@@ -69,3 +69,10 @@ def density_clusters(knn: DataFrame, core: DataFrame, eps: float, min_size: int)
     return comp.join(sizes, "component").select(
         "id", F.when(F.col("size") >= min_size, F.col("component")).otherwise(F.lit(-1))
         .cast("bigint").alias("cluster"))
+
+
+def cluster_profile(labelled: DataFrame) -> DataFrame:
+    """``cluster, n_points``, centre and extent for each label of ``labelled`` (id, x, y, cluster)."""
+    return labelled.groupBy("cluster").agg(
+        F.count("*").alias("n_points"), F.avg("x").alias("center_x"), F.avg("y").alias("center_y"),
+        F.min("x").alias("min_x"), F.max("x").alias("max_x"), F.min("y").alias("min_y"), F.max("y").alias("max_y"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.logs import hour_of_day, parse_log_columns, rejection_reason
+from corvid.functions.logs import hour_of_day, parse_log_columns, rejection_reason, utc_time
 
 PARSED_COLUMNS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
                   "protocol", "response_code", "content_size"]
@@ -204,3 +204,31 @@ def long_report(parse_counts: DataFrame, logs: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("value").isNotNull())
+
+
+def host_sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``host, started_at, ended_at, n_requests, n_endpoints, bytes, entry_endpoint``: each host's valid
+    requests of ``parsed`` (with ``line``) in visits. Requests at most ``gap_minutes`` apart belong
+    together; times are in UTC.
+
+    Requests of a host within one slot of ``gap_minutes`` always share a visit. So requests are first
+    summed up by host, slot and endpoint, which spreads a busy host over many tasks; visits are
+    then made of slots, of which a host has a few dozen a day.
+    """
+    requests = parsed.where("is_valid").select("line_id", "host", "endpoint", "content_size", utc_time(
+        F.col("date_time"), F.col("line")).alias("at"))
+    seconds = F.unix_seconds(F.col("at").cast("timestamp"))
+    first = F.min(F.struct("at", "line_id")).alias("first")
+    hits = requests.groupBy("host", F.floor(seconds / (60 * gap_minutes)).alias("slot"), "endpoint").agg(
+        first, F.max("at").alias("last"), F.count("*").alias("n"), F.sum("content_size").alias("bytes"))
+    slots = hits.groupBy("host", "slot").agg(F.min("first.at").alias("start"), F.max("last").alias("end"))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    before = F.lag("end").over(in_order)
+    opens = before.isNull() | (F.col("start") > before + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes)))
+    slots = slots.withColumn("opened", F.when(opens, F.col("start"))).select(
+        "host", "slot", F.max("opened").over(in_order).alias("started_at"))
+    by_endpoint = hits.join(slots, ["host", "slot"]).groupBy("host", "started_at", "endpoint").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    return by_endpoint.groupBy("host", "started_at").agg(
+        F.max("last").alias("ended_at"), F.sum("n").alias("n_requests"), F.count("*").alias("n_endpoints"),
+        F.sum("bytes").alias("bytes"), F.min(F.struct("first", "endpoint"))["endpoint"].alias("entry_endpoint"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corvid.session import cut_lineage
 
-from corvid.functions.text import adjacent_pairs, normalized_words, split_words
+from corvid.functions.text import adjacent_pairs, normalized_words, script_words, split_words
 
 
 # ----------------------------------------------------------------------------- tokens
@@ -237,3 +237,55 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str = "positi
     numbered = tagged.join(F.broadcast(offsets), "_pid")
     return numbered.withColumn(out_col, F.col("_offset") + F.col("_local")).drop(
         "_pid", "_local", "_offset")
+
+
+# ----------------------------------------------------------------------------- associations and checks
+
+def normalized_bigrams(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per pair of neighbouring normalised tokens of a line: ``left_word, right_word``."""
+    tokens = lines.select(normalized_words(line_col).alias("_tokens"))
+    return tokens.select(F.explode(adjacent_pairs(F.col("_tokens"))).alias("p")).select("p.*")
+
+
+def pair_lift(pairs: DataFrame) -> DataFrame:
+    """``left_word, right_word, n, expected, lift`` for each distinct pair: its occurrences, how many there
+    would be if words met by chance, and the ratio of both.
+
+    Counts of pairs, of both sides and of all come from one aggregate over grouping sets."""
+    left, right = F.col("left_word"), F.col("right_word")
+    counted = pairs.groupBy("left_word", "right_word").agg(F.count("*").alias("n"))
+    sets = cut_lineage(counted.groupingSets([[left, right], [left], [right], []], left, right).agg(
+        F.sum("n").alias("n"), F.grouping_id().alias("set")))
+    total = sets.where("set = 3").select("n").first()
+    margin = lambda number, word, name: sets.where(f"set = {number}").select(word, F.col("n").alias(name))
+    joined = (sets.where("set = 0").drop("set").join(margin(1, "left_word", "n_left"), "left_word")
+              .join(margin(2, "right_word", "n_right"), "right_word"))
+    expected = F.col("n_left").cast("double") * F.col("n_right") / F.lit(float(total["n"] or 1) if total else 1.0)
+    return joined.select("left_word", "right_word", "n", expected.alias("expected"), (F.col("n") / expected).alias("lift"))
+
+
+def vocabulary_by(docs: DataFrame, group: str, text: str) -> DataFrame:
+    """``group, word, n, n_docs, share``: words in any script for each value of ``group`` (NULL is one):
+    occurrences, rows of ``docs`` that hold the word, and its share of the group's words.
+
+    A row's words are sorted first, so that each marks its first occurrence and both counts come
+    from one aggregate that is summed up before anything is shuffled."""
+    words = docs.select(group, F.array_sort(script_words(text)).alias("_words"))
+    marked = F.transform("_words", lambda w, i: F.struct(w.alias("word"), (
+        (i == 0) | (F.get(F.col("_words"), i - 1) != w)).alias("first")))
+    counts = words.select(group, F.explode(marked).alias("w")).groupBy(group, "w.word").agg(
+        F.count("*").alias("n"), F.count_if("w.first").alias("n_docs"))
+    totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("n").alias("_total"))
+    return counts.join(totals, F.col(group).eqNullSafe(F.col("_group"))).select(
+        group, "word", "n", "n_docs", (F.col("n") / F.col("_total")).alias("share"))
+
+
+def compare_stripes(stripes: DataFrame, counts: DataFrame) -> DataFrame:
+    """``left_word, right_word, n_stripes, n_merged, n_pairs, is_equal`` for every pair found in ``stripes``
+    or in ``counts``: 0 where one of them lacks it."""
+    flat = stripes.select("left_word", F.explode("stripe").alias("right_word", "n")).groupBy("left_word", "right_word").agg(
+        F.count("*").alias("n_stripes"), F.sum("n").alias("n_merged"))
+    both = flat.join(counts.withColumnRenamed("n", "n_pairs"), ["left_word", "right_word"], "full_outer")
+    known = both.fillna(0, ["n_stripes", "n_merged", "n_pairs"])
+    return known.select("left_word", "right_word", "n_stripes", "n_merged", "n_pairs",
+                        (F.col("n_merged") == F.col("n_pairs")).alias("is_equal"))

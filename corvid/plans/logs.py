@@ -63,6 +63,11 @@ def log_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.long_report(counts, spark.read.parquet(f"{base}/requests"))
 
 
+def host_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's requests in visits, across all servers and days."""
+    return ops.host_sessions(parsed_lines(spark, data_dir))
+
+
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quarantine(parsed_lines(spark, data_dir))
 
@@ -264,3 +269,13 @@ UNION ALL SELECT 'hourly_hosts', hour::VARCHAR, n_hosts FROM ({HOURLY_UNIQUE_HOS
 UNION ALL SELECT 'hourly_requests_per_host', hour::VARCHAR, avg_requests FROM ({HOURLY_REQUESTS_PER_HOST_SQL})
 UNION ALL SELECT 'not_found', '', n FROM ({NOT_FOUND_COUNT_SQL})
 UNION ALL SELECT 'hourly_not_found', hour::VARCHAR, n FROM ({HOURLY_NOT_FOUND_SQL})"""
+
+HOST_SESSIONS_SQL = f"""
+WITH r AS (SELECT *, date_time - CASE WHEN o[1] = '-' THEN -1 ELSE 1 END * (o[2:3]::INT * INTERVAL 1 HOUR + o[4:5]::INT * INTERVAL 1 MINUTE) AS utc
+           FROM (SELECT *, regexp_extract(line, '\\s([+-][0-9]{{4}})\\] "', 1) AS o FROM ({PARSED_LINES_SQL}) WHERE is_valid)),
+g AS (SELECT *, lag(utc) OVER (PARTITION BY host ORDER BY utc, line_id) AS prev FROM r),
+s AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR utc > prev + INTERVAL 30 MINUTE) OVER (
+        PARTITION BY host ORDER BY utc, line_id) AS session FROM g)
+SELECT host, min(utc) AS started_at, max(utc) AS ended_at, count(*) AS n_requests, count(DISTINCT endpoint) AS n_endpoints,
+       sum(content_size)::BIGINT AS bytes, first(endpoint ORDER BY utc, line_id) AS entry_endpoint
+FROM s GROUP BY host, session"""

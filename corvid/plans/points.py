@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import clustering as clu
 from corvid.operators import neighbors as nb
+from corvid.session import work_path
 from corvid.sources.files import parse_points, read_table
 
 MIN_PTS = 15
@@ -67,6 +68,16 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clu.density_clusters(knn, core, EPS, MIN_SIZE)
 
 
+def cluster_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the labelled point table (id, x, y, cluster) and return where each cluster lies and how
+    large it is; noise, labelled -1, has a row of its own."""
+    path = work_path(spark, "labelled-points")
+    labels = density_clusters(spark, data_dir)
+    (points(spark, data_dir).join(labels, "id").select("id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y"), "cluster")
+     .write.parquet(path))
+    return clu.cluster_profile(spark.read.parquet(path))
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB dialect over a ``point_lines`` view; the neighbour oracle is brute force.
 

@@ -15,7 +15,7 @@ from corvid.functions.text import format_pair, normalize_text
 from corvid.operators import text as ops
 from corvid.operators.relational import totals
 from corvid.session import work_path
-from corvid.sources.files import (read_counts, read_frequencies, read_table,
+from corvid.sources.files import (number_file_lines, read_counts, read_frequencies, read_table,
                                   write_results)
 
 
@@ -60,6 +60,13 @@ def publish_bigram_frequencies_via_stripes(lines: DataFrame, path: str,
     write_results(report, path, ["left_word", "right_word"], ["value"], num_files)
 
 
+def load_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of text files into a table of numbered lines and return that table."""
+    base = work_path(spark, "text-folder")
+    number_file_lines(spark, folder, f"{base}/read").write.parquet(f"{base}/lines")
+    return spark.read.parquet(f"{base}/lines")
+
+
 # ----------------------------------------------------------------------------- analyzers
 
 def _with_summary(top: DataFrame, summary: DataFrame) -> DataFrame:
@@ -145,6 +152,23 @@ def range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(lines, "line_no", F.col("line_no") % 7 == 0).withColumn("total", F.coalesce("total", F.lit(0)))
 
 
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring normalised words with how much oftener they meet than chance would have it."""
+    return ops.pair_lift(ops.normalized_bigrams(book_lines(spark, data_dir)))
+
+
+def vocabulary_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of documents in any script, counted language by language."""
+    return ops.vocabulary_by(read_table(spark, data_dir, "documents"), "lang", "text")
+
+
+def stripe_merge_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigram counts merged from the stripes of each book beside counts of all pairs at once."""
+    lines = book_lines(spark, data_dir)
+    per_book = ops.bigrams(lines, keep=["book"]).groupBy("book", "left_word", "right_word").agg(F.count("*").alias("n"))
+    return ops.compare_stripes(ops.bigram_stripes(per_book, by=["book"]), ops.bigram_count(lines))
+
+
 def followers_of_the(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most often follow 'the', with their probabilities."""
     return ops.followers(book_lines(spark, data_dir), "the", 10)
@@ -312,3 +336,22 @@ FROM ({BIGRAM_COUNTS_SQL})"""
 RANGE_TOTALS_SQL = """
 SELECT count(*) AS n, coalesce(sum(line_no), 0)::BIGINT AS total,
        coalesce(sum(line_no) FILTER (WHERE line_no % 7 = 0), 0)::BIGINT AS matching_total FROM book_lines"""
+
+COLLOCATIONS_SQL = f"""
+WITH t AS (SELECT {_NORM_TOKENS} AS w FROM book_lines),
+p AS (SELECT w[i] AS left_word, w[i + 1] AS right_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM t WHERE len(w) > 1)),
+c AS (SELECT left_word, right_word, count(*) AS n FROM p GROUP BY ALL),
+e AS (SELECT *, sum(n) OVER (PARTITION BY left_word)::DOUBLE * sum(n) OVER (PARTITION BY right_word) / sum(n) OVER () AS expected FROM c)
+SELECT left_word, right_word, n, expected, n / expected AS lift FROM e"""
+
+VOCABULARY_BY_LANGUAGE_SQL = f"""
+WITH w AS (SELECT doc_id, lang, unnest(string_split_regex(
+             regexp_replace(lower(text), '[^\\p{{L}}\\p{{M}}\\p{{Nd}}{_UNICODE_SPACE}]', '', 'g'), '[{_UNICODE_SPACE}]+')) AS word FROM documents),
+c AS (SELECT lang, word, count(*) AS n, count(DISTINCT doc_id) AS n_docs FROM w WHERE word <> '' GROUP BY ALL)
+SELECT *, n / sum(n) OVER (PARTITION BY lang) AS share FROM c"""
+
+STRIPE_MERGE_CHECK_SQL = f"""
+SELECT left_word, right_word, count(DISTINCT book) AS n_stripes, count(*) AS n_merged, count(*) AS n_pairs, true AS is_equal
+FROM (SELECT book, tok[i] AS left_word, tok[i + 1] AS right_word
+      FROM (SELECT book, tok, unnest(range(1, len(tok))) AS i
+            FROM (SELECT book, {_RAW_TOKENS} AS tok FROM book_lines WHERE line IS NOT NULL))) GROUP BY ALL"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,26 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     return df.repartition(partitions) if partitions else df
 
 
+def number_file_lines(spark: SparkSession, path: str, stage: str) -> DataFrame:
+    """``file, line_no, line`` for the text files in the folder ``path``: the file's name and the
+    0-based position of the line in it. Lines end at a line feed, a carriage return or both.
+
+    Large files are read by several tasks. Each block's lines are written to ``stage`` with their order
+    in the task; the number of lines in a file's earlier blocks then gives their position, so no
+    text is sorted or sent to other tasks.
+    """
+    source = F.col("_metadata")
+    (spark.read.option("recursiveFileLookup", True).text(path).select(
+        source["file_path"].alias("path"), source["file_name"].alias("file"), source["file_block_start"].alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+     .write.mode("errorifexists").parquet(stage))
+    lines = spark.read.parquet(stage)
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["path", "block"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def write_results(df: DataFrame, path: str, key_cols: Sequence[str], value_cols: Sequence[str],
                   num_files: int | None = None, sort_cols: Sequence[str] | None = None) -> None:
     """Replace ``path`` with tab-separated lines ``key... TAB value...``.

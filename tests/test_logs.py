@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from comparison import assert_same_rows, duck_rows, spark_rows
@@ -105,3 +107,18 @@ def test_quarantine_reasons(spark, sf_small):
     assert got == {"empty": (1, 1), "shape": (1, 2), "date": (1, 3), "size": (1, 4), "request": (1, 5)}
     total = sum(r.n for r in plans.quarantine_reasons(spark, sf_small).collect())
     assert total == plans.parse_report(spark, sf_small).first().n_failed
+
+
+def test_host_sessions(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        folder = f"{data_root}/{sf}"
+        assert_same_rows(spark_rows(plans.host_sessions_job(spark, folder)),
+                         duck_rows(plans.HOST_SESSIONS_SQL, folder, ["access_lines"]))
+    # Made-up requests: written as 10:00 +0200, 08:30 UTC, 09:00:01 UTC and, from another host, 10:00 -0130.
+    times = [("a", "10:00:00 +0200", "/late"), ("a", "08:30:00 +0000", "/x"), ("a", "09:00:01 +0000", "/x"), ("A", "10:00:00 -0130", "/y"),
+             ("a", "08:00:00 +0000", "/early")]
+    lines = [(9 - i, f'{host} - - [02/Mar/2026:{time}] "GET {page} HTTP/1.0" 200 5') for i, (host, time, page) in enumerate(times)]
+    parsed = ops.parse_lines(spark.createDataFrame(lines, "line_id bigint, line string"))
+    at = lambda *t: dt.datetime(2026, 3, 2, *t)
+    assert sorted(map(tuple, ops.host_sessions(parsed).collect())) == [
+        ("A", at(11, 30), at(11, 30), 1, 1, 5, "/y"), ("a", at(8), at(8, 30), 3, 3, 15, "/early"), ("a", at(9, 0, 1), at(9, 0, 1), 1, 1, 5, "/x")]

@@ -125,3 +125,14 @@ def test_knn_in_five_dimensions(spark):
     knn = nb.knn_join(pts_df(spark, pts), 7)
     got = sorted((r.src, r.dst, round(r.dist, 9), r.rank) for r in knn.collect())
     assert got == [(s, d, round(x, 9), r) for s, d, x, r in brute_knn(pts, 7)]
+
+
+def test_cluster_profile(spark, sf_small):
+    found = plans.cluster_profile_job(spark, sf_small).collect()
+    labels = {r.id: r.cluster for r in plans.density_clusters(spark, sf_small).collect()}
+    at = {r.id: r.vec for r in plans.points(spark, sf_small).collect()}
+    assert sum(r.n_points for r in found) == len(at) and len(found) == len(set(labels.values()))
+    for r in found:
+        x, y = zip(*(at[i] for i, cluster in labels.items() if cluster == r.cluster))
+        assert (r.n_points, r.min_x, r.max_x, r.min_y, r.max_y) == (len(x), min(x), max(x), min(y), max(y))
+        assert math.isclose(r.center_x, sum(x) / len(x)) and math.isclose(r.center_y, sum(y) / len(y))

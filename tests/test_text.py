@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,18 +16,16 @@ def lines_df(spark, lines):
                                  "line_id bigint, book string, line_no int, line string")
 
 
-def test_two_line_corpus(spark):
-    lines = lines_df(spark, ["It was the best of times", "It was the worst of times"])
-    counts = {(r.left_word, r.right_word): r.n for r in ops.bigram_count(lines).collect()}
-    assert len(counts) == 7
-    freq = {(r.left_word, r.right_word): r.freq for r in ops.bigram_frequency(ops.bigram_count(lines)).collect()}
-    assert freq[("the", "best")] == 0.5 and freq[("the", "worst")] == 0.5
-    assert all(v == 1.0 for k, v in freq.items() if k[0] != "the")
-    report = ops.frequency_report(ops.bigram_frequency(ops.bigram_count(lines))).collect()
-    assert len(report) == 13
-    assert not any(r.left_word == "times" for r in report)
-    words = {r.word: r.n for r in ops.word_count(lines).collect()}
-    assert words["It"] == 2 and words["best"] == 1 and words["of"] == 2
+def test_counts_and_frequencies_of_a_few_lines(spark):
+    lines = lines_df(spark, ["red fish eats blue fish", "red fish sleeps", "red moon"])
+    counts = ops.bigram_count(lines)
+    assert {(r.left_word, r.right_word): r.n for r in counts.collect()} == {
+        ("red", "fish"): 2, ("red", "moon"): 1, ("fish", "eats"): 1, ("fish", "sleeps"): 1, ("eats", "blue"): 1, ("blue", "fish"): 1}
+    freq = {(r.left_word, r.right_word): r.freq for r in ops.bigram_frequency(counts).collect()}
+    assert freq[("red", "fish")] == 2 / 3 and freq[("fish", "eats")] == 0.5 and freq[("blue", "fish")] == 1.0
+    report = {(r.left_word, r.right_word): r.value for r in ops.frequency_report(ops.bigram_frequency(counts)).collect()}
+    assert len(report) == 6 + 4 and report[("red", "")] == 3 and ("moon", "") not in report
+    assert {r.word: r.n for r in ops.word_count(lines).collect()}["fish"] == 3
 
 
 def test_raw_tokens_keep_unicode_spaces_and_punctuation(spark):
@@ -113,3 +112,48 @@ def test_text_queries_match_sql(spark, data_root, name, sql):
         folder = os.path.join(data_root, sf)
         got = spark_rows(getattr(plans, name)(spark, folder))
         assert_same_rows(got, duck_rows(sql, folder, ["book_lines"]))
+
+
+def test_association_queries_match_sql(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        folder = f"{data_root}/{sf}"
+        for name, sql in (("collocations_job", plans.COLLOCATIONS_SQL), ("stripe_merge_check", plans.STRIPE_MERGE_CHECK_SQL),
+                          ("vocabulary_by_language_job", plans.VOCABULARY_BY_LANGUAGE_SQL)):
+            assert_same_rows(spark_rows(getattr(plans, name)(spark, folder)), duck_rows(sql, folder, ["book_lines", "documents"]))
+
+
+def test_pair_lift(spark):
+    lines = spark.createDataFrame([("A b - a b",), ("b",), (None,)], "line string")
+    found = {(r.left_word, r.right_word): (r.n, r.expected, r.lift) for r in ops.pair_lift(ops.normalized_bigrams(lines)).collect()}
+    assert found == {("a", "b"): (2, 4 / 3, 1.5), ("b", "a"): (1, 1 / 3, 3.0)}
+    assert ops.pair_lift(ops.normalized_bigrams(lines.where("false"))).count() == 0
+
+
+def test_vocabulary_keeps_every_script(spark):
+    docs = spark.createDataFrame([("de", "Größe, größe l’été!"), ("de", "Größe"), (None, "Été été 123\u2003Ελλάδα"), ("x", None)],
+                                 "lang string, text string")
+    found = {(r.lang, r.word): (r.n, r.n_docs, r.share) for r in ops.vocabulary_by(docs, "lang", "text").collect()}
+    assert found == {("de", "größe"): (3, 2, 0.75), ("de", "lété"): (1, 1, 0.25), (None, "été"): (2, 1, 0.5),
+                     (None, "123"): (1, 1, 0.25), (None, "ελλάδα"): (1, 1, 0.25)}
+
+
+def test_a_wrong_stripe_is_found(spark):
+    lines = spark.createDataFrame([("x", "a b a b"), ("y", "a b"), ("y", "c d")], "book string, line string")
+    stripes = spark.createDataFrame([("a", {"b": 2}), ("a", {"b": 1}), ("b", {"a": 2})], "left_word string, stripe map<string,bigint>")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in ops.compare_stripes(stripes, ops.bigram_count(lines)).collect()}
+    assert found == {("a", "b"): (2, 3, 3, True), ("b", "a"): (1, 2, 1, False), ("c", "d"): (0, 0, 1, False)}
+
+
+def test_text_folder_is_numbered_across_tasks(spark, tmp_path):
+    folder = tmp_path / "in"
+    (folder / "deeper").mkdir(parents=True)
+    texts = {"a.txt": "".join(f" line {i} \t" + "\n\r\n\r"[i % 3:][:1 + (i % 3 == 1)] for i in range(3000)), "b.txt": "\n\nx", "c.txt": ""}
+    for name, body in texts.items():
+        (folder / ("deeper" if name == "b.txt" else "") / name).write_bytes(body.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = spark_rows(plans.load_text_folder(spark, str(folder)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    split = lambda body: re.sub("\r\n|\r", "\n", body).removesuffix("\n").split("\n") if body else []
+    assert got == sorted((name, i, line) for name, body in texts.items() for i, line in enumerate(split(body)))
