@@ -95,15 +95,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         F.broadcast(templates), "hash")  # as long as the templates' texts
     diagonals = (found.withColumn("diagonal", F.col("at") - F.col("position"))
                  .groupBy("row", "doc_id", "template", "label", "exact", "votes", "diagonal")
-                 .agg(F.count("*").alias("n"), F.min("position").alias("low"), F.max("position").alias("high")))
+                 .agg(F.count("*").alias("n"), F.collect_set("position").alias("places")))
 
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     fresh = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT), F.lit(True))
     spans = (diagonals.withColumn("fresh", fresh.cast("int")).withColumn("span", F.sum("fresh").over(along))
              .groupBy("row", "doc_id", "template", "label", "exact", "votes", "span")
-             .agg(F.sum("n").alias("n"), F.min("diagonal").alias("start"), F.sum(F.col("high") - F.col("low") + 1).alias("reach")))
+             .agg(F.sum("n").alias("n"), F.min("diagonal").alias("start"), F.flatten(F.collect_list("places")).alias("places")))
     # A span that votes twice for one place of the template covers it once.
-    cover = F.least(F.col("n"), F.col("reach")) / F.col("votes")
+    cover = F.size(F.array_distinct("places")) / F.col("votes")
     spans = spans.withColumn("cover", F.least(F.when(F.col("template").isNotNull(), cover), F.lit(1.0)))
     base = F.col("exact") & (F.col("n") == F.col("votes"))
     named = F.when(base | (~F.col("exact") & (F.col("cover") >= MIN_COVER)), F.col("label"))

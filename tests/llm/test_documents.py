@@ -198,3 +198,8 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert got[-1] == got[-2] < 0.5
     empty = toxicity.train(docs([]), labels)
     assert toxicity.score_documents(docs([]), empty).count() == 0
+
+
+def test_repeated_words_cover_a_notice_once(docs):
+    rows = [(1, "All rights all rights all rights"), (2, "All rights reserved.")]
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs(rows)).collect()} == {1: "", 2: "all-rights-reserved"}
