@@ -202,6 +202,35 @@ def moment_aggregates(features: Sequence[str] = FEATURES, label: str = LABEL) ->
     return out
 
 
+def merged_moments(groups: Sequence[dict], features: Sequence[str] = FEATURES) -> dict:
+    """:func:`moment_aggregates` (with the count ``n``) of several groups of rows together."""
+    n = np.array([g["n"] for g in groups], float)
+    means = np.array([[*(g[f"m_{i}"] for i in range(len(features))), g["mean_y"]] for g in groups])
+    mean = n @ means / n.sum()
+    spread = sum(k * (_covariance(g, features) + np.outer(m - mean, m - mean)) for k, g, m in zip(n, groups, means)) / n.sum()
+    size = len(features)
+    return {"n": n.sum(), "mean_y": mean[size], "sd_y": float(np.sqrt(spread[size, size])),
+            **{f"m_{i}": mean[i] for i in range(size)}, **{f"cy_{i}": spread[i, size] for i in range(size)},
+            **{f"c_{i}_{j}": spread[i, j] for i in range(size) for j in range(size)}}
+
+
+def _covariance(moments: dict, features: Sequence[str]) -> np.ndarray:
+    """Covariance matrix of the features and, last, the label."""
+    size = len(features)
+    out = np.empty((size + 1, size + 1))
+    out[:size, :size] = [[moments[f"c_{i}_{j}"] for j in range(size)] for i in range(size)]
+    out[size, :size] = out[:size, size] = [moments[f"cy_{i}"] for i in range(size)]
+    out[size, size] = moments["sd_y"] ** 2
+    return out
+
+
+def mean_squared_error(moments: dict, intercept: float, weights: np.ndarray, features: Sequence[str] = FEATURES) -> float:
+    """Of a linear model over rows of which only the moments are known."""
+    by = np.append(-np.asarray(weights), 1.0)
+    offset = moments["mean_y"] - intercept - sum(w * moments[f"m_{i}"] for i, w in enumerate(weights))
+    return float(by @ _covariance(moments, features) @ by + offset ** 2)
+
+
 FOLDS = 3
 
 

@@ -164,10 +164,23 @@ def _tuned(spark: SparkSession, data_dir: str, pipeline, param: str, values):
 
 
 def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated penalty, refit on all training readings, scored on the test set."""
-    model, metrics, test = _tuned(spark, data_dir, ops.linear_pipeline(), "regParam", PENALTY_GRID)
+    """Cross-validated penalty, refit on all training readings, scored on the test set.
+
+    A linear model and its error depend on the readings' moments only. These come from one scan, for
+    each fold and the test set apart, and are added up for every fit."""
+    part = F.when(F.col("is_test"), -1).otherwise(F.col("fold"))
+    groups = {r["part"]: r.asDict() for r in ops.with_folds(readings(spark, data_dir), ops.FOLDS).groupBy(part.alias("part")).agg(
+        F.count("*").alias("n"), *ops.moment_aggregates()).collect()}  # a row for each fold and one for the test set
+    test = groups.pop(-1)
+
+    def fold_error(penalty: float, fold: int) -> float:
+        others = ops.merged_moments([g for f, g in groups.items() if f != fold])
+        return ops.mean_squared_error(groups[fold], *ops.ridge_weights(others, penalty)) ** 0.5
+
+    metrics = [sum(fold_error(p, f) for f in groups) / len(groups) for p in PENALTY_GRID]
     best = min(range(len(PENALTY_GRID)), key=lambda i: (metrics[i], PENALTY_GRID[i]))
-    rmse, r2, _ = _scores(model, test)
+    mse = ops.mean_squared_error(test, *ops.ridge_weights(ops.merged_moments(list(groups.values())), PENALTY_GRID[best]))
+    rmse, r2 = mse ** 0.5, 1 - mse / test["sd_y"] ** 2 if test["sd_y"] else None
     rows = [(float(p), metrics[i], i == best, rmse if i == best else None, r2 if i == best else None)
             for i, p in enumerate(PENALTY_GRID)]
     return spark.createDataFrame(rows, "penalty double, cv_rmse double, chosen boolean, "

@@ -95,3 +95,14 @@ def test_unusual_readings(spark, data_root):
     assert max(found, key=found.get) == 99 and len(found) == 21
     few = ops.unusual_readings(spark.createDataFrame(rows[:14], "reading_id bigint, AT double, V double, AP double, RH double"))
     assert [r.score for r in few.collect()] == [None] * 14
+
+
+def test_tuning_from_moments_equals_fitting_each_model(spark, sf_small):
+    rows = {r.penalty: r for r in plans.tune_linear(spark, sf_small).collect()}
+    data = ops.with_folds(plans.readings(spark, sf_small))
+    model, errors = ops.cross_validate(data.where("not is_test"), ops.linear_pipeline(), "regParam", [0.005, 0.05])
+    assert math.isclose(rows[0.005].cv_rmse, errors[0], rel_tol=1e-6) and math.isclose(rows[0.05].cv_rmse, errors[1], rel_tol=1e-6)
+    chosen = next(r for r in rows.values() if r.chosen)
+    fitted = ops.fit_linear(data.where("not is_test"), chosen.penalty)
+    metrics = ops.regression_metrics(ops.predict(fitted, data.where("is_test"))).first()
+    assert math.isclose(chosen.test_rmse, metrics.rmse, rel_tol=1e-6) and math.isclose(chosen.test_r2, metrics.r2, rel_tol=1e-6)
