@@ -33,7 +33,7 @@ TRAINING_CHARS = 200_000
 ORDINARY_BYTES = 14_000
 TOXIC_BYTES = 14_000
 WINDOW, OVERLAP = 300, 16
-SAMPLE = 2000  # bytes of the pieces that ordinary texts are cut into for the dictionary's training
+SAMPLE = 2000  # bytes of each ordinary training text that its dictionary is trained on; scoring reads whole texts
 
 WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -93,8 +93,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     """Dictionaries from three quarters of the texts, the curve from the rest."""
     bad, good = ([t.lower().encode() for i, t in enumerate(texts) if i % 4] for texts in (toxic, ordinary))
     try:
-        samples = [t[i:i + SAMPLE] for t in good for i in range(0, len(t), SAMPLE)]
-        common = zstandard.train_dictionary(ORDINARY_BYTES + 2000, samples).as_bytes()[-ORDINARY_BYTES:]
+        common = zstandard.train_dictionary(ORDINARY_BYTES + 2000, [t[:SAMPLE] for t in good]).as_bytes()[-ORDINARY_BYTES:]
     except zstandard.ZstdError:  # too few samples for the trainer: the text itself serves
         common = b" ".join(good)[-ORDINARY_BYTES:].rjust(64)
     added = (b" " + b" ".join(toxic_vocabulary(bad, good)) + b" ")[-TOXIC_BYTES:]
