@@ -1,17 +1,16 @@
 """Exact k nearest neighbours, core distances and reachability edges.
 
-``knn_join`` never forms all pairs, however uneven the data. Points sharing coordinates are one
-location. Locations are put in an order that keeps near ones together (by interleaved quantiles
-of the coordinates) and cut into cells of a fixed number of them, so cells are small where
-points are dense and one far point cannot stretch the others' cells. Cells are grouped into a tree
-of bounding boxes. A location's k-th nearest fellow in its own cell bounds its search: the tree
-is descended to the cells that lie within that bound, and only their locations are compared.
+``knn_join`` never forms all pairs, however uneven the data. Points are cut into cells of a fixed
+number of them, so cells are small where points are dense and one far point cannot stretch the
+others' cells. Cells are grouped into a tree of bounding boxes. A point's k-th nearest fellow in its
+own cell bounds its search: the tree is descended to the cells that lie within that bound, and only
+their points are compared, block by block. A location counts with k of its points at most.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.vectors import l2_distance
 from corvid.operators.text import number_rows
 from corvid.session import cut_lineage
 
 #: Boxes that have one parent in the tree of cells.
 FAN_OUT = 64
-#: Bits of the order of locations, shared among the coordinates (12 each at most).
-ORDER_BITS = 60
+#: Points in a cell, at least; a cell has up to twice as many.
+CELL_SIZE = 512
+#: Distances that a task holds at once.
+BLOCK = 1 << 16
 #: A relative margin that keeps rounding from leaving a cell out.
 MARGIN = 1e-9
 
@@ -37,78 +37,49 @@ def knn_join(points: DataFrame, k: int = 15, id_col: str = "id", vec_col: str =
     ranked by (distance, dst != src, dst id). With ``only`` (id), just those points are
     searched for, among all. Coordinates must be finite and equally many.
 
-    * Per location, its k smallest ids (a group limit, applied partially before the
-      shuffle, so a hot location never gathers all of its ids).
-    * The search runs over distinct locations.
-    * Per point: itself, then the other ids at its location (distance 0) and the points
-      of other locations, merged by (distance, id) and cut at k.
+    * The search runs over the k smallest ids of each location (a group limit, applied
+      partially before the shuffle, so a hot location never gathers all of its ids).
+    * A further point of a crowded location has those ids as neighbours, at distance 0.
     """
     spark = points.sparkSession
     pts = cut_lineage(points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec")))
     by_loc = Window.partitionBy("vec").orderBy("id")
-    few = pts.withColumn("_r", F.row_number().over(by_loc)).where(F.col("_r") <= k)
-    locs = cut_lineage(few.groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("own"))
-                       .withColumn("loc", F.col("own")[0]))
-    dim = locs.select(F.size("vec")).first()
+    few = cut_lineage(pts.withColumn("_r", F.row_number().over(by_loc)).where(F.col("_r") <= k))
+    dim = few.select(F.size("vec")).first()
     if dim is None:
         return spark.createDataFrame([], "src bigint, dst bigint, dist double, rank int")
     if only is not None:
         pts = pts.join(only.select("id").distinct(), "id", "left_semi")
-    asked = locs.join(pts.select("vec").distinct(), "vec", "left_semi") if only is not None else locs
-    near = _nearest_locations(locs.select(F.col("loc").alias("id"), "vec"), asked.select(F.col("loc").alias("id")), k, dim[0])
-    # Points of the nearest other locations, k - 1 per location at most.
-    others = (near.where(F.col("src") != F.col("dst"))
-              .join(locs.select(F.col("loc").alias("dst"), "own"), "dst")
-              .select("src", "dist", F.explode("own").alias("id")))
-    by_src = Window.partitionBy("src").orderBy("dist", "id")
-    others = (others.withColumn("_r", F.row_number().over(by_src)).where(F.col("_r") < k)
-              .groupBy("src").agg(F.array_sort(F.collect_list(F.struct("dist", "id"))).alias("ext")))
-    per_loc = asked.join(others.withColumnRenamed("src", "loc"), "loc", "left")
-    empty = F.array().cast("array<struct<dist:double,id:bigint>>")
-    own_others = F.transform(F.filter("own", lambda x: x != F.col("id")),
-                             lambda x: F.struct(F.lit(0.0).alias("dist"), x.alias("id")))
-    merged = F.slice(F.array_sort(F.concat(own_others, F.coalesce("ext", empty))), 1, k - 1)
-    lists = pts.join(per_loc.select("vec", "own", "ext"), "vec").select(
-        "id", F.concat(F.array(F.struct(F.lit(0.0).alias("dist"), F.col("id").alias("id"))), merged)
-        .alias("nbrs"))
+    asked = few.select("id") if only is None else few.select("id").join(pts.select("id"), "id", "left_semi")
+    near = _nearest_points(few.select("id", "vec"), asked, k, dim[0])
+
+    full = few.where(F.col("_r") == k).select("vec")
+    own = few.join(full, "vec", "left_semi").groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("own"))
+    crowd = pts.join(own, "vec").where(F.col("id") > F.col("own")[k - 1]).select(
+        F.col("id").alias("src"), F.transform(F.slice("own", 1, k - 1), lambda x: F.struct(
+            F.lit(0.0).alias("dist"), x.alias("dst"))).alias("near"))
+    itself = F.array(F.struct(F.lit(0.0).alias("dist"), F.col("src").alias("dst")))
+    lists = near.unionByName(crowd).select("src", F.posexplode(F.concat(itself, "near")).alias("pos", "n"))
     # The neighbour table feeds core distances, reachability and links several times
     # over; it is written once so those reads never redo the search.
-    return cut_lineage(lists.select(F.col("id").alias("src"), F.posexplode("nbrs").alias("pos", "n")).select(
-        "src", F.col("n.id").alias("dst"), F.col("n.dist").alias("dist"),
-        (F.col("pos") + 1).cast("int").alias("rank")))
-
-
-def _order_key(locs: DataFrame, dim: int) -> Column:
-    """Interleaved bits of the quantile that each coordinate falls into. Quantiles follow the
-    data's density, so the key separates dense locations and spends nothing on empty space."""
-    bits = max(min(ORDER_BITS // dim, 12), 1)
-    names = [f"x{i}" for i in range(min(dim, ORDER_BITS))]
-    steps = [q / (1 << bits) for q in range(1, 1 << bits)]
-    flat = locs.select(*(F.col("vec")[i].alias(x) for i, x in enumerate(names)))
-    edges = [np.array(e) for e in flat.approxQuantile(names, steps, 0.25 / (1 << bits))]  # at most 4095 for each coordinate
-
-    @F.arrow_udf("bigint")
-    def key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), dim)
-            out = np.zeros(len(vectors), np.int64)
-            places = [np.searchsorted(e, rows[:, i], "right") for i, e in enumerate(edges)]
-            for bit in range(bits - 1, -1, -1):
-                for place in places:
-                    out = out << 1 | place >> bit & 1
-            yield pa.array(out)
-
-    return key("vec")
+    return cut_lineage(lists.select("src", F.col("n.dst").alias("dst"), F.col("n.dist").alias("dist"),
+                                    (F.col("pos") + 1).cast("int").alias("rank")))
 
 
 def location_cells(locs: DataFrame, size: int, dim: int) -> DataFrame:
-    """``cell, members, low, high``: ``locs`` (id, vec; distinct vectors) in cells of ``size`` to twice
-    as many neighbouring locations (fewer only if there are fewer in all), with their bounding boxes."""
-    keyed = locs.withColumn("key", _order_key(locs, dim)) if dim else locs.withColumn("key", F.lit(0))
-    numbered = number_rows(keyed, ["key", "vec"])
-    n = numbered.count()
-    cell = F.floor(F.col("position") * max(n // size, 1) / n).cast("bigint")
-    return numbered.groupBy(cell.alias("cell")).agg(F.collect_list(F.struct("id", "vec")).alias("members"), *_box(
+    """``cell, members, low, high``: ``locs`` (id, vec) in cells of ``size`` to twice as many neighbouring
+    ones (fewer only if there are fewer in all), with their bounding boxes.
+
+    Each coordinate in turn cuts every cell made so far into equally many points, so that cells are
+    boxes that hardly overlap."""
+    n = locs.count()
+    halvings = max((n // size).bit_length() - 1, 0)
+    cells, done = locs.select("id", "vec", F.lit(0).cast("bigint").alias("cell")), 0
+    for i in range(min(dim, halvings)):
+        done += halvings // dim + (i < halvings % dim)
+        numbered = number_rows(cells.withColumn("at", F.col("vec")[i]), ["cell", "at", "id"])
+        cells = numbered.select("id", "vec", F.floor(F.col("position") * (1 << done) / n).cast("bigint").alias("cell"))
+    return cells.groupBy("cell").agg(F.collect_list(F.struct("id", "vec")).alias("members"), *_box(
         [F.col("vec")[i] for i in range(dim)], [F.col("vec")[i] for i in range(dim)]))
 
 
@@ -124,16 +95,90 @@ def _gap(a: str, b: str, dim: int) -> Column:
     return F.sqrt(reduce(Column.__add__, (x * x for x in apart), F.lit(0.0)))
 
 
-def _nearest_locations(locs: DataFrame, asked: DataFrame, k: int, dim: int) -> DataFrame:
-    """``src, dst, dist``: the k nearest of ``locs`` (id, vec) for each of those in ``asked`` (id)."""
-    distance = (lambda a, b: l2_distance(a, b, dim)) if dim else (lambda a, b: F.lit(0.0))
-    cells = cut_lineage(location_cells(locs, 2 * k, dim))
-
-    # A location's k-th nearest fellow in its own cell bounds how far its neighbours can be.
-    fellows = F.transform("members", lambda m: distance(F.col("m.vec"), m["vec"]))
-    seekers = cells.select("cell", "members", F.explode("members").alias("m")).select(
-        "cell", F.col("m.id").alias("src"), F.col("m.vec").alias("src_vec"),
-        F.coalesce(F.get(F.array_sort(fellows), F.lit(k - 1)), F.lit(math.inf)).alias("reach"))
+def _coordinates(points: pa.StructArray, dim: int, name: str = "vec") -> np.ndarray:
+    return points.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(points), dim)
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Squared distances of the rows of ``a`` to those of ``b``, some rows at a time, each part with its first row."""
+    step = max(BLOCK // len(b), 1)
+    columns = [np.ascontiguousarray(b[:, i]) for i in range(b.shape[1])]
+    for start in range(0, len(a), step):
+        part = a[start:start + step]
+        total = np.zeros((len(part), len(b)))
+        for i, column in enumerate(columns):
+            apart = part[:, i, None] - column
+            apart *= apart
+            total += apart
+        yield start, total
+
+
+def _reach(k: int, dim: int) -> Callable[..., Column]:
+    """Each member's distance to its k-th nearest fellow in the cell, itself counted."""
+    @F.arrow_udf("array<double>")
+    def reach(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for cells in batches:
+            out = []
+            for n in range(len(cells)):
+                at = _coordinates(cells[n].values, dim)
+                out.append(np.full(len(at), np.inf) if len(at) < k else np.concatenate(
+                    [np.sqrt(np.partition(d, k - 1, axis=1)[:, k - 1]) for _, d in _squares(at, at)]))
+            yield pa.array(out, pa.list_(pa.float64()))
+
+    return reach
+
+
+def _looks(dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each of a row's ``boxes``, those of its ``seekers`` that reach it."""
+    def looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seekers, boxes in zip(batch["seekers"], batch["boxes"]):
+                seekers, boxes = seekers.values, boxes.values
+                at, reach = _coordinates(seekers, dim), seekers.field("reach").to_numpy() * (1 + MARGIN)
+                low, high = _coordinates(boxes, dim, "low"), _coordinates(boxes, dim, "high")
+                there = []
+                for n in range(len(boxes)):
+                    apart = np.maximum(np.maximum(low[n] - at, at - high[n]), 0)
+                    there.append(np.flatnonzero((apart * apart).sum(axis=1) <= reach * reach))
+                ends = np.cumsum([0, *map(len, there)])
+                yield pa.RecordBatch.from_arrays([boxes.field("parent"), pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), seekers.take(pa.array(np.concatenate(there))))], ["parent", "seekers"])
+
+    return looks
+
+
+def _search(k: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each of a row's ``seekers``, the k - 1 nearest other ones of its ``members`` within reach."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seekers, members in zip(batch["seekers"], batch["members"]):
+                seekers, members = seekers.values, members.values
+                src, reach = (seekers.field(x).to_numpy() for x in ("src", "reach"))
+                ids, at = members.field("id").to_numpy(), _coordinates(members, dim)
+                for start, squares in _squares(_coordinates(seekers, dim), at):
+                    mine = slice(start, start + len(squares))
+                    bound = (reach[mine] * (1 + MARGIN)) ** 2
+                    row, col = np.divmod(np.flatnonzero(squares <= bound[:, None]), len(ids))
+                    dist = np.sqrt(squares[row, col])
+                    near = (dist <= reach[mine][row]) & (src[mine][row] != ids[col])
+                    row, col, dist = row[near], col[near], dist[near]
+                    order = np.lexsort((ids[col], dist, row))
+                    order = order[np.arange(len(row)) - np.searchsorted(row, row) < k - 1]  # rows are in order already
+                    ends = np.searchsorted(row[order], np.arange(len(squares) + 1)).astype(np.int32)
+                    found = pa.StructArray.from_arrays([pa.array(dist[order]), pa.array(ids[col[order]])], ["dist", "dst"])
+                    yield pa.RecordBatch.from_arrays([pa.array(src[mine]), pa.ListArray.from_arrays(pa.array(ends), found)], ["src", "near"])
+
+    return search
+
+
+def _nearest_points(points: DataFrame, asked: DataFrame, k: int, dim: int) -> DataFrame:
+    """``src, near``: for each of ``asked`` (id) its k - 1 nearest others of ``points`` (id, vec), as
+    ``dist, dst`` in this order."""
+    cells = cut_lineage(location_cells(points, max(CELL_SIZE, 2 * k), dim))
+
+    # A point's k-th nearest fellow in its own cell bounds how far its neighbours can be.
+    seekers = cells.select("cell", F.explode(F.arrays_zip("members", _reach(k, dim)("members").alias("reach"))).alias("m")).select(
+        "cell", F.col("m.members.id").alias("src"), F.col("m.members.vec").alias("vec"), F.col("m.reach").alias("reach"))
     seekers = cut_lineage(seekers.join(asked.withColumnRenamed("id", "src"), "src", "left_semi"))
 
     boxes = cells.select(F.col("cell").alias("node"), "low", "high")
@@ -155,17 +200,17 @@ def _nearest_locations(locs: DataFrame, asked: DataFrame, k: int, dim: int) -> D
                  .select("cell", "own_low", "own_high", "reach", F.col("node").alias("parent"), "low", "high"))
         if number + 1 < len(levels):
             open_ = open_.drop("low", "high")
-    # Each seeker looks only into those cells that its own bound reaches.
-    seekers = seekers.select("cell", "src", "src_vec", F.col("reach").alias("own_reach"),
-                             F.col("src_vec").alias("at_low"), F.col("src_vec").alias("at_high"))
-    looks = (seekers.join(open_.select("cell", "parent", "low", "high"), "cell")
-             .where(_gap("at_", "", dim) <= F.col("own_reach") * (1 + MARGIN)).select("src", "src_vec", "own_reach", "parent"))
-    pairs = (looks.join(cells.select(F.col("cell").alias("parent"), "members"), "parent")
-             .select("src", "src_vec", "own_reach", F.explode("members").alias("m"))
-             .select("src", F.col("m.id").alias("dst"), distance(F.col("src_vec"), F.col("m.vec")).alias("dist"), "own_reach")
-             .where(F.col("dist") <= F.col("own_reach")).drop("own_reach"))
-    best = Window.partitionBy("src").orderBy("dist", "dst")
-    return pairs.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")
+    # Each seeker looks only into those cells that its own bound reaches. Seekers of one cell go
+    # together, so what is sent and compared is blocks, and only the nearest points come back.
+    blocks = seekers.groupBy("cell").agg(F.collect_list(F.struct("src", "vec", "reach")).alias("seekers"))
+    boxes = open_.groupBy("cell", F.floor(F.col("parent") / FAN_OUT ** 2)).agg(
+        F.collect_list(F.struct("parent", "low", "high")).alias("boxes"))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # blocks are few bytes, but much work
+    looks = blocks.join(boxes, "cell").select("seekers", "boxes").mapInArrow(
+        _looks(dim), "parent bigint, seekers array<struct<src:bigint,vec:array<double>,reach:double>>").where(F.size("seekers") > 0).repartition(tasks, "parent")
+    found = (looks.join(cells.select(F.col("cell").alias("parent"), "members"), "parent").select("seekers", "members")
+             .mapInArrow(_search(k, dim), "src bigint, near array<struct<dist:double,dst:bigint>>"))
+    return found.groupBy("src").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k - 1).alias("near"))
 
 
 def core_distances(knn: DataFrame, n_points: DataFrame | None = None, min_pts: int = 15,

@@ -136,3 +136,11 @@ def test_cluster_profile(spark, sf_small):
         x, y = zip(*(at[i] for i, cluster in labels.items() if cluster == r.cluster))
         assert (r.n_points, r.min_x, r.max_x, r.min_y, r.max_y) == (len(x), min(x), max(x), min(y), max(y))
         assert math.isclose(r.center_x, sum(x) / len(x)) and math.isclose(r.center_y, sum(y) / len(y))
+
+
+def test_cells_hardly_overlap(spark):
+    rng = random.Random(5)
+    pts = [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(3000)]
+    cells = nb.location_cells(pts_df(spark, pts), 20, 4).select("low", "high").collect()
+    inside = sum(all(a <= x <= b for a, x, b in zip(c.low, v, c.high)) for _, v in pts for c in cells)
+    assert inside <= 1.1 * len(pts)  # else each search looks into many cells in vain
