@@ -1,7 +1,7 @@
 from comparison import spark_rows
 from corvid.operators import logs as ops
 from corvid.plans import logs, metrics
-from corvid.streaming.logs import start_log_ingest
+from corvid.streaming.logs import ingest_streams, start_log_ingest
 
 PREFIX = "h{} - - [01/Aug/1995:00:00:01 -0400] "
 
@@ -43,3 +43,10 @@ def test_stream_over_a_folder_of_part_files(spark, tmp_path):
 
 def test_stream_over_a_single_file(spark, sf_tiny):
     assert spark_rows(metrics.log_ingest_stream(spark, sf_tiny)) == spark_rows(logs.log_ingest_job(spark, sf_tiny))
+
+
+def test_stream_parses_each_line_once(spark, capsys):
+    lines = spark.range(3).selectExpr("id AS line_id", "concat('made up ', id) AS line")
+    for part in ingest_streams(lines):
+        part.explain()
+        assert capsys.readouterr().out.count("regexp_replace(") == 1
