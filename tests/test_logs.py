@@ -122,3 +122,9 @@ def test_host_sessions(spark, data_root):
     at = lambda *t: dt.datetime(2026, 3, 2, *t)
     assert sorted(map(tuple, ops.host_sessions(parsed).collect())) == [
         ("A", at(11, 30), at(11, 30), 1, 1, 5, "/y"), ("a", at(8), at(8, 30), 3, 3, 15, "/early"), ("a", at(9, 0, 1), at(9, 0, 1), 1, 1, 5, "/x")]
+
+
+def test_counting_rejected_lines_parses_each_line_once(spark, capsys):
+    lines = spark.range(3).selectExpr("id AS line_id", "concat('made up ', id) AS line")
+    ops.quarantine_reasons(lines).explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
