@@ -181,12 +181,14 @@ def label_correlations(df: DataFrame, features: Sequence[str] = FEATURES,
 
 def ridge_weights(moments: dict, reg: float, features: Sequence[str] = FEATURES) -> tuple[float, np.ndarray]:
     """Closed-form check of the linear fit from population moments:
-    (C + reg / s * diag(v)) w = c, intercept = mean(y) - w . mean(x)."""
+    (C + reg / s * diag(v)) w = c, intercept = mean(y) - w . mean(x). Constant features weigh nothing."""
     k = len(features)
     cov = np.array([[moments[f"c_{i}_{j}"] for j in range(k)] for i in range(k)])
     cxy = np.array([moments[f"cy_{i}"] for i in range(k)])
     s = moments["sd_y"]
-    w = np.linalg.solve(cov + reg / s * np.diag(np.diag(cov)), cxy)
+    w, varies = np.zeros(k), np.flatnonzero(np.diag(cov) > 0)
+    if s and len(varies):
+        w[varies] = np.linalg.solve((cov + reg / s * np.diag(np.diag(cov)))[np.ix_(varies, varies)], cxy[varies])
     b = moments["mean_y"] - float(np.dot(w, [moments[f"m_{i}"] for i in range(k)]))
     return b, w
 

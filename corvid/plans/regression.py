@@ -153,25 +153,26 @@ def _scores(model, test: DataFrame) -> tuple[float, float, int]:
     return m["rmse"], m["r2"], int(m["n"])
 
 
-def _tuned(spark: SparkSession, data_dir: str, pipeline, param: str, values):
-    train, test = _split(spark, data_dir)
-    train = ops.with_folds(train).persist(StorageLevel.MEMORY_AND_DISK)
+def _tuned(data: DataFrame, pipeline, param: str, values):
+    """The model chosen by cross-validation on the training rows of ``data`` (with ``is_test``)."""
+    train = ops.with_folds(data.where(~F.col("is_test"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv, metrics = ops.cross_validate(train, pipeline, param, values)
+        cv, _ = ops.cross_validate(train, pipeline, param, values)
     finally:
         train.unpersist()
-    return cv.bestModel, metrics, test
+    return cv.bestModel
 
 
-def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated penalty, refit on all training readings, scored on the test set.
+def _penalty_errors(data: DataFrame) -> tuple[list[float], int, dict, dict]:
+    """Cross-validated error of each penalty of the grid, the place of the best one, and the moments of
+    all training and all test rows of ``data`` (with ``is_test``).
 
     A linear model and its error depend on the readings' moments only. These come from one scan, for
     each fold and the test set apart, and are added up for every fit."""
     part = F.when(F.col("is_test"), -1).otherwise(F.col("fold"))
-    groups = {r["part"]: r.asDict() for r in ops.with_folds(readings(spark, data_dir), ops.FOLDS).groupBy(part.alias("part")).agg(
+    groups = {r["part"]: r.asDict() for r in ops.with_folds(data, ops.FOLDS).groupBy(part.alias("part")).agg(
         F.count("*").alias("n"), *ops.moment_aggregates()).collect()}  # a row for each fold and one for the test set
-    test = groups.pop(-1)
+    test = groups.pop(-1, {})
 
     def fold_error(penalty: float, fold: int) -> float:
         others = ops.merged_moments([g for f, g in groups.items() if f != fold])
@@ -179,7 +180,13 @@ def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
     metrics = [sum(fold_error(p, f) for f in groups) / len(groups) for p in PENALTY_GRID]
     best = min(range(len(PENALTY_GRID)), key=lambda i: (metrics[i], PENALTY_GRID[i]))
-    mse = ops.mean_squared_error(test, *ops.ridge_weights(ops.merged_moments(list(groups.values())), PENALTY_GRID[best]))
+    return metrics, best, ops.merged_moments(list(groups.values())), test
+
+
+def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated penalty, refit on all training readings, scored on the test set."""
+    metrics, best, train, test = _penalty_errors(readings(spark, data_dir))
+    mse = ops.mean_squared_error(test, *ops.ridge_weights(train, PENALTY_GRID[best]))
     rmse, r2 = mse ** 0.5, 1 - mse / test["sd_y"] ** 2 if test["sd_y"] else None
     rows = [(float(p), metrics[i], i == best, rmse if i == best else None, r2 if i == best else None)
             for i, p in enumerate(PENALTY_GRID)]
@@ -187,37 +194,40 @@ def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "test_rmse double, test_r2 double")
 
 
-def _tree(spark: SparkSession, data_dir: str):
-    return _tuned(spark, data_dir, ops.tree_pipeline(max_bins=TREE_BINS), "maxDepth", TREE_DEPTHS)
+def _tree(data: DataFrame):
+    return _tuned(data, ops.tree_pipeline(max_bins=TREE_BINS), "maxDepth", TREE_DEPTHS)
 
 
-def _forest(spark: SparkSession, data_dir: str):
+def _forest(data: DataFrame):
     pipe = ops.forest_pipeline(trees=FOREST_TREES, depth=FOREST_DEPTH, seed=FOREST_SEED)
-    return _tuned(spark, data_dir, pipe, "maxBins", FOREST_BINS)
+    return _tuned(data, pipe, "maxBins", FOREST_BINS)
 
 
 def tune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, test = _tree(spark, data_dir)
-    rmse, r2, _ = _scores(model, test)
+    data = readings(spark, data_dir)
+    model = _tree(data)
+    rmse, r2, _ = _scores(model, data.where("is_test"))
     depth = int(model.stages[-1].getOrDefault("maxDepth"))
     return spark.createDataFrame([(depth, rmse, r2)], "max_depth int, rmse double, r2 double")
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, test = _forest(spark, data_dir)
-    rmse, r2, _ = _scores(model, test)
+    data = readings(spark, data_dir)
+    model = _forest(data)
+    rmse, r2, _ = _scores(model, data.where("is_test"))
     bins = int(model.stages[-1].getOrDefault("maxBins"))
     return spark.createDataFrame([(bins, rmse, r2)], "max_bins int, rmse double, r2 double")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four models scored on the same test readings, in one grouped aggregate."""
-    linear, test = _linear(spark, data_dir)
-    tuned, _, _ = _tuned(spark, data_dir, ops.linear_pipeline(), "regParam", PENALTY_GRID)
-    tree, _, _ = _tree(spark, data_dir)
-    forest, _, _ = _forest(spark, data_dir)
+    data = readings(spark, data_dir)
+    train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
+    _, best, _, _ = _penalty_errors(data)
+    models = {"linear": ops.fit_linear(train, LINEAR_PENALTY), "linear_tuned": ops.fit_linear(train, PENALTY_GRID[best]),
+              "tree": _tree(data), "forest": _forest(data)}
     scored = None
-    for name, model in [("linear", linear), ("linear_tuned", tuned), ("tree", tree), ("forest", forest)]:
+    for name, model in models.items():
         part = ops.predict(model, test).withColumn("model", F.lit(name))
         scored = part if scored is None else scored.unionByName(part)
     return ops.regression_metrics(scored, by=["model"])
@@ -230,12 +240,12 @@ def _node_table(spark: SparkSession, model, name: str) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, _ = _tree(spark, data_dir)
+    model = _tree(readings(spark, data_dir))
     return _node_table(spark, model, "tree-model").drop("tree_id")
 
 
 def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, _ = _forest(spark, data_dir)
+    model = _forest(readings(spark, data_dir))
     return _node_table(spark, model, "forest-model")
 
 

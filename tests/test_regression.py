@@ -106,3 +106,24 @@ def test_tuning_from_moments_equals_fitting_each_model(spark, sf_small):
     fitted = ops.fit_linear(data.where("not is_test"), chosen.penalty)
     metrics = ops.regression_metrics(ops.predict(fitted, data.where("is_test"))).first()
     assert math.isclose(chosen.test_rmse, metrics.rmse, rel_tol=1e-6) and math.isclose(chosen.test_r2, metrics.r2, rel_tol=1e-6)
+
+
+def test_comparing_models_tunes_the_linear_one_from_moments(spark, sf_small, monkeypatch):
+    tuned = []
+
+    def cross_validate(train, pipeline, param, values, real=ops.cross_validate):
+        tuned.append(param)
+        return real(train, pipeline, param, values)
+
+    monkeypatch.setattr(ops, "cross_validate", cross_validate)
+    rows = {r.model: r for r in plans.compare_models(spark, sf_small).collect()}
+    assert sorted(rows) == ["forest", "linear", "linear_tuned", "tree"] and sorted(tuned) == ["maxBins", "maxDepth"]
+    chosen = plans.tune_linear(spark, sf_small).where("chosen").first()
+    assert math.isclose(rows["linear_tuned"].rmse, chosen.test_rmse, rel_tol=1e-6)
+
+
+def test_constant_features_weigh_nothing(spark):
+    rows = [(float(i), 1.0, 2.0 * i + 3) for i in range(10)]
+    moments = spark.createDataFrame(rows, "a double, b double, y double").agg(*ops.moment_aggregates(["a", "b"], "y")).first().asDict()
+    b, w = ops.ridge_weights(moments, 0.0, ["a", "b"])
+    assert np.allclose([b, *w], [3, 2, 0])
