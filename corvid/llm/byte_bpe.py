@@ -37,6 +37,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 
 SPREAD, ALL = 0x9E3779B97F4A7C15, (1 << 64) - 1
 DECODED_AT_ONCE = 1 << 20  # token ids
+REMEMBERED = 200_000  # pieces; they stay in memory beside whatever the worker does next
 PLANE = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
 
 
@@ -119,7 +120,8 @@ class Vocabulary:
     def encode_words(self) -> Callable[[list[str]], list[bytes]]:
         """Ids of each word, as 32-bit integers. What it remembers is kept as long as the Python
         worker keeps the broadcast vocabulary."""
-        split, memo = Splitter().findall, Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
+        split, memo = Splitter().findall, Memo(
+            lambda piece: array("i", self.encode_piece(piece.encode())).tobytes(), REMEMBERED)
         return lambda words: [b"".join(map(memo.__getitem__, split(word))) for word in words]
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:

@@ -15,8 +15,9 @@ import pyarrow as pa
 
 from corvid.llm.words import BLANKS, parts
 
-PART_BYTES = 1 << 24
-SPREAD_PIECES = 1 << 19  # ids of about so many pieces are laid out at a time
+PART_BYTES = 1 << 24  # of texts whose pieces are only counted
+SEQUENCE_BYTES = 1 << 22  # of texts whose ids are laid out
+SPREAD_PIECES = 1 << 17  # ids of about so many pieces are laid out at a time
 #: What is remembered: so many pieces at most, none longer than so many characters.
 MEMO_PIECES = 400_000
 MEMO_LENGTH = 64
@@ -63,20 +64,23 @@ class Memo(dict):
     """Results by piece; ``work`` gives those of pieces not remembered. When it is full, only
     what was looked up since it was half full stays."""
 
-    def __init__(self, work: Callable[[str], object]):
-        self.work, self.older = work, {}
+    def __init__(self, work: Callable[[str], object], most: int = MEMO_PIECES):
+        self.work, self.half, self.older = work, most // 2, {}
 
     def __missing__(self, piece: str):
         result = self.older.get(piece)
         if result is None:
             result = self.work(piece)
         if len(piece) <= MEMO_LENGTH:
-            if len(self) >= MEMO_PIECES // 2:
-                self.older = dict(self)
-                self.clear()
+            self._make_room(1)
             self[piece] = result
         return result
 
+    def _make_room(self, pieces: int) -> None:
+        if len(self) + pieces > self.half:
+            self.older = dict(self)
+            self.clear()
+
 
 def totals(texts: pa.Array, numbers_of: Callable[[list[str]], np.ndarray]) -> Iterator[np.ndarray]:
     """The sum of the numbers of all pieces of each text, for some texts at a time."""
@@ -89,7 +93,7 @@ def totals(texts: pa.Array, numbers_of: Callable[[list[str]], np.ndarray]) -> It
 def sequences(texts: pa.Array, ids_of: Callable[[list[str]], list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The joined ids of all pieces, and where those of each text start (one entry more than
     texts), for some texts at a time. ``ids_of`` gives those of each piece as little-endian 32-bit integers."""
-    for part in parts(texts, PART_BYTES):
+    for part in parts(texts, SEQUENCE_BYTES):
         found = cut(part)
         ids = ids_of(found.distinct)
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

@@ -32,7 +32,7 @@ PLAIN_WORDS = byte_map(BLANKS)
 LOWER_WORDS = byte_map(BLANKS, lower=True)
 
 
-def parts(batch, size: int = 1 << 23):
+def parts(batch, size: int = 1 << 21):
     """Slices of an array of texts (or of a batch with a column ``text``) of about ``size``
     bytes, at least one text each, so that a task's arrays stay small."""
     texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
@@ -93,9 +93,9 @@ def hash_words(buffer: np.ndarray, starts: np.ndarray, table: np.ndarray,
 
     With ``holding`` (a table of 0 and 1), runs without any byte marked there are left out.
     """
-    hashes, counts, block = [], [np.zeros(1, np.int64)], 1 << 22
+    hashes, counts, block = [], [np.zeros(1, np.int64)], 1 << 20
     at = 0
-    while at < len(starts) - 1:  # whole texts, about 4 MB at a time, so that arrays stay in cache
+    while at < len(starts) - 1:  # whole texts, about 1 MB at a time, so that arrays stay small
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + block, "right")) - 1)
         data = table[buffer[starts[at]:starts[to]]]
         word = np.empty(len(data) + 1, bool)

@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -128,6 +129,16 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), lines, len(again)
 
 
+def test_statistics_of_many_texts_need_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 977}" for j in range(600)) for i in range(2500)])  # about 7 MB
+    tracemalloc.start()
+    try:
+        quality.statistics(texts)
+        assert tracemalloc.get_traced_memory()[1] < 120_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_statistics_and_rules(docs, texts):
     rows = [*texts, (900, "again and again and " * 40), (901, "x\n" * 70)]
     for r in quality.apply_rules(docs(rows), None).select("doc_id", "quality_rules.*").collect():
