@@ -81,6 +81,16 @@ class Memo(dict):
             self.older = dict(self)
             self.clear()
 
+    def of_all(self, pieces: list[str], work: Callable[[list[str]], list]) -> list:
+        """Results of distinct ``pieces``; ``work`` gives those of all that are not remembered at once."""
+        results = [self.older.get(piece) if result is None else result for piece, result in zip(pieces, map(self.get, pieces))]
+        fresh = iter(work([piece for piece, result in zip(pieces, results) if result is None]))
+        results = [next(fresh) if result is None else result for result in results]
+        short = [(piece, result) for piece, result in zip(pieces, results) if len(piece) <= MEMO_LENGTH][:self.half]
+        self._make_room(len(short))
+        self.update(short)
+        return results
+
 
 def totals(texts: pa.Array, numbers_of: Callable[[list[str]], np.ndarray]) -> Iterator[np.ndarray]:
     """The sum of the numbers of all pieces of each text, for some texts at a time."""

@@ -10,10 +10,12 @@ first; rows that share a doc_id are ordered by their coded ids.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +24,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from corvid.llm import simple8b
-from corvid.llm.pieces import sequences
+from corvid.llm.pieces import Memo, sequences
 
 END_ID = 2
 WORDS_AT_ONCE = 10_000
+#: Words of ASCII and the letters up to U+00FF, which keep their length in lower case.
+LATIN = re.compile("[\0-\x7f\xc0-\xff]*").fullmatch
 CODED_AT_ONCE = 1 << 18  # ids, or bytes of coded ones
 
 
-def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+class WordEncoder:
     """Ids of words by the tokenizers library, as 32-bit integers. The tokenizer drops white space
     and never joins what it separates, so a text's ids are those of its words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-    from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(definition).encode_batch_fast
-    return lambda words: [array("i", x.ids).tobytes() for at in range(0, len(words), WORDS_AT_ONCE)
-                          for x in encode(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        suffix, ids = json.loads(definition)["model"].get("end_of_word_suffix") or "", tokenizer.get_vocab()
+        self.encode = tokenizer.encode_batch_fast
+        self.length = np.zeros(max(ids.values()) + 1, np.int64)  # bytes that a token stands for
+        for token, i in ids.items():
+            self.length[i] = len(token.removesuffix(suffix)) or len(token)
+        self.memo = Memo(lambda word: self.apart([word])[0])
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        return self.memo.of_all(words, self.encode_words)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            plain = [word.isascii() or LATIN(word) is not None for word in some]
+            joined = iter(self.joined([word.strip(" \t\n\v\f\r") for word, x in zip(some, plain) if x]))
+            apart = iter(self.apart([word for word, x in zip(some, plain) if not x]))
+            out += [next(joined if x else apart) for x in plain]
+        return out
+
+    def apart(self, words: list[str]) -> list[bytes]:
+        return [array("i", x.ids).tobytes() for x in self.encode(words, add_special_tokens=False)]
+
+    def joined(self, words: list[str]) -> list[bytes]:
+        """Ids of Latin words, encoded as one text, which takes half the time. The tokens spell the
+        words, so their lengths tell where each word ends; if they don't, words are encoded apart."""
+        ids = np.array(self.encode([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.cumsum([0, *(len(word) if word.isascii() else len(word.encode()) for word in words)])
+        spelt = np.append(0, np.cumsum(self.length[ids]))
+        if spelt[-1] != ends[-1] or (spelt[at := np.searchsorted(spelt, ends)] != ends).any():
+            return self.apart(words)
+        data, at = ids.tobytes(), (4 * at).tolist()
+        return [data[a:b] for a, b in zip(at, at[1:])]
+
+
+_encoders: dict[str, WordEncoder] = {}  # one for each tokenizer, kept while the Python worker lives
+
+
+def word_encoder(definition: str) -> WordEncoder:
+    if definition not in _encoders:
+        _encoders[definition] = WordEncoder(definition)
+    return _encoders[definition]
 
 
 def _groups(lists: list) -> Iterator[list]:

@@ -129,6 +129,24 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), lines, len(again)
 
 
+def test_words_are_encoded_once_and_as_the_public_library_does():
+    from tokenizers import Tokenizer
+
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    words = list(dict.fromkeys(w for text in odd_texts(300) for w in pieces.cut(pa.array([text])).distinct))
+    words += ["a</w>", "don't,", "\u00c9t\u00c9", "x" * 100]
+    expected = [x.ids for x in Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)]
+    encoder, calls = token_files.word_encoder(definition), []
+    assert [np.frombuffer(x, np.int32).tolist() for x in encoder(words)] == expected
+    library = encoder.encode
+    encoder.encode = lambda texts, **options: calls.extend(texts) or library(texts, **options)
+    again = token_files.word_encoder(definition)(words)
+    encoder.encode = library
+    assert [np.frombuffer(x, np.int32).tolist() for x in again] == expected
+    assert set("".join(calls).split()) <= {"x" * 100}  # long words are not remembered
+
+
 def test_statistics_of_many_texts_need_little_memory():
     texts = pa.array([" ".join(f"w{i * j % 977}" for j in range(600)) for i in range(2500)])  # about 7 MB
     tracemalloc.start()
