Phrase collocations: sum weights after the shuffle, without spilling before it

Symptom: phrase_collocations spilled 2,593 MB while it counted phrases over 0.5 GB of documents.
Evidence: The event log shows the spill in the aggregate before the shuffle. It held a table of all phrases of a task, up to 386 MB, to turn 223 million rows into 167 million.
Fix: Each task adds up its graphs a few at a time and deals the sums out by hash; Spark groups them only after the shuffle, in twice as many tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1698 -> 1263 s, shuffle 2.87 -> 3.35 GB, spill 3.73 -> 0.00 GB, read 1.75 -> 1.76 GB, longest task 73 -> 46 s, peak JVM execution memory of a task 772 -> 906 MB; at 6 GB of input CPU 13295 -> 11090 s, shuffle 38.94 -> 46.03 GB, spill 39.01 -> 26.44 GB, read 28.01 -> 28.01 GB, longest task 165 -> 84 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 629 -> 641 s, shuffle 0.77 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -5,10 +5,11 @@ last two, weighted by how often the triple occurs. Shorter phrases need no count
 A pair occurs as often as edges flow into its node, plus once for each piece of text that it opens;
 a word occurs as often as nodes end in it, plus once for each piece that it opens.
 
-Each task builds the graph of its texts and emits hashes with weights; weights are additive, so
-Spark only sums them up by hash. Phrases that are frequent in all are then looked up in one text
-each: tasks get a bitmap of fixed size that tells which documents may name which phrases, and an
-exact join drops what passed it by chance.
+Each task builds the graphs of its texts and emits hashes with weights; weights are additive, so
+Spark only sums them up by hash. Most phrases are rare, so a table of all phrases of a task would
+be large and save few rows: a task adds up some graphs at a time and sends the sums on. Phrases
+that are frequent in all are then looked up in one text each: tasks get a bitmap of fixed size that
+tells which documents may name which phrases, and an exact join drops what passed it by chance.
 
 Among frequent edges, nodes with one edge in and one edge out don't branch. The edges they link are
 compacted into one passage, which tells boilerplate (long passages) from terms (short ones).
@@ -37,6 +38,7 @@ COVERED_PERCENT = 50
 REPORTED = 2000
 PART_BYTES = 1 << 20
 ROWS_AT_ONCE = 1 << 16  # sent from a task's Python side to Spark
+ROWS_HELD = 1 << 20  # of edges, nodes and words each, which a task adds up before it sends them
 
 GROUPS = 256  # of documents, one of which names a phrase
 SLOT_BITS = 27  # of the bitmap: 16 MB
@@ -115,13 +117,25 @@ def _graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges, nodes, words = [], [], []
+
+    def sums(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, n, group = _summed(*(np.concatenate(column) for column in zip(*held)))
+        held.clear()
+        for at in range(0, len(keys), ROWS_AT_ONCE):
+            rows = slice(at, at + ROWS_AT_ONCE)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[rows].view(np.int64)), pa.array(group[rows]), pa.array(n[rows])],
+                                             ["gram", "doc_group", "n"])
+
     for part, _, graph in _graphs(batches):
         group = part["doc_group"].to_numpy()
-        for keys, n, place in weigh(graph):
-            for at in range(0, len(keys), ROWS_AT_ONCE):
-                rows = slice(at, at + ROWS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[rows].view(np.int64)), pa.array(n[rows].astype(np.int32)),
-                                                  pa.array(group[graph.doc[place[rows]]])], ["gram", "n", "doc_group"])
+        for held, (keys, n, place) in zip((edges, nodes, words), weigh(graph)):
+            held.append((keys, n, group[graph.doc[place]]))
+            if sum(len(keys) for keys, _, _ in held) >= ROWS_HELD:
+                yield from sums(held)
+    for held in (edges, nodes, words):
+        if held:
+            yield from sums(held)
 
 
 def _namer(bitmap):
@@ -204,7 +218,11 @@ def find_collocations(docs: DataFrame, least: int = LEAST, covered_percent: int
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int").alias("doc_group"))
     # The group stands beside the hash and the weight, mostly 1, behind it: that packs best for the shuffle.
-    frequent = stored(texts.mapInArrow(_weights, "gram bigint, n int, doc_group int").groupBy("gram").agg(
+    # Weights are dealt out by hash first, so that no aggregate fills up and spills before the shuffle. Both
+    # of its steps then run in the same task, which would hold the sums twice; hence twice as many tasks.
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weights = texts.mapInArrow(_weights, "gram bigint, doc_group int, n bigint").repartition(tasks, "gram")
+    frequent = stored(weights.groupBy("gram").agg(
         F.min("doc_group").alias("doc_group"), F.sum("n").alias("a")).where(F.col("a") >= least), f"{base}/frequent")
     bitmap = spark.sparkContext.broadcast(_bitmap(frequent))  # of fixed size
     named = stored(texts.mapInArrow(_namer(bitmap), NAMES), f"{base}/named")

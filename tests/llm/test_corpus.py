@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corvid.llm import chat_format, collocations, exact_search, hard_negatives, line_dedup, mixing, ngram_join
@@ -251,6 +252,15 @@ def test_collocations_equal_brute_force(spark):
     assert collocations.find_collocations(table.where("false")).count() == 0
 
 
+def test_a_task_adds_up_its_graphs():
+    kinds = pa.schema([("text", pa.string()), ("lang", pa.string()), ("doc_group", pa.int32())])
+    batches = [pa.RecordBatch.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*rows), kinds)], schema=kinds)
+               for rows in ([("one two three. One", "en", 5)], [(None, "en", 6), ("", "en", 6)], [("one two three. one", "en", 7)])]
+    sent = pa.Table.from_batches(collocations._weights(iter(batches)))
+    assert len(set(sent["gram"].to_pylist())) == sent.num_rows == 6  # an edge, two nodes, three words
+    assert sorted(sent["n"].to_pylist()) == [2, 2, 2, 2, 2, 4] and set(sent["doc_group"].to_pylist()) <= {5, 7}
+
+
 def test_passages_end_where_the_text_branches(spark, tmp_path):
     edges = [(i, i, i + 1) for i in range(100, 140)]  # 41 nodes in a row
     edges += [(1, 140, 200), (2, 140, 201), (3, 300, 301), (4, 301, 302), (5, 302, 300), (6, 400, 400)]
