Vector search: copy queries instead of vectors, and read blocks as arrays

Symptom: nearest_vectors took 591 s of task time to search 51,282 vectors, most of it in Python.
Evidence: One stage took 442 s. Each pair of blocks moved a copy of the vectors through the shuffle (736 MB) and turned every component into a Python object; all scores were sorted to keep 21 of them.
Fix: The search joins the queries first, so that pairs copy them and not the vectors; Python reads blocks as numpy arrays and sorts only scores that can count. Distinct rows are stored once instead of being worked out four times.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1469 -> 561 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 101 -> 11 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 12701 -> 2521 s, shuffle 1.41 -> 8.31 GB, spill 1.41 -> 0.00 GB, read 1.13 -> 0.81 GB, longest task 1109 -> 24 s, peak JVM execution memory of a task 736 -> 436 MB; with hot keys, at 0.6 GB of input CPU 1148 -> 517 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 69 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -7,7 +7,8 @@ so a block is an annulus around a pivot. A block of queries first looks into the
 nearest to it, which bounds the k-th score of each query. The search then widens to every
 annulus that the triangle inequality can't rule out, and to no other.
 
-The work is dealt out as pairs of blocks, never of vectors. Copies of a vector are one entry
+The work is dealt out as pairs of blocks, never of vectors. A pair carries a copy of its queries to
+the annulus, since there are fewer of them than of vectors. Copies of a vector are one entry
 with its lowest ids, since only as many as the result has places can be in a result.
 
 Vectors that are NULL, or hold NULL, NaN or infinite components, take no part; nor do NULL
@@ -21,9 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.llm.tables import stored
 from corvid.session import work_path
 
 PIVOTS = 64  # bounded sample of vectors
@@ -33,37 +36,47 @@ SLACK = 1e-6  # relative, for rounding in distances
 BLOCKS = "pivot int, low double, high double, ids array<bigint>, vectors array<double>, spans array<double>"
 
 
-def _matrix(vectors, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        out[i, :len(v)] = v
+    out[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows whose lists are numpy arrays over the batch's own memory."""
+    for i in range(batch.num_rows):
+        row = {name: batch[name][i] for name in batch.schema.names}
+        yield {name: v.values.to_numpy() if isinstance(v, pa.ListScalar) else v.as_py() for name, v in row.items()}
+
+
 def _packer(pivots: np.ndarray, length2: float, queries: bool):
     """Rows (id, vector, pivot, distance), sorted, to blocks. ``spans`` has each query's distances."""
     width = pivots.shape[1] - 1
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def block() -> pa.RecordBatch:
-            ids, vectors, pivot, distance = zip(*held)
-            rows = _matrix(vectors, width)
-            spans = _distances(rows, pivots, length2, queries).ravel() if queries else np.zeros(0)
-            held.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([pivot[0]], pa.int32()), pa.array([distance[0]]), pa.array([distance[-1]]), pa.array([list(ids)]),
-                 pa.array([rows.ravel()]), pa.array([spans], pa.list_(pa.float64()))],
-                ["pivot", "low", "high", "ids", "vectors", "spans"])
+    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(held)
+        vectors = _matrix(rows["vector"], width)
+        spans = _distances(vectors, pivots, length2, queries).ravel() if queries else np.zeros(0)
+        return pa.RecordBatch.from_arrays(
+            [rows["pivot"][:1], rows["distance"][:1], rows["distance"][-1:], pa.array([rows["id"].to_numpy()], pa.list_(pa.int64())),
+             pa.array([vectors.ravel()]), pa.array([spans], pa.list_(pa.float64()))],
+            ["pivot", "low", "high", "ids", "vectors", "spans"])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # rows of one pivot
+        room, last = BLOCK, None
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("id", "vector", "pivot", "distance"))):
-                if held and (len(held) == BLOCK or held[0][2] != row[2]):
-                    yield block()
-                held.append(row)
+            pivot, at = batch["pivot"].to_numpy(), 0
+            while at < len(pivot):
+                if held and (not room or pivot[at] != last):
+                    yield block(held)
+                    held, room = [], BLOCK
+                last = pivot[at]
+                to = min(at + room, int(np.searchsorted(pivot, last, "right")))
+                held.append(batch.slice(at, to - at))
+                room, at = room - (to - at), to
         if held:
-            yield block()
+            yield block(held)
 
     return pack
 
@@ -81,7 +94,7 @@ def _keyed(vectors: DataFrame, pivots: np.ndarray, length2: float, queries: bool
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            d = _distances(_matrix(batch["vector"].to_pylist(), width), pivots, length2, queries)
+            d = _distances(_matrix(batch["vector"], width), pivots, length2, queries)
             near = d.argmin(1) if len(d) else np.zeros(0, int)
             yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], pa.array(near.astype(np.int32)),
                                               pa.array(d[np.arange(len(d)), near])], ["id", "vector", "pivot", "distance"])
@@ -92,26 +105,36 @@ def _keyed(vectors: DataFrame, pivots: np.ndarray, length2: float, queries: bool
             .mapInArrow(_packer(pivots, length2, queries), BLOCKS))
 
 
-def _scorer(k: int, width: int, bound_only: bool):
-    """Joined rows of a query block and a vector block to the scores worth keeping: the k-th
-    best of each query, or all those that reach its bound and are among its k best here."""
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(scores, -k, 1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+
+
+def _bounder(k: int, width: int):
+    """Joined rows of a query block and a vector block to the k-th best score of each query."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                scores = row["q_vectors"].reshape(-1, width) @ row["vectors"].reshape(-1, width).T
+                yield pa.RecordBatch.from_arrays([pa.array([row["q"]]), pa.array([_kth_best(scores, k)])], ["q", "bounds"])
+
+    return bound
+
+
+def _scorer(k: int, width: int):
+    """Joined rows of a query block and a vector block to the scores worth keeping: all those that
+    reach the bound of their query and are among its k best here, ties to the lower id."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                queries = np.array(row["q_vectors"]).reshape(-1, width)
-                ids, vectors = np.array(row["ids"], np.int64), np.array(row["vectors"]).reshape(-1, width)
-                scores = queries @ vectors.T
-                if bound_only:
-                    best = np.sort(scores, 1)[:, -k] if scores.shape[1] >= k else np.full(len(queries), -np.inf)
-                    yield pa.RecordBatch.from_arrays([pa.array([row["q"]]), pa.array([best])], ["q", "bounds"])
-                    continue
-                order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), 1)[:, :k]
-                top = np.take_along_axis(scores, order, 1)
-                keep = top >= np.array(row["bounds"])[:, None]
-                who = np.broadcast_to(np.array(row["q_ids"], np.int64)[:, None], top.shape)
-                yield pa.RecordBatch.from_arrays([pa.array(who[keep]), pa.array(ids[order][keep]),
-                                                  pa.array(top[keep].astype(np.int64))], ["q_id", "id", "score"])
+            for row in _rows(batch):
+                scores = row["q_vectors"].reshape(-1, width) @ row["vectors"].reshape(-1, width).T
+                query, place = np.nonzero(scores >= np.maximum(row["bounds"], _kth_best(scores, k))[:, None])
+                ids, top = row["ids"][place], scores[query, place]
+                order = np.lexsort((ids, -top, query))
+                best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]  # ``query`` ascends
+                yield pa.RecordBatch.from_arrays([pa.array(row["q_ids"][query[best]]), pa.array(ids[best]),
+                                                  pa.array(top[best].astype(np.int64))], ["q_id", "id", "score"])
 
     return score
 
@@ -122,11 +145,11 @@ def _reaches(pivots: np.ndarray, length2: float, width: int):
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                square = (np.array(row["q_vectors"]).reshape(-1, width) ** 2).sum(1)
-                radius = np.sqrt(np.maximum(square + length2 - 2 * np.array(row["bounds"]), 0))
+            for row in _rows(batch):
+                square = (row["q_vectors"].reshape(-1, width) ** 2).sum(1)
+                radius = np.sqrt(np.maximum(square + length2 - 2 * row["bounds"], 0))
                 radius = radius + SLACK * np.sqrt(square + length2) + SLACK
-                spans = np.array(row["spans"]).reshape(len(square), -1)
+                spans = row["spans"].reshape(len(square), -1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(pivots), row["q"])), pa.array(np.arange(len(pivots), dtype=np.int32)),
                      pa.array((spans - radius[:, None]).min(0)), pa.array((spans + radius[:, None]).max(0))],
@@ -145,20 +168,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     rows, ties to the lower id. All rows are candidates."""
     spark = vectors.sparkSession
     base = work_path(spark, "exact-search")
-    rows = vectors.where(F.col("id").isNotNull() & usable(F.col("vector"))).select(
-        "id", "vector", is_query.alias("asks")).dropDuplicates(["id"])
+    rows = stored(vectors.where(F.col("id").isNotNull() & usable(F.col("vector"))).select(
+        "id", "vector", is_query.alias("asks")).dropDuplicates(["id"]), f"{base}/rows")
     copy = Window.partitionBy("vector").orderBy("id")
     low_ids = rows.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= k + 1)
     distinct = low_ids.groupBy("vector").agg(F.min("id").alias("id"), F.array_sort(F.collect_list("id")).alias("ids"))
-    distinct.write.parquet(f"{base}/vectors")
-    distinct = spark.read.parquet(f"{base}/vectors")
+    distinct = stored(distinct, f"{base}/vectors")
     asking = rows.where("asks").groupBy("vector").agg(F.min("id").alias("id"))
 
     size = distinct.agg(F.max(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     if size[0] is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     width, length2 = max(size[0], 1), float(size[1])
-    drawn = _matrix([r.vector for r in distinct.orderBy(F.xxhash64("id")).limit(PIVOTS).collect()], width)
+    sample = distinct.orderBy(F.xxhash64("id")).limit(PIVOTS).collect()
+    drawn = _matrix(pa.array([r.vector for r in sample], pa.list_(pa.float64())), width)
     pivots = np.concatenate([drawn, np.sqrt(np.maximum(length2 - (drawn ** 2).sum(1), 0))[:, None]], 1)
 
     numbered = lambda df, path: df.withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
@@ -174,7 +197,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                .groupBy("q").agg(F.min_by("block", F.abs((F.col("low") + F.col("high")) / 2 - F.col("middle"))).alias("block")))
     # A query whose pivot has no annulus can't occur (pivots are vectors), but copies may move.
     bounds = (queries.join(nearest, "q").join(annuli.select("block", "ids", "vectors"), "block")
-              .select("q", "q_vectors", "ids", "vectors").mapInArrow(_scorer(k + 1, width, True), "q bigint, bounds array<double>"))
+              .select("q", "q_vectors", "ids", "vectors").mapInArrow(_bounder(k + 1, width), "q bigint, bounds array<double>"))
     open_ = F.transform("q_ids", lambda _: F.lit(float("-inf")))
     queries.join(bounds, "q", "left").withColumn("bounds", F.coalesce("bounds", open_)).write.parquet(f"{base}/bounded")
     bounded = spark.read.parquet(f"{base}/bounded")
@@ -182,10 +205,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     reach = bounded.select("q", "q_vectors", "spans", "bounds").mapInArrow(
         _reaches(pivots, length2, width), "q bigint, pivot int, near double, far double")
     meeting = reach.join(keys, "pivot").where("high >= near and low <= far").select("q", "block")
-    scored = (meeting.join(annuli.select("block", "ids", "vectors"), "block")
-              .join(bounded.select("q", "q_ids", "q_vectors", "bounds"), "q")
+    scored = (meeting.join(bounded.select("q", "q_ids", "q_vectors", "bounds"), "q")
+              .join(annuli.select("block", "ids", "vectors"), "block")
               .select("q_ids", "q_vectors", "bounds", "ids", "vectors")
-              .mapInArrow(_scorer(k + 1, width, False), "q_id bigint, id bigint, score bigint"))
+              .mapInArrow(_scorer(k + 1, width), "q_id bigint, id bigint, score bigint"))
     best = Window.partitionBy("q_id").orderBy(F.desc("score"), "id")
     scored = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     every = (scored.join(distinct.select("id", "ids"), "id").select("q_id", "score", F.explode("ids").alias("vec_id"))

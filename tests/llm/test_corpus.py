@@ -104,6 +104,14 @@ def test_exact_search_equals_brute_force(spark):
     assert exact_search.top_k(df.where("id < 0"), F.col("id") % 20 == 0).count() == 0
 
 
+def test_exact_search_copies_queries_to_vectors(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [1.0, 1.0])], "id bigint, vector array<double>")
+    found = exact_search.top_k(table, F.col("id") == 0, 3)
+    assert sorted((x.rank, x.vec_id, x.score) for x in found.collect()) == [(1, 1, 3), (2, 3, 3), (3, 2, 0)]
+    joins = re.findall(r"Join Inner, \((\w+)#", found._jdf.queryExecution().optimizedPlan().toString())
+    assert joins.index("block") < joins.index("q")  # the plan begins with its last step: queries come first, then vectors
+
+
 def test_budgets_go_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     budgets = mixing.leaf_budgets(supply, 100, {}, 1)
